@@ -7,8 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dropledger.operators import reports, rollups
+from pyspark.sql import functions as F
+
+from dropledger.operators import overview, reconcile, reports, rollups
 from dropledger.plans.scope import default_scope
+from dropledger.session import new_run_folder
 from dropledger.sources import tables
 
 
@@ -102,3 +105,105 @@ def duration_unit_diagnosis(spark: SparkSession, base: str) -> DataFrame:
 
 def weighted_average_recombination(spark: SparkSession, base: str) -> DataFrame:
     return reports.weighted_average_recombination(_orders(spark, base), _filter(spark, base))
+
+
+def _dashboard(spark, base) -> dict[str, DataFrame]:
+    return overview.dashboard_parts(_orders(spark, base), _stops(spark, base), _filter(spark, base))
+
+
+def overview_totals(spark: SparkSession, base: str) -> DataFrame:
+    return _dashboard(spark, base)["totals"]
+
+
+def overview_attempts(spark: SparkSession, base: str) -> DataFrame:
+    return _dashboard(spark, base)["attempts"]
+
+
+def overview_status_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    return _dashboard(spark, base)["status_breakdown"]
+
+
+def overview_by_month(spark: SparkSession, base: str) -> DataFrame:
+    return _dashboard(spark, base)["by_month"]
+
+
+def overview_by_week(spark: SparkSession, base: str) -> DataFrame:
+    return _dashboard(spark, base)["by_week"]
+
+
+def overview_by_partner(spark: SparkSession, base: str) -> DataFrame:
+    return _dashboard(spark, base)["by_partner"]
+
+
+def dashboard_overview(spark: SparkSession, base: str) -> DataFrame:
+    """The whole dashboard response for the default request, as one row."""
+    scope = default_scope(spark, base)
+    flt = scope.order_filter()
+    cmap = tables.read_table(spark, base, tables.COMPANY_MAP)
+    request = (
+        cmap.filter(F.col("companyId") == scope.company_id)
+        .orderBy("map_ordinal")
+        .limit(1)
+        .select(
+            F.col("companyId"),
+            F.col("name").alias("company_name"),
+            F.lit(scope.year).alias("year"),
+            F.lit(None).cast("int").alias("month"),
+            F.lit(None).cast("string").alias("service"),
+            F.lit(None).cast("string").alias("order_type"),
+            F.array(*[F.lit(x) for x in flt.excluded]).cast("array<string>").alias("excluding_statuses"),
+        )
+    )
+    parts = overview.dashboard_parts(_orders(spark, base), _stops(spark, base), flt)
+    return overview.dashboard_document(parts, request)
+
+
+def _reconcile_scope(spark, base) -> DataFrame:
+    return reconcile.reconcile_scope(_orders(spark, base), _filter(spark, base))
+
+
+def reconcile_by_status(spark: SparkSession, base: str) -> DataFrame:
+    return reconcile.by_status(_reconcile_scope(spark, base), _filter(spark, base).excluded)
+
+
+def reconcile_by_month(spark: SparkSession, base: str) -> DataFrame:
+    return reconcile.by_month(_reconcile_scope(spark, base))
+
+
+def reconcile_by_partner(spark: SparkSession, base: str) -> DataFrame:
+    return reconcile.by_partner(_reconcile_scope(spark, base))
+
+
+def reconcile_report(spark: SparkSession, base: str) -> DataFrame:
+    """Writes the status, month and partner tables to a fresh folder under the
+    work root and returns the summary row."""
+    out = new_run_folder(spark, "reconcile")
+    return reconcile.write_reconciliation(_reconcile_scope(spark, base), _filter(spark, base).excluded, out)
+
+
+def three_readings(spark: SparkSession, base: str) -> DataFrame:
+    return reconcile.three_readings(_orders(spark, base), _filter(spark, base))
+
+
+def status_split(spark: SparkSession, base: str) -> DataFrame:
+    return reconcile.status_split(_orders(spark, base), _filter(spark, base))
+
+
+def monthly_gap(spark: SparkSession, base: str) -> DataFrame:
+    return reconcile.monthly_gap(_orders(spark, base), _filter(spark, base))
+
+
+def null_status(spark: SparkSession, base: str) -> DataFrame:
+    return reconcile.null_status(_orders(spark, base), _filter(spark, base))
+
+
+def counting_methods(spark: SparkSession, base: str) -> DataFrame:
+    return reconcile.counting_methods(_orders(spark, base), _filter(spark, base))
+
+
+def by_year(spark: SparkSession, base: str) -> DataFrame:
+    return reconcile.by_year(_orders(spark, base), _filter(spark, base))
+
+
+def partner_directory(spark: SparkSession, base: str) -> DataFrame:
+    return reconcile.partner_directory(_orders(spark, base))
