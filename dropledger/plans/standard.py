@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from dropledger.operators import overview, reconcile, reports, rollups
-from dropledger.plans.scope import default_scope
+from dropledger.operators import definitions, overview, reconcile, reports, rollups
+from dropledger.plans.scope import DEFAULT_TYPES, default_scope
 from dropledger.session import new_run_folder
+from dropledger.sources.company_map import load_company_map
 from dropledger.sources import tables
 
 
@@ -207,3 +208,54 @@ def by_year(spark: SparkSession, base: str) -> DataFrame:
 
 def partner_directory(spark: SparkSession, base: str) -> DataFrame:
     return reconcile.partner_directory(_orders(spark, base))
+
+
+def order_types(spark: SparkSession, base: str) -> DataFrame:
+    return definitions.order_types(_orders(spark, base), _filter(spark, base))
+
+
+def _orders_target(spark, base) -> int | None:
+    """The other report's order count for the default company and year, if it has one."""
+    scope = default_scope(spark, base)
+    start, _ = scope.period
+    rows = (
+        tables.read_table(spark, base, tables.REPORT_TARGETS)
+        .filter((F.col("companyId") == scope.company_id) & (F.col("metric") == "orders")
+                & (F.col("period_from") == F.lit(start)))
+        .agg(F.max(F.col("expected_value").cast("bigint")))
+        .collect()
+    )
+    return rows[0][0] if rows else None
+
+
+def order_types_running(spark: SparkSession, base: str) -> DataFrame:
+    return definitions.order_types_running(_orders(spark, base), _filter(spark, base), _orders_target(spark, base))
+
+
+def _one_scope(spark, base) -> DataFrame:
+    return definitions.scope_table(spark, _filter(spark, base))
+
+
+def attempt_definitions(spark: SparkSession, base: str) -> DataFrame:
+    out = definitions.attempt_definitions(_orders(spark, base), _stops(spark, base), _one_scope(spark, base),
+                                          DEFAULT_TYPES)
+    return out.drop("scope_id")
+
+
+def first_time_definitions(spark: SparkSession, base: str) -> DataFrame:
+    out = definitions.first_time_definitions(_orders(spark, base), _stops(spark, base), _one_scope(spark, base),
+                                             DEFAULT_TYPES)
+    return out.drop("scope_id")
+
+
+def no_attempt_definitions(spark: SparkSession, base: str) -> DataFrame:
+    out = definitions.no_attempt_definitions(_orders(spark, base), _stops(spark, base), _one_scope(spark, base),
+                                             DEFAULT_TYPES)
+    return out.drop("scope_id")
+
+
+def delivery_definition_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Every report target against every competing definition of its metric."""
+    cmap = load_company_map(tables.read_table(spark, base, tables.COMPANY_MAP))
+    targets = tables.read_table(spark, base, tables.REPORT_TARGETS)
+    return definitions.compare_with_targets(_orders(spark, base), _stops(spark, base), cmap, targets, DEFAULT_TYPES)
