@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from dropledger.operators import definitions, overview, reconcile, reports, rollups
+from dropledger.operators import definitions, overview, reconcile, reports, rollups, tenancy
 from dropledger.plans.scope import DEFAULT_TYPES, default_scope
 from dropledger.session import new_run_folder
 from dropledger.sources.company_map import load_company_map
@@ -259,3 +259,36 @@ def delivery_definition_comparison(spark: SparkSession, base: str) -> DataFrame:
     cmap = load_company_map(tables.read_table(spark, base, tables.COMPANY_MAP))
     targets = tables.read_table(spark, base, tables.REPORT_TARGETS)
     return definitions.compare_with_targets(_orders(spark, base), _stops(spark, base), cmap, targets, DEFAULT_TYPES)
+
+
+def _company_map(spark, base) -> DataFrame:
+    return load_company_map(tables.read_table(spark, base, tables.COMPANY_MAP))
+
+
+def company_map_load(spark: SparkSession, base: str) -> DataFrame:
+    return _company_map(spark, base)
+
+
+def ownership_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    return tenancy.ownership_conflicts(_company_map(spark, base))
+
+
+def map_audit(spark: SparkSession, base: str) -> DataFrame:
+    return tenancy.map_audit(_company_map(spark, base))
+
+
+def staff_name_lookup(spark: SparkSession, base: str) -> DataFrame:
+    return tenancy.staff_name_lookup(_company_map(spark, base))
+
+
+def unmapped_partners(spark: SparkSession, base: str) -> DataFrame:
+    return tenancy.unmapped_partners(_orders(spark, base), _company_map(spark, base))
+
+
+def entitlements_build(spark: SparkSession, base: str) -> DataFrame:
+    identities = tables.read_table(spark, base, tables.IDENTITIES)
+    return tenancy.entitlements(identities, _company_map(spark, base))
+
+
+def isolation_violations(spark: SparkSession, base: str) -> DataFrame:
+    return tenancy.isolation_violations(_company_map(spark, base))
