@@ -107,7 +107,7 @@ def clock_text_seconds(c) -> Column:
     minutes = F.regexp_extract(text, CLOCK_TEXT_PATTERN, 3).cast("bigint")
     seconds = F.regexp_extract(text, CLOCK_TEXT_PATTERN, 4).cast("bigint")
     total = sign * (hours * 3600 + minutes * 60 + seconds)
-    return F.when(ok, F.try_cast(total, "bigint"))
+    return F.when(ok, total.try_cast("bigint"))
 
 
 def clock_text_unreadable(c) -> Column:

@@ -9,10 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from dropledger.operators import definitions, overview, reconcile, reports, rollups, tenancy
+from dropledger.operators import (
+    definitions,
+    legacy,
+    overview,
+    profile,
+    quality,
+    reconcile,
+    reports,
+    rollups,
+    tenancy,
+)
 from dropledger.plans.scope import DEFAULT_TYPES, default_scope
 from dropledger.session import new_run_folder
 from dropledger.sources.company_map import load_company_map
+from dropledger.sources.resolver import resolution_report
 from dropledger.sources import tables
 
 
@@ -292,3 +303,59 @@ def entitlements_build(spark: SparkSession, base: str) -> DataFrame:
 
 def isolation_violations(spark: SparkSession, base: str) -> DataFrame:
     return tenancy.isolation_violations(_company_map(spark, base))
+
+
+def order_id_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    return quality.order_id_duplicates(_orders(spark, base))
+
+
+def orphan_stops(spark: SparkSession, base: str) -> DataFrame:
+    return quality.orphan_stops(_stops(spark, base), _orders(spark, base))
+
+
+def first_attempt_outcome(spark: SparkSession, base: str) -> DataFrame:
+    return quality.first_attempt_outcome(_stops(spark, base))
+
+
+def orders_ingest_validate(spark: SparkSession, base: str) -> DataFrame:
+    """Reads both extracts under their declared schemas, writes quarantine and
+    accepted tables to a fresh folder under the work root, returns the checks."""
+    orders = tables.read_declared(spark, base, tables.ORDERS)
+    stops = tables.read_declared(spark, base, tables.STOPS)
+    return quality.run_ingest(orders, stops, new_run_folder(spark, "ingest"))
+
+
+def _extract(spark, base, names=tables.EXTRACT_TABLES) -> dict[str, DataFrame]:
+    return {n: tables.read_table(spark, base, n) for n in names}
+
+
+def table_listing(spark: SparkSession, base: str) -> DataFrame:
+    return profile.table_listing(_extract(spark, base))
+
+
+def column_listing(spark: SparkSession, base: str) -> DataFrame:
+    return profile.column_listing(_extract(spark, base))
+
+
+def dataset_discovery(spark: SparkSession, base: str) -> DataFrame:
+    names = (tables.ORDERS, tables.STOPS, tables.ORDERS_V1, tables.ATTEMPTS_V1)
+    return profile.discover(_extract(spark, base, names))["distinct_values"]
+
+
+def schema_resolution_report(spark: SparkSession, base: str) -> DataFrame:
+    """Logical fields resolved against the extract kept under earlier names."""
+    return resolution_report(
+        spark, tables.read_table(spark, base, tables.ORDERS_V1), tables.read_table(spark, base, tables.ATTEMPTS_V1)
+    )
+
+
+def legacy_orders_normalise(spark: SparkSession, base: str) -> DataFrame:
+    return legacy.normalise_orders(tables.read_table(spark, base, tables.ORDERS_V1))
+
+
+def legacy_attempt_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    return legacy.attempt_outcomes(tables.read_table(spark, base, tables.ATTEMPTS_V1))
+
+
+def legacy_duration_averages(spark: SparkSession, base: str) -> DataFrame:
+    return legacy.duration_averages(tables.read_table(spark, base, tables.ORDERS_V1))
