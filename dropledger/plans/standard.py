@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from dropledger.operators import (
@@ -20,6 +22,7 @@ from dropledger.operators import (
     rollups,
     tenancy,
 )
+from dropledger.plans import jobs
 from dropledger.plans.scope import DEFAULT_TYPES, default_scope
 from dropledger.session import new_run_folder
 from dropledger.sources.company_map import load_company_map
@@ -359,3 +362,46 @@ def legacy_attempt_outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 def legacy_duration_averages(spark: SparkSession, base: str) -> DataFrame:
     return legacy.duration_averages(tables.read_table(spark, base, tables.ORDERS_V1))
+
+
+def tenant_rollup_build(spark: SparkSession, base: str) -> DataFrame:
+    """Builds every company's rollups of the latest year into a fresh folder
+    under the work root and returns the stored order rollup."""
+    raw = tables.read_table(spark, base, tables.COMPANY_MAP)
+    return jobs.tenant_rollup_build(_orders(spark, base), _stops(spark, base), raw, load_company_map(raw),
+                                    default_scope(spark, base).year, new_run_folder(spark, "tenant-rollup"))
+
+
+def daily_order_cube(spark: SparkSession, base: str) -> DataFrame:
+    return jobs.write_cube(jobs.daily_order_cube(_orders(spark, base)), new_run_folder(spark, "order-cube"))
+
+
+def daily_attempt_cube(spark: SparkSession, base: str) -> DataFrame:
+    cube = jobs.daily_attempt_cube(_orders(spark, base), _stops(spark, base))
+    return jobs.write_cube(cube, new_run_folder(spark, "attempt-cube"))
+
+
+def orders_current_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Merges the whole extract into a fresh current-orders table."""
+    orders = _orders(spark, base)
+    root = new_run_folder(spark, "current-orders")
+    jobs.upsert_current_orders(orders, f"{root}/table", f"{root}/staging-0")
+    return jobs.read_current_orders(spark, f"{root}/table", orders.columns)
+
+
+# How far back from the latest update a monthly rollup build is taken to have been cut off.
+REFRESH_LOOKBACK = dt.timedelta(days=30)
+
+
+def late_row_refresh_scope(spark: SparkSession, base: str) -> DataFrame:
+    orders = _orders(spark, base)
+    latest = orders.agg(F.max("LastUpdated")).collect()[0][0]
+    return jobs.late_row_refresh_scope(orders, latest - REFRESH_LOOKBACK)
+
+
+def company_month_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    return jobs.company_month_scorecard(_orders(spark, base), _stops(spark, base), _company_map(spark, base))
+
+
+def approx_orders_by_partner_month(spark: SparkSession, base: str) -> DataFrame:
+    return jobs.approx_orders_by_partner_month(_orders(spark, base))
