@@ -27,6 +27,8 @@ from dropledger.plans.scope import DEFAULT_TYPES, default_scope
 from dropledger.session import new_run_folder
 from dropledger.sources.company_map import load_company_map
 from dropledger.sources.resolver import resolution_report
+from dropledger.streaming import rollups as stream_rollups
+from dropledger.streaming.sources import table_stream
 from dropledger.sources import tables
 
 
@@ -405,3 +407,19 @@ def company_month_scorecard(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_orders_by_partner_month(spark: SparkSession, base: str) -> DataFrame:
     return jobs.approx_orders_by_partner_month(_orders(spark, base))
+
+
+def orders_stream_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Streams the orders table file by file into a fresh folder and returns
+    the rollup once every file has arrived."""
+    out = new_run_folder(spark, "orders-stream")
+    stream = table_stream(spark, base, tables.ORDERS, tables.ORDERS_SCHEMA)
+    stream_rollups.await_all(stream_rollups.start_orders_rollup(stream, out))
+    return stream_rollups.read_orders_rollup(spark, out)
+
+
+def stops_stream_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    out = new_run_folder(spark, "stops-stream")
+    stream = table_stream(spark, base, tables.STOPS, tables.STOPS_SCHEMA)
+    stream_rollups.await_all([stream_rollups.start_stop_outcomes(stream, out)])
+    return stream_rollups.read_stop_outcomes(spark, out)
