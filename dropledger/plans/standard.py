@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dropledger.operators import (
     definitions,
     legacy,
+    matching,
     overview,
     profile,
     quality,
@@ -423,3 +424,7 @@ def stops_stream_outcomes(spark: SparkSession, base: str) -> DataFrame:
     stream = table_stream(spark, base, tables.STOPS, tables.STOPS_SCHEMA)
     stream_rollups.await_all([stream_rollups.start_stop_outcomes(stream, out)])
     return stream_rollups.read_stop_outcomes(spark, out)
+
+
+def partner_name_matching(spark: SparkSession, base: str) -> DataFrame:
+    return matching.match_partners(_orders(spark, base), tables.read_table(spark, base, tables.COMPANY_MAP))
