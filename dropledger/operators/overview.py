@@ -374,3 +374,36 @@ OVERVIEW_BY_PARTNER_SQL = DEFAULT_SCOPE_SQL + _ROLLUP_CTES + f"""
 , p AS (SELECT coalesce(partner, '') AS name, sum(orders) AS orders FROM cells GROUP BY 1)
 SELECT name, orders, {_pct_sql('orders', '(SELECT sum(orders) FROM p)')} AS pct FROM p
 """
+
+
+def read_company_rollups(spark, rollup_dir: str, company_id: str, year: int, month: int | None = None,
+                         partners: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
+    """One company's slice of the stored tenant rollups: the year partition is
+    pruned from the folder layout and the company and month filters are pushed
+    into the parquet scan."""
+    def part(name):
+        df = spark.read.parquet(f"{rollup_dir}/{name}").filter((F.col("year") == year) &
+                                                               (F.col("companyId") == company_id))
+        if month is not None:
+            df = df.filter(F.col("month") == month)
+        return df
+
+    cells = part("order_rollup")
+    if partners is not None:
+        cells = cells.filter(F.col("partner").isin(list(partners)))
+    return {"cells": cells, "attempts": part("attempt_rollup"), "per_order": part("per_order_rollup")}
+
+
+def overview_from_rollups(stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The dashboard blocks that fold from stored rollups alone (the order
+    counts on the delivery-report basis need the base table)."""
+    cells, attempts, per_order = stored["cells"], stored["attempts"], stored["per_order"]
+    empty_counts = cells.sparkSession.createDataFrame(
+        [(None, None)], "total_orders bigint, completed_orders bigint")
+    return {
+        "totals": totals_block(cells, per_order, empty_counts).drop("total_orders", "completed_orders"),
+        "attempts": attempts_block(attempts, per_order),
+        "status_breakdown": status_breakdown(attempts),
+        "by_week": by_week(cells),
+        "by_partner": by_partner(cells),
+    }

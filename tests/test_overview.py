@@ -65,3 +65,26 @@ def test_empty_request_gives_zero_counts_and_null_ratios(spark, sf_dir):
     tot = parts["totals"].collect()[0]
     assert tot["total_sales"] is None and tot["total_orders"] == 0 and tot["first_time_ratio"] is None
     assert reports.order_totals(orders, flt).count() == 1
+
+
+def test_overview_from_stored_rollups_equals_base_tables(spark, small_dir):
+    from dropledger.plans import jobs
+    from dropledger.session import new_run_folder
+    from dropledger.sources.company_map import load_company_map
+
+    orders = tables.read_table(spark, small_dir, tables.ORDERS)
+    stops = tables.read_table(spark, small_dir, tables.STOPS)
+    raw = tables.read_table(spark, small_dir, tables.COMPANY_MAP)
+    cmap = load_company_map(raw)
+    out = new_run_folder(spark, "stored-overview")
+    jobs.tenant_rollup_build(orders, stops, raw, cmap, 2025, out)
+    company = cmap.filter(F.col("map_ordinal") == 9).collect()[0]
+    stored = overview.overview_from_rollups(
+        overview.read_company_rollups(spark, out, company["companyId"], 2025, 3))
+    direct = overview.dashboard_parts(orders, stops, OrderFilter.for_year(company["sql_keys"], 2025, 3))
+    for block in ("attempts", "status_breakdown", "by_week", "by_partner"):
+        assert sorted(stored[block].collect()) == sorted(direct[block].collect()), block
+    t_s = stored["totals"].collect()[0].asDict()
+    t_d = direct["totals"].collect()[0].asDict()
+    for k, v in t_s.items():
+        assert v == t_d[k], k
