@@ -25,13 +25,26 @@ def col_(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _q(name: str) -> str:
+    """A column name quoted for a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+# Helpers given a column *name* build their expression from one SQL string
+# (one call into the JVM instead of one per expression node); given a Column
+# they compose it with the DataFrame API.
+
 def flag_sum(c) -> Column:
     """SUM of a 0/1 flag where null counts as 0 (0, not null, on empty input)."""
-    return F.coalesce(F.sum(F.coalesce(col_(c), F.lit(0))), F.lit(0)).cast("bigint")
+    if isinstance(c, str):
+        return F.expr(f"CAST(coalesce(sum(coalesce({_q(c)}, 0)), 0) AS BIGINT)")
+    return F.coalesce(F.sum(F.coalesce(c, F.lit(0))), F.lit(0)).cast("bigint")
 
 
 def count_when(pred: Column) -> Column:
-    """Rows where ``pred`` is true, 0 on empty input."""
+    """Rows where ``pred`` (a Column or a SQL condition) is true, 0 on empty input."""
+    if isinstance(pred, str):
+        return F.expr(f"CAST(coalesce(sum(CASE WHEN {pred} THEN 1 ELSE 0 END), 0) AS BIGINT)")
     return F.coalesce(F.sum(F.when(pred, F.lit(1)).otherwise(F.lit(0))), F.lit(0)).cast("bigint")
 
 
@@ -47,6 +60,11 @@ def round_half_up(c, scale: int) -> Column:
 
 def pct(a, b) -> Column:
     """round(100·a/b, 2) half-up as DOUBLE, null when b is 0."""
+    if isinstance(a, str) and isinstance(b, str):
+        return F.expr(
+            f"CAST(round(try_divide(CAST({_q(a)} AS DECIMAL(38,10)) * 100, CAST({_q(b)} AS DECIMAL(38,10))), 2)"
+            " AS DOUBLE)"
+        )
     return round_half_up(F.try_divide(col_(a).cast("decimal(38,10)") * 100, col_(b).cast("decimal(38,10)")), 2).cast(
         "double"
     )
@@ -54,30 +72,46 @@ def pct(a, b) -> Column:
 
 def mean_of(sum_col, cnt_col) -> Column:
     """Mean from a sum/count pair, null when the count is 0."""
+    if isinstance(sum_col, str) and isinstance(cnt_col, str):
+        return F.expr(f"try_divide(CAST({_q(sum_col)} AS DOUBLE), CAST({_q(cnt_col)} AS DOUBLE))")
     return F.try_divide(col_(sum_col).cast("double"), col_(cnt_col).cast("double"))
 
 
 def avg_double(c) -> Column:
     """Mean of non-null values as DOUBLE (null when there are none)."""
+    if isinstance(c, str):
+        return F.expr(f"CAST(CAST(sum({_q(c)}) AS DOUBLE) / nullif(count({_q(c)}), 0) AS DOUBLE)")
     return (F.sum(col_(c)).cast("double") / F.nullif(F.count(col_(c)), F.lit(0))).cast("double")
 
 
 def seconds_to_days(c) -> Column:
-    return round_half_up(col_(c) / SECONDS_PER_DAY, 2).cast("double")
+    if isinstance(c, str):
+        return F.expr(f"CAST(round(CAST({_q(c)} / {SECONDS_PER_DAY} AS DECIMAL(38,10)), 2) AS DOUBLE)")
+    return round_half_up(c / SECONDS_PER_DAY, 2).cast("double")
 
 
 def seconds_to_hours(c) -> Column:
-    return round_half_up(col_(c) / SECONDS_PER_HOUR, 2).cast("double")
+    if isinstance(c, str):
+        return F.expr(f"CAST(round(CAST({_q(c)} / {SECONDS_PER_HOUR} AS DECIMAL(38,10)), 2) AS DOUBLE)")
+    return round_half_up(c / SECONDS_PER_HOUR, 2).cast("double")
 
 
 def week_start(d) -> Column:
     """Monday on or before the calendar date of ``d``."""
+    if isinstance(d, str):
+        return F.expr(f"to_date(date_trunc('week', {_q(d)}))")
     return F.to_date(F.date_trunc("week", col_(d)))
 
 
 def week_label(start) -> Column:
     """'dd MMM - dd MMM yy' for a week starting ``start``; the year is the end's."""
-    s = col_(start)
+    if isinstance(start, str):
+        q = _q(start)
+        return F.expr(
+            f"concat(date_format({q}, 'dd MMM'), ' - ', date_format(date_add({q}, 6), 'dd MMM'), ' ', "
+            f"date_format(date_add({q}, 6), 'yy'))"
+        )
+    s = start
     e = F.date_add(s, 6)
     return F.concat(
         F.date_format(s, "dd MMM"), F.lit(" - "), F.date_format(e, "dd MMM"), F.lit(" "), F.date_format(e, "yy")

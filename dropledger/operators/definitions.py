@@ -55,16 +55,43 @@ def _in_scope_period(date_col: str):
     return (F.col(date_col) >= F.col("p_from")) & (F.col(date_col) < F.col("p_to"))
 
 
+# Up to this many distinct scope keys are also pushed into the scan as an IN list.
+MAX_PUSHED_KEYS = 1_000
+
+
+def _scan_prefilter(scopes: DataFrame, partner_col: str, date_col: str):
+    """A predicate the parquet scan can use: the overall period of all scopes
+    and, when there are few, the partner keys.  One small aggregate over the
+    scope table, which is tiny."""
+    row = scopes.agg(
+        F.min("p_from").alias("lo"), F.max("p_to").alias("hi"),
+        F.slice(F.array_sort(F.collect_set("partner")), 1, MAX_PUSHED_KEYS + 1).alias("keys"),
+    ).collect()[0]
+    pred = F.lit(True)
+    if row["lo"] is not None:
+        pred = pred & (F.col(date_col) >= F.lit(row["lo"]).cast("timestamp_ntz"))
+    if row["hi"] is not None:
+        pred = pred & (F.col(date_col) < F.lit(row["hi"]).cast("timestamp_ntz"))
+    keys = row["keys"] or []
+    if len(keys) <= MAX_PUSHED_KEYS:
+        pred = pred & F.col(partner_col).isin(keys)
+    return pred
+
+
+def _tag(rows: DataFrame, scopes: DataFrame, date_col: str) -> DataFrame:
+    s = bounded_broadcast(scopes, MAX_BROADCAST_SCOPES)
+    narrowed = rows.filter(_scan_prefilter(scopes, "PartnerName", date_col))
+    return narrowed.join(s, (narrowed["PartnerName"] == s["partner"]) & _in_scope_period(date_col)).drop("partner")
+
+
 def orders_in_scopes(orders: DataFrame, scopes: DataFrame, date_col: str = "OrderDate") -> DataFrame:
     """Order rows tagged with every scope whose keys and period they fall in."""
-    s = bounded_broadcast(scopes, MAX_BROADCAST_SCOPES)
-    return orders.join(s, (orders["PartnerName"] == s["partner"]) & _in_scope_period(date_col)).drop("partner")
+    return _tag(orders, scopes, date_col)
 
 
 def stops_in_scopes(stops: DataFrame, scopes: DataFrame) -> DataFrame:
     """Stop rows tagged by the stop's own partner and run date."""
-    s = bounded_broadcast(scopes, MAX_BROADCAST_SCOPES)
-    return stops.join(s, (stops["PartnerName"] == s["partner"]) & _in_scope_period("RunDate")).drop("partner")
+    return _tag(stops, scopes, "RunDate")
 
 
 def _stop_figures(stops: DataFrame) -> DataFrame:

@@ -218,18 +218,22 @@ def dashboard_document(parts: dict[str, DataFrame], request: DataFrame) -> DataF
             ).alias(name)
         )
 
-    by_partner_sorted = parts["by_partner"].withColumn("_neg", -F.col("orders"))
-    frames = [
-        request,
-        as_struct(parts["totals"], "orders"),
-        as_struct(parts["attempts"], "attempts"),
-        as_array(parts["status_breakdown"].withColumn(
+    frames = [request]
+    if "totals" in parts:
+        frames.append(as_struct(parts["totals"], "orders"))
+    if "attempts" in parts:
+        frames.append(as_struct(parts["attempts"], "attempts"))
+    if "status_breakdown" in parts:
+        frames.append(as_array(parts["status_breakdown"].withColumn(
             "_pos", F.when(F.col("label") == "On Time", 1).when(F.col("label") == "Unknown", 2)
-            .when(F.col("label") == "Late", 3).otherwise(4)), "status_breakdown", ["_pos"]),
-        as_array(parts["by_month"], "by_month", ["key"]),
-        as_array(parts["by_week"], "by_week", ["key"]),
-        as_array(by_partner_sorted, "by_partner", ["_neg", "name"]),
-    ]
+            .when(F.col("label") == "Late", 3).otherwise(4)), "status_breakdown", ["_pos"]))
+    if "by_month" in parts:
+        frames.append(as_array(parts["by_month"], "by_month", ["key"]))
+    if "by_week" in parts:
+        frames.append(as_array(parts["by_week"], "by_week", ["key"]))
+    if "by_partner" in parts:
+        frames.append(as_array(parts["by_partner"].withColumn("_neg", -F.col("orders")), "by_partner",
+                               ["_neg", "name"]))
     return combine_single_rows(*frames)
 
 

@@ -47,27 +47,26 @@ STOP_FLAGS = (
 
 def order_measures() -> list:
     """The additive measures of one rollup cell."""
-    out = [
-        F.sum("OrderCharges").alias("sales"),
-        F.count_distinct("OrderID").alias("orders"),
-        flag_sum("OrderStatusCompleteFlag").alias("completed"),
-        flag_sum("OrderBookingReqFlag").alias("book_req"),
-        flag_sum("OrderBookingConfFlag").alias("book_conf"),
+    exprs = [
+        "sum(OrderCharges) AS sales",
+        "count(DISTINCT OrderID) AS orders",
+        "CAST(coalesce(sum(coalesce(OrderStatusCompleteFlag, 0)), 0) AS BIGINT) AS completed",
+        "CAST(coalesce(sum(coalesce(OrderBookingReqFlag, 0)), 0) AS BIGINT) AS book_req",
+        "CAST(coalesce(sum(coalesce(OrderBookingConfFlag, 0)), 0) AS BIGINT) AS book_conf",
     ]
     for prefix, source in PAIR_MEASURES:
-        out.append(F.sum(source).alias(f"{prefix}_sum"))
-        out.append(F.count(source).alias(f"{prefix}_cnt"))
-    return out
+        exprs.append(f"sum({source}) AS {prefix}_sum")
+        exprs.append(f"count({source}) AS {prefix}_cnt")
+    return [F.expr(e) for e in exprs]
 
 
 def with_order_grain(orders: DataFrame) -> DataFrame:
-    return orders.withColumns(
-        {
-            "year": F.year("OrderDate"),
-            "month": F.month("OrderDate"),
-            "week_start": week_start("OrderDate"),
-            "partner": F.col("PartnerName"),
-        }
+    return orders.selectExpr(
+        "*",
+        "year(OrderDate) AS year",
+        "month(OrderDate) AS month",
+        "to_date(date_trunc('week', OrderDate)) AS week_start",
+        "PartnerName AS partner",
     )
 
 
@@ -91,7 +90,7 @@ def attempt_pairs(orders: DataFrame, stops: DataFrame, flt: OrderFilter) -> Data
 
 
 def attempt_measures() -> list:
-    return [F.count(F.lit(1)).alias("total")] + [flag_sum(src).alias(name) for name, src in STOP_FLAGS]
+    return [F.expr("count(1) AS total")] + [flag_sum(src).alias(name) for name, src in STOP_FLAGS]
 
 
 def attempt_rollup(orders: DataFrame, stops: DataFrame, flt: OrderFilter) -> DataFrame:
