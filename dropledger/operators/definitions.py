@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 
 from dropledger.functions.expr import count_when, flag_sum, pct, round_half_up
 from dropledger.functions.filters import OrderFilter
-from dropledger.functions.joins import bounded_broadcast
 from dropledger.plans.scope import DEFAULT_SCOPE_SQL
 
 SCOPE_SCHEMA = T.StructType(
@@ -59,12 +58,15 @@ def _in_scope_period(date_col: str):
 MAX_PUSHED_KEYS = 1_000
 
 
-def _scan_prefilter(scopes: DataFrame, partner_col: str, date_col: str):
-    """A predicate the parquet scan can use: the overall period of all scopes
-    and, when there are few, the partner keys.  One small aggregate over the
-    scope table, which is tiny."""
+def _tag(rows: DataFrame, scopes: DataFrame, date_col: str) -> DataFrame:
+    """Rows joined to every scope whose partner key and period they match.
+
+    One small aggregate over the scope table gives its size (broadcast only
+    when it fits), the overall period and, when there are few, the partner
+    keys; the last two become a predicate the parquet scan applies.
+    """
     row = scopes.agg(
-        F.min("p_from").alias("lo"), F.max("p_to").alias("hi"),
+        F.count(F.lit(1)).alias("n"), F.min("p_from").alias("lo"), F.max("p_to").alias("hi"),
         F.slice(F.array_sort(F.collect_set("partner")), 1, MAX_PUSHED_KEYS + 1).alias("keys"),
     ).collect()[0]
     pred = F.lit(True)
@@ -74,13 +76,9 @@ def _scan_prefilter(scopes: DataFrame, partner_col: str, date_col: str):
         pred = pred & (F.col(date_col) < F.lit(row["hi"]).cast("timestamp_ntz"))
     keys = row["keys"] or []
     if len(keys) <= MAX_PUSHED_KEYS:
-        pred = pred & F.col(partner_col).isin(keys)
-    return pred
-
-
-def _tag(rows: DataFrame, scopes: DataFrame, date_col: str) -> DataFrame:
-    s = bounded_broadcast(scopes, MAX_BROADCAST_SCOPES)
-    narrowed = rows.filter(_scan_prefilter(scopes, "PartnerName", date_col))
+        pred = pred & F.col("PartnerName").isin(keys)
+    s = F.broadcast(scopes) if row["n"] <= MAX_BROADCAST_SCOPES else scopes
+    narrowed = rows.filter(pred)
     return narrowed.join(s, (narrowed["PartnerName"] == s["partner"]) & _in_scope_period(date_col)).drop("partner")
 
 
