@@ -411,3 +411,8 @@ def overview_from_rollups(stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "by_week": by_week(cells),
         "by_partner": by_partner(cells),
     }
+
+
+def dashboard_json(document: DataFrame) -> DataFrame:
+    """The response document as one JSON text column, ready for a service to hand out."""
+    return document.select(F.to_json(F.struct(*document.columns)).alias("document"))

@@ -163,6 +163,11 @@ def partner_listing(orders: DataFrame) -> DataFrame:
     )
 
 
+def top_partners(orders: DataFrame, k: int = 40) -> DataFrame:
+    """The ``k`` partner names with the most rows (a top-k report over the listing)."""
+    return partner_listing(orders).filter(F.col("rank") <= k)
+
+
 def delivery_order_counts(orders: DataFrame, flt: OrderFilter) -> DataFrame:
     """Orders by confirmed date and completed orders by completed date in one scan."""
     base = orders.filter(flt.scope_without_period())

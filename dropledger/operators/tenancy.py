@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropledger.functions.expr import FULL_ID_PATTERN, non_blank, squash
+from dropledger.functions.expr import FULL_ID_PATTERN, id_created_on, non_blank, squash
 from dropledger.functions.joins import bounded_broadcast
 from dropledger.sources.company_map import COMPANY_MAP_LOAD_SQL, company_keys
 
@@ -101,6 +101,74 @@ def unmapped_partners(orders: DataFrame, cmap: DataFrame) -> DataFrame:
     ).select("partner", "orders", "near_owner")
 
 
+def company_directory(cmap: DataFrame) -> DataFrame:
+    """Every loaded map entry with what it owns and the day its portal id was made."""
+    return cmap.select(
+        "map_ordinal",
+        "companyId",
+        "name",
+        "full_id",
+        id_created_on("companyId").alias("created_on"),
+        F.size("sql_keys").alias("n_keys"),
+        F.size("domains").alias("n_domains"),
+        F.size("emails").alias("n_emails"),
+    )
+
+
+def resolve_staff_requests(requests: DataFrame, cmap: DataFrame) -> DataFrame:
+    """Which entry a staff request names: (request_id, asked_id, asked_name) ->
+    (request_id, companyId, matched_by).
+
+    In order: the first entry whose companyId equals the asked id; else the
+    first whose squashed name equals the squashed asked name, refused when the
+    asked id and the entry's id are both full portal ids (a same-name copy must
+    not hand over another entry's figures); else the first whose squashed
+    companyId equals the squashed asked name.  Three equi-joins against the
+    broadcast map, then the lowest (level, map_ordinal) per request.
+    """
+    entries = usable_entries(cmap)
+    ids = bounded_broadcast(entries.select("map_ordinal", "companyId", "full_id"), MAX_BROADCAST_ENTRIES)
+    req = requests.select(
+        "request_id",
+        F.coalesce(F.col("asked_id"), F.lit("")).alias("asked_id"),
+        F.col("asked_name"),
+    )
+    by_id = req.join(ids.select(F.col("companyId").alias("asked_id"), "map_ordinal"), "asked_id").select(
+        "request_id", F.lit(1).alias("level"), "map_ordinal")
+    names = bounded_broadcast(
+        entries.select("map_ordinal", "full_id", squash("name").alias("name_key")), MAX_BROADCAST_ENTRIES)
+    asked_full = F.col("asked_id").rlike(FULL_ID_PATTERN)
+    by_name = (
+        req.filter(F.col("asked_name").isNotNull())
+        .withColumn("name_key", squash("asked_name"))
+        .join(names, "name_key")
+        .filter(~(asked_full & F.col("full_id")))
+        .select("request_id", F.lit(2).alias("level"), "map_ordinal")
+    )
+    id_keys = bounded_broadcast(entries.select("map_ordinal", squash("companyId").alias("name_key")),
+                                MAX_BROADCAST_ENTRIES)
+    by_id_key = (
+        req.filter(F.col("asked_name").isNotNull())
+        .withColumn("name_key", squash("asked_name"))
+        .join(id_keys, "name_key")
+        .select("request_id", F.lit(3).alias("level"), "map_ordinal")
+    )
+    best = (
+        by_id.unionByName(by_name).unionByName(by_id_key)
+        .groupBy("request_id")
+        .agg(F.min(F.struct("level", "map_ordinal")).alias("b"))
+        .select("request_id", F.col("b.level").alias("level"), F.col("b.map_ordinal").alias("map_ordinal"))
+    )
+    out = requests.select("request_id").join(best, "request_id", "left").join(
+        ids.select("map_ordinal", "companyId"), "map_ordinal", "left")
+    return out.select(
+        "request_id",
+        "companyId",
+        F.when(F.col("level") == 1, F.lit("id")).when(F.col("level") == 2, F.lit("name"))
+        .when(F.col("level") == 3, F.lit("id_text")).otherwise(F.lit("none")).alias("matched_by"),
+    )
+
+
 # -- entitlements ---------------------------------------------------------------
 
 def _normalised_identities(identities: DataFrame) -> DataFrame:
@@ -266,6 +334,20 @@ UNION ALL
 SELECT 'unreachable', companyId, [companyId], NULL FROM cm WHERE len(emails) = 0 AND len(domains) = 0
 """
 
+COMPANY_DIRECTORY_SQL = _CMAP + """
+SELECT map_ordinal, companyId, name, full_id,
+       CASE WHEN strpos(companyId, '-') > 0 THEN (
+         SELECT CASE WHEN t >= TIMESTAMP '2020-01-01' AND t <= now()::TIMESTAMP + INTERVAL 1 DAY THEN CAST(t AS DATE) END
+         FROM (SELECT make_timestamp(1000 * list_reduce(
+                 list_transform(string_split(substr(split_part(companyId, '-', -1), 1, 8), ''),
+                                lambda ch: CAST(CASE WHEN ch BETWEEN '0' AND '9' THEN ascii(ch) - 48
+                                                     ELSE ascii(ch) - 87 END AS BIGINT)),
+                 lambda acc, d: acc * 36 + d)) AS t)
+       ) END AS created_on,
+       len(sql_keys) AS n_keys, len(domains) AS n_domains, len(emails) AS n_emails
+FROM cm
+"""
+
 STAFF_NAME_LOOKUP_SQL = _CMAP + """
 SELECT regexp_replace(lower(name), '[^a-z0-9]', '', 'g') AS name_key, arg_min(companyId, map_ordinal) AS resolved,
        count(*) AS entries, list(companyId ORDER BY map_ordinal) AS company_ids, count(*) > 1 AS ambiguous

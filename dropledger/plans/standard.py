@@ -428,3 +428,7 @@ def stops_stream_outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 def partner_name_matching(spark: SparkSession, base: str) -> DataFrame:
     return matching.match_partners(_orders(spark, base), tables.read_table(spark, base, tables.COMPANY_MAP))
+
+
+def company_directory(spark: SparkSession, base: str) -> DataFrame:
+    return tenancy.company_directory(_company_map(spark, base))

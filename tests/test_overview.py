@@ -88,3 +88,12 @@ def test_overview_from_stored_rollups_equals_base_tables(spark, small_dir):
     t_d = direct["totals"].collect()[0].asDict()
     for k, v in t_s.items():
         assert v == t_d[k], k
+
+
+def test_dashboard_as_json(spark, small_dir):
+    import json
+
+    doc = standard.dashboard_overview(spark, small_dir)
+    text = overview.dashboard_json(doc).collect()[0]["document"]
+    parsed = json.loads(text)
+    assert set(parsed) >= {"companyId", "orders", "attempts", "status_breakdown", "by_month", "by_week", "by_partner"}

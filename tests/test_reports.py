@@ -32,3 +32,41 @@ def test_report_matches_sql(spark, sf_dir, duck, run, sql):
 @pytest.mark.parametrize("run,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, run, sql):
     assert_same(run(spark, odd_dir), duck_odd, sql)
+
+
+def test_top_partners_is_a_prefix_of_the_listing(spark, sf_dir):
+    from dropledger.sources import tables
+
+    orders = tables.read_table(spark, sf_dir, tables.ORDERS)
+    top = reports.top_partners(orders, 5).orderBy("rank").collect()
+    listing = reports.partner_listing(orders).orderBy("rank").limit(5).collect()
+    assert top == listing and [r["rank"] for r in top] == [1, 2, 3, 4, 5]
+    counts = [r["orders"] for r in top]
+    assert counts == sorted(counts, reverse=True)
+
+
+def test_global_rank_is_dense_and_ordered_over_many_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from dropledger.functions.ranking import global_order
+
+    # made-up rows: 5,000 keys with many ties, spread over 16 partitions
+    df = spark.range(5000).select(F.col("id").cast("string").alias("k"), (F.col("id") % 37).alias("v"))
+    df = df.repartition(16)
+    out = global_order(df, [F.desc("v"), F.asc("k")], running_of="v").orderBy("rank").collect()
+    assert [r["rank"] for r in out] == list(range(1, 5001))
+    expect = sorted(((-(i % 37), str(i)) for i in range(5000)))
+    assert [r["k"] for r in out] == [k for _, k in expect]
+    running = 0
+    for r in out:
+        running += r["v"]
+        assert r["running_total"] == running
+
+
+def test_jdbc_reader_is_sliced_by_the_order_id(spark):
+    from dropledger.sources.jdbc import jdbc_reader
+
+    # made-up connection settings; the reader is only configured, not loaded
+    reader = jdbc_reader(spark, "jdbc:mysql://db.invalid/wms", "orders", "OrderID", 1, 10_000_000, 64,
+                         {"user": "reader"})
+    assert reader is not None

@@ -67,3 +67,36 @@ def test_isolation_finds_a_leaking_map(spark):
     bad = tenancy.isolation_violations(cmap).collect()
     assert [(r["probe"], r["companyId"]) for r in bad] == [("own_id", "acme-abcdefghij12")] or \
         any(r["probe"] == "twin_id" for r in bad)
+
+
+def test_company_directory_matches_sql(spark, sf_dir, duck):
+    assert assert_same(standard.company_directory(spark, sf_dir), duck, tenancy.COMPANY_DIRECTORY_SQL) > 0
+
+
+def test_id_creation_day(spark):
+    from dropledger.functions.expr import id_created_on
+    # made-up ids: base-36 of 1700000000000 ms (2023-11-14) is "loyw3v28"
+    df = spark.createDataFrame([("acme-loyw3v28abcd",), ("acme",), ("acme-zzzzzzzzzzzz",), ("acme-00000001xx",)],
+                               "id string")
+    got = [r[0] for r in df.select(id_created_on("id")).collect()]
+    assert str(got[0]) == "2023-11-14" and got[1] is None and got[2] is None and got[3] is None
+
+
+def test_staff_requests(spark):
+    # made-up map and staff requests for the test
+    cmap = _map(spark, [
+        (0, "acme-abcdefghij12", "Acme Beds", ["A"], [], []),
+        (1, "acme-zyxwvutsrq98", "Acme Beds", ["A2"], [], []),
+        (2, "bolt", "Bolt Co", ["B"], [], []),
+    ])
+    reqs = spark.createDataFrame([
+        (1, "acme-zyxwvutsrq98", None),        # exact id
+        (2, "", "ACME beds"),                  # by name: first entry
+        (3, "acme-qqqqqqqqqq11", "Acme Beds"),  # full asked id and full entry ids: refused by name
+        (4, None, "B-O-L-T"),                  # squashed companyId
+        (5, None, "nobody"),
+    ], "request_id int, asked_id string, asked_name string")
+    got = {r["request_id"]: (r["companyId"], r["matched_by"])
+           for r in tenancy.resolve_staff_requests(reqs, cmap).collect()}
+    assert got == {1: ("acme-zyxwvutsrq98", "id"), 2: ("acme-abcdefghij12", "name"), 3: (None, "none"),
+                   4: ("bolt", "id_text"), 5: (None, "none")}
