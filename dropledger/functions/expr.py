@@ -164,24 +164,24 @@ def human_duration(seconds) -> Column:
 
 
 # Portal ids carry their creation time: base-36 milliseconds since the epoch in
-# the first 8 characters after the dash.  Readings before 2020-01-01 or more
-# than a day in the future are not creation times.
-ID_TIME_EARLIEST = "2020-01-01"
+# the first 8 characters after the dash.  Readings before 2020-01-01 (UTC) or
+# more than a day in the future are not creation times.
+ID_TIME_EARLIEST_MS = 1_577_836_800_000
+MS_PER_DAY = 86_400_000
 
 
 def id_created_on(company_id) -> Column:
-    """Date a portal id was made, read from the id; null when it holds none."""
+    """UTC date a portal id was made, read from the id; null when it holds none."""
     cid = col_(company_id)
     digits = F.substring(F.substring_index(cid, "-", -1), 1, 8)
     millis = F.conv(digits, 36, 10).try_cast("bigint")
-    ts = F.timestamp_millis(millis)
     ok = (
         (F.instr(cid, "-") > 0)
         & (F.length(digits) > 0)
-        & (ts >= F.lit(ID_TIME_EARLIEST).cast("timestamp"))
-        & (ts <= F.current_timestamp() + F.expr("INTERVAL 1 DAY"))
+        & (millis >= F.lit(ID_TIME_EARLIEST_MS))
+        & (millis <= F.unix_millis(F.current_timestamp()) + F.lit(MS_PER_DAY))
     )
-    return F.when(ok, F.to_date(ts))
+    return F.when(ok, F.date_from_unix_date(F.floor(millis / MS_PER_DAY).cast("int")))
 
 
 def non_blank(c) -> Column:
