@@ -140,10 +140,14 @@ def run_ingest(orders: DataFrame, stops: DataFrame, out_dir: str) -> DataFrame:
     """Write quarantine and accepted orders under ``out_dir``; return the check table."""
     quarantined, accepted = quarantine_and_accept(orders)
     quarantined.write.mode("overwrite").parquet(f"{out_dir}/quarantine/orders")
+    # Range-partitioned on (year, partner, date): a year is spread over many
+    # tasks (a partner holding a large share is split by date), and each file
+    # holds a narrow partner/date range, so row-group statistics prune scans
+    # for one company and period.
     (
         accepted.withColumn("order_year", F.year("OrderDate"))
-        .repartition("order_year")
-        .sortWithinPartitions("PartnerName", "OrderDate")
+        .repartitionByRange("order_year", "PartnerName", "OrderDate")
+        .sortWithinPartitions("order_year", "PartnerName", "OrderDate")
         .write.mode("overwrite")
         .partitionBy("order_year")
         .parquet(f"{out_dir}/accepted/orders")

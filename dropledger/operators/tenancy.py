@@ -287,7 +287,7 @@ def isolation_probes(cmap: DataFrame) -> DataFrame:
         F.array(F.concat(F.lit(GROUP_PREFIX), F.substring_index("companyId", "-", 1), F.lit(TWIN_SUFFIX))).alias(
             "groups"),
     )
-    stranger = entries.limit(1).select(
+    stranger = cmap.sparkSession.range(1).select(
         F.lit("stranger").alias("probe"), F.lit(None).cast("int").alias("map_ordinal"),
         F.lit(None).cast("string").alias("companyId"), F.lit(STRANGER_EMAIL).alias("email"),
         F.array().cast("array<string>").alias("groups"),
