@@ -33,6 +33,47 @@ STOP_FLAGS = (
 )
 
 
+def _listed_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Ids of the committed ``<prefix>=<id>`` sub-folders of ``folder``: those
+    holding the ``_SUCCESS`` marker a finished write leaves (a folder still
+    being written is not counted).  Metadata listing only."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def _partials(spark: SparkSession, out_dir: str, part: str, after: int, upto: int | None = None):
+    """Partial tables of batches in (after, upto]; None when there are none."""
+    ids = [i for i in _listed_ids(spark, f"{out_dir}/{part}", "batch_id") if i > after and (upto is None or i <= upto)]
+    if not ids:
+        return None
+    return spark.read.parquet(*[f"{out_dir}/{part}/batch_id={i}" for i in ids])
+
+
+def _latest_compaction(spark: SparkSession, out_dir: str) -> int:
+    done = _listed_ids(spark, f"{out_dir}/compacted", "upto")
+    return done[-1] if done else -1
+
+
+def _union(frames):
+    frames = [f for f in frames if f is not None]
+    if not frames:
+        return None
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def _batch_writer(path: str, fold):
     def write(batch: DataFrame, batch_id: int) -> None:
         fold(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
@@ -84,19 +125,57 @@ def start_orders_rollup(stream: DataFrame, out_dir: str, available_now: bool = T
     return [sums, news]
 
 
-def read_orders_rollup(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The rollup as of the last completed batch."""
-    sums = spark.read.parquet(f"{out_dir}/sums").drop("batch_id")
-    news = spark.read.parquet(f"{out_dir}/new_orders").drop("batch_id")
-    both = sums.unionByName(news, allowMissingColumns=True)
+def _order_partials(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
+    """Latest compacted table plus the partial tables of later batches, folded
+    to the rollup grain (still as sums, counts and sales pairs)."""
+    base = _latest_compaction(spark, out_dir)
+    frames = [
+        spark.read.parquet(f"{out_dir}/compacted/upto={base}") if base >= 0 else None,
+        _partials(spark, out_dir, "sums", base, upto),
+        _partials(spark, out_dir, "new_orders", base, upto),
+    ]
+    both = _union(frames)
+    if both is None:
+        raise ValueError(f"no batches have been written under {out_dir}")
     return both.groupBy(*ORDER_GRAIN).agg(
-        F.sum("rows").cast("bigint").alias("rows"),
-        F.coalesce(F.sum("new_orders"), F.lit(0)).cast("bigint").alias("orders"),
-        F.when(F.sum("sales_cnt") > 0, F.sum("sales_sum")).cast("decimal(22,2)").alias("sales"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum("new_orders"), F.lit(0)).cast("bigint").alias("new_orders"),
+        F.sum("sales_sum").alias("sales_sum"),
+        F.coalesce(F.sum("sales_cnt"), F.lit(0)).cast("bigint").alias("sales_cnt"),
         F.coalesce(F.sum("completed"), F.lit(0)).cast("bigint").alias("completed"),
+    )
+
+
+def read_orders_rollup(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rollup as of the last completed batch."""
+    folded = _order_partials(spark, out_dir)
+    return folded.select(
+        *ORDER_GRAIN,
+        "rows",
+        F.col("new_orders").alias("orders"),
+        F.when(F.col("sales_cnt") > 0, F.col("sales_sum")).cast("decimal(22,2)").alias("sales"),
+        "completed",
     ).filter(F.col("rows") > 0)
 
 
+def compact_orders_rollup(spark: SparkSession, out_dir: str) -> int:
+    """Fold every batch written by both queries into ``compacted/upto=<id>``.
+
+    Readers then take the newest compacted table and only later batch folders,
+    so reading stays proportional to the rollup, not to the number of batches.
+    Rerunning is harmless (the same folder is rewritten with the same rows).
+    """
+    sums = _listed_ids(spark, f"{out_dir}/sums", "batch_id")
+    news = _listed_ids(spark, f"{out_dir}/new_orders", "batch_id")
+    if not sums or not news:
+        return _latest_compaction(spark, out_dir)
+    upto = min(sums[-1], news[-1])
+    if upto <= _latest_compaction(spark, out_dir):
+        return upto
+    _order_partials(spark, out_dir, upto).write.mode("overwrite").parquet(f"{out_dir}/compacted/upto={upto}")
+    return upto
+
+
 # -- stops: outcomes per run day ----------------------------------------------
 
 def _fold_outcomes(batch: DataFrame) -> DataFrame:
@@ -112,14 +191,34 @@ def start_stop_outcomes(stream: DataFrame, out_dir: str, available_now: bool = T
                 available_now)
 
 
-def read_stop_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
-    counts = spark.read.parquet(f"{out_dir}/counts").drop("batch_id")
+def _stop_partials(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
+    base = _latest_compaction(spark, out_dir)
+    frames = [
+        spark.read.parquet(f"{out_dir}/compacted/upto={base}") if base >= 0 else None,
+        _partials(spark, out_dir, "counts", base, upto),
+    ]
+    counts = _union(frames)
+    if counts is None:
+        raise ValueError(f"no batches have been written under {out_dir}")
     return counts.groupBy("run_day").agg(
         F.sum("attempts").cast("bigint").alias("attempts"),
         *[F.sum(name).cast("bigint").alias(name) for name, _ in STOP_FLAGS],
     )
 
 
+def read_stop_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _stop_partials(spark, out_dir)
+
+
+def compact_stop_outcomes(spark: SparkSession, out_dir: str) -> int:
+    """Fold every written batch into ``compacted/upto=<id>`` (see compact_orders_rollup)."""
+    ids = _listed_ids(spark, f"{out_dir}/counts", "batch_id")
+    if not ids or ids[-1] <= _latest_compaction(spark, out_dir):
+        return _latest_compaction(spark, out_dir)
+    _stop_partials(spark, out_dir, ids[-1]).write.mode("overwrite").parquet(f"{out_dir}/compacted/upto={ids[-1]}")
+    return ids[-1]
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     for q in queries:
         q.awaitTermination()

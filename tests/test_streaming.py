@@ -56,3 +56,31 @@ def test_restart_resumes_without_loss_or_double_counting(spark, sf_dir, duck):
     assert assert_same(sr.read_orders_rollup(spark, out), duck, sr.ORDERS_STREAM_ROLLUP_SQL) > 0
     batches = os.listdir(os.path.join(out, "sums"))
     assert len([b for b in batches if b.startswith("batch_id=")]) == 4
+
+
+def test_compaction_keeps_the_result(spark, sf_dir, duck):
+    staging = tempfile.mkdtemp(prefix="stream-src-")
+    held = tempfile.mkdtemp(prefix="stream-held-")
+    paths = _split_into_files(f"{sf_dir}/wms_stops.parquet", held, "wms_stops", 3)
+    folder = os.path.join(staging, "wms_stops.parquet")
+    os.makedirs(folder)
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    order_paths = _split_into_files(f"{sf_dir}/wms_orders.parquet", held, "wms_orders", 3)
+    order_folder = os.path.join(staging, "wms_orders.parquet")
+    os.makedirs(order_folder)
+    order_out = tempfile.mkdtemp(prefix="stream-out-")
+    for i in range(3):
+        os.link(paths[i], os.path.join(folder, os.path.basename(paths[i])))
+        os.link(order_paths[i], os.path.join(order_folder, os.path.basename(order_paths[i])))
+        sr.await_all([sr.start_stop_outcomes(table_stream(spark, staging, "wms_stops", tables.STOPS_SCHEMA), out)])
+        sr.await_all(sr.start_orders_rollup(table_stream(spark, staging, "wms_orders", tables.ORDERS_SCHEMA),
+                                            order_out))
+        if i == 1:
+            assert sr.compact_stop_outcomes(spark, out) == 1
+            assert sr.compact_orders_rollup(spark, order_out) == 1
+    assert assert_same(sr.read_stop_outcomes(spark, out), duck, sr.STOPS_STREAM_OUTCOMES_SQL) > 0
+    assert assert_same(sr.read_orders_rollup(spark, order_out), duck, sr.ORDERS_STREAM_ROLLUP_SQL) > 0
+    sr.compact_stop_outcomes(spark, out)
+    sr.compact_orders_rollup(spark, order_out)
+    assert assert_same(sr.read_stop_outcomes(spark, out), duck, sr.STOPS_STREAM_OUTCOMES_SQL) > 0
+    assert assert_same(sr.read_orders_rollup(spark, order_out), duck, sr.ORDERS_STREAM_ROLLUP_SQL) > 0
