@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 from dropledger.functions.filters import OrderFilter
 from dropledger.operators import reconcile
 from dropledger.plans import standard
-from dropledger.sources import tables
 from tests.compare import assert_same
 
 CASES = [

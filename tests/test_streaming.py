@@ -2,8 +2,6 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-import pytest
-
 from dropledger.plans import standard
 from dropledger.sources import tables
 from dropledger.streaming import rollups as sr

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from dropledger.operators import tenancy
 from dropledger.plans import standard
