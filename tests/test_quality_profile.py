@@ -110,3 +110,25 @@ def test_declared_schema_rejects_a_misfit_file(spark, tmp_path):
     bad.write.parquet(str(tmp_path / "wms_orders.parquet"))
     with pytest.raises(ValueError):
         tables.read_declared(spark, str(tmp_path), tables.ORDERS)
+
+
+def test_unreadable_durations_are_reported(spark, sf_dir, duck):
+    got = {r["column_name"]: r["unreadable"]
+           for r in legacy.unreadable_durations(spark.read.parquet(f"{sf_dir}/orders_v1.parquet")).collect()}
+    pat = "'^(-?)([0-9]+):([0-5][0-9]):([0-5][0-9])$'"
+    for col in ("TimeConfToBook", "TimeBookToCompleted", "TimeConfToCompleted"):
+        expected = duck.execute(
+            f"SELECT count(*) FROM orders_v1 WHERE {col} IS NOT NULL AND NOT regexp_matches({col}, {pat})"
+        ).fetchone()[0]
+        assert got.get(col, 0) == expected
+
+
+def test_discovery_lists_tables_and_columns(spark, small_dir):
+    named = {n: spark.read.parquet(f"{small_dir}/{n}.parquet") for n in ("wms_orders", "orders_v1")}
+    out = profile.discover(named)
+    rows = {r["table_name"]: r for r in out["tables"].collect()}
+    assert rows["wms_orders"]["rows"] == pd.read_parquet(f"{small_dir}/wms_orders.parquet").shape[0]
+    assert rows["wms_orders"]["likely"] and rows["orders_v1"]["columns"] == 11
+    cols = {(r["table_name"], r["column_name"]): r for r in out["columns"].collect()}
+    assert cols[("orders_v1", "TimeConfToBook")]["data_type"] == "string"
+    assert cols[("wms_orders", "OrderID")]["ordinal"] == 1
