@@ -97,6 +97,19 @@ class OrderFilter:
             end = dt.date(year + 1, 1, 1) if month == 12 else dt.date(year, month + 1, 1)
         return cls(tuple(client_keys), start, end, **kwargs)
 
+    def adapt_to(self, unavailable: set[str]) -> OrderFilter:
+        """The request as it can be applied to a table lacking some fields: a
+        service or order-type filter on a missing column is ignored (not
+        "match nothing"), and without a status column nothing is excluded."""
+        changes = {}
+        if "o_service" in unavailable:
+            changes["service"] = None
+        if "o_orderType" in unavailable:
+            changes["order_type"] = None
+        if "o_statusName" in unavailable:
+            changes["excluded"] = ()
+        return replace(self, **changes) if changes else self
+
     def with_period(self, start, end) -> OrderFilter:
         return replace(self, date_from=start, date_to=end)
 
