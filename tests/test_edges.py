@@ -115,3 +115,9 @@ def test_empty_attempts_give_zero_counts_and_null_ratios(spark, sf_dir):
     assert att["total"] == 0 and att["success_ratio"] is None and att["on_time_pct"] is None
     for m in parts["by_month"].collect():
         assert m["attempts"] == 0 and m["success_ratio"] is None
+
+
+def test_conforming_the_current_extract_changes_nothing(spark, small_dir):
+    orders = spark.read.parquet(f"{small_dir}/wms_orders.parquet")
+    conformed = resolver.conform_orders(orders).select(*orders.columns)
+    assert sorted(conformed.collect()) == sorted(orders.collect())
