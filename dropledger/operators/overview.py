@@ -150,7 +150,7 @@ def by_week(cells: DataFrame) -> DataFrame:
     return (
         cells.groupBy("week_start")
         .agg(
-            F.sum("sales").alias("sales"),
+            F.sum("sales").cast("decimal(22,2)").alias("sales"),
             F.sum("orders").cast("bigint").alias("orders"),
             _pair_mean("weight").alias("avg_weight"),
             _pair_mean("cube").alias("avg_cube"),

@@ -1,7 +1,7 @@
 """Reading the extract tables.
 
 Every table is one parquet dataset ``<base>/<name>.parquet``.  The declared
-schemas below are the contract of the extract; :func:`read_declared` reads
+schemas below are the declared shape of the extract; :func:`read_declared` reads
 with them and fails on files that do not fit, while :func:`read_table` reads
 what is there (schema from the parquet footer), which is what the reports use
 so that renamed or missing optional columns stay visible to the resolver.
