@@ -28,7 +28,11 @@ def global_order(
         .withColumn("_mid", F.monotonically_increasing_id())
     )
     local_w = Window.partitionBy("_pid").orderBy("_mid")
-    local = tagged.withColumn("_local", F.row_number().over(local_w))
+    # The generated id is the partition index in the upper 31 bits and the
+    # record number in the lower 33, so a row's 1-based position inside its
+    # sorted partition needs no window (and no second shuffle).
+    local = tagged.withColumn(
+        "_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33) + F.lit(1))
     aggs = [F.count(F.lit(1)).alias("_n")]
     if running_of is not None:
         local = local.withColumn(
