@@ -20,8 +20,12 @@ def global_order(
     running_of: str | None = None,
     running_name: str = "running_total",
 ) -> DataFrame:
-    """Add a 1-based ``rank_name`` (row number in ``order_cols`` order, ties by
-    the full key) and, with ``running_of``, a row-by-row running sum."""
+    """Add a 1-based ``rank_name`` (row number in ``order_cols`` order) and,
+    with ``running_of``, a row-by-row running sum.
+
+    ``order_cols`` must order the rows totally (end with a unique key): then a
+    partition recomputed after a lost executor numbers its rows the same way.
+    """
     tagged = (
         df.orderBy(*order_cols)
         .withColumn("_pid", F.spark_partition_id())

@@ -72,7 +72,12 @@ def attempt_totals(orders: DataFrame, stops: DataFrame, flt: OrderFilter) -> Dat
 
 
 def orders_without_stops(orders: DataFrame, stops: DataFrame, flt: OrderFilter) -> DataFrame:
-    lonely = orders.filter(flt.scope()).join(stops.select("OrderID"), "OrderID", "left_anti")
+    """Orders in scope with no stop row.  The stops are first cut to the scoped
+    OrderIDs (a semi-join against the small side), so the anti-join never
+    shuffles the whole stops table."""
+    scoped = orders.filter(flt.scope())
+    attempted = stops.select("OrderID").join(scoped.select("OrderID"), "OrderID", "left_semi")
+    lonely = scoped.join(attempted, "OrderID", "left_anti")
     return lonely.agg(F.count_distinct("OrderID").alias("orders"), F.sum("OrderCharges").alias("sales"))
 
 
