@@ -69,10 +69,10 @@ def work_root(spark: SparkSession) -> str:
     configured = _configured_checkpoint_dir(spark)
     if configured:
         return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="dropledger-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    # Spark does not let a running session change spark.checkpoint.dir, but the
+    # context's checkpoint folder can be set; later calls find it there.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dropledger-"))
+    return spark.sparkContext._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
