@@ -5,10 +5,9 @@ the report as a DataFrame.  These are what a scheduler or notebook calls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import datetime as dt
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropledger.operators import (
@@ -26,11 +25,11 @@ from dropledger.operators import (
 from dropledger.plans import jobs
 from dropledger.plans.scope import DEFAULT_TYPES, default_scope
 from dropledger.session import new_run_folder
+from dropledger.sources import tables
 from dropledger.sources.company_map import load_company_map
 from dropledger.sources.resolver import resolution_report
 from dropledger.streaming import rollups as stream_rollups
 from dropledger.streaming.sources import table_stream
-from dropledger.sources import tables
 
 
 def _orders(spark, base) -> DataFrame:
@@ -46,18 +45,15 @@ def _filter(spark, base):
 
 
 def order_rollup(spark: SparkSession, base: str) -> DataFrame:
-    flt = default_scope(spark, base).order_filter()
-    return rollups.order_rollup(_orders(spark, base), flt)
+    return rollups.order_rollup(_orders(spark, base), _filter(spark, base))
 
 
 def attempt_rollup(spark: SparkSession, base: str) -> DataFrame:
-    flt = default_scope(spark, base).order_filter()
-    return rollups.attempt_rollup(_orders(spark, base), _stops(spark, base), flt)
+    return rollups.attempt_rollup(_orders(spark, base), _stops(spark, base), _filter(spark, base))
 
 
 def per_order_rollup(spark: SparkSession, base: str) -> DataFrame:
-    flt = default_scope(spark, base).order_filter()
-    return rollups.per_order_rollup(_orders(spark, base), _stops(spark, base), flt)
+    return rollups.per_order_rollup(_orders(spark, base), _stops(spark, base), _filter(spark, base))
 
 
 def order_totals(spark: SparkSession, base: str) -> DataFrame:
