@@ -56,3 +56,27 @@ def global_order(
     if running_of is not None:
         out = out.withColumn(running_name, (F.col("_s_before") + F.col("_local_sum")).cast("bigint"))
     return out.drop("_pid", "_mid", "_local", "_local_sum", "_n_before", "_s_before")
+
+
+TOPK_BUCKETS = 64
+
+
+def smallest_values(pairs: DataFrame, group_cols: list[str], value_col: str, k: int,
+                    name: str = "values") -> DataFrame:
+    """Per group, the ``k`` smallest distinct values (binary order) as a sorted array.
+
+    Values are first thinned to ``k`` per (group, hash bucket) with a window
+    over each bucket, so no task holds all distinct values of a large group;
+    the at most ``k`` x buckets survivors per group are then ranked again.
+    """
+    distinct = pairs.select(*group_cols, value_col).filter(F.col(value_col).isNotNull()).distinct()
+    bucket = F.pmod(F.xxhash64(value_col), F.lit(TOPK_BUCKETS))
+    w_bucket = Window.partitionBy(*group_cols, bucket).orderBy(value_col)
+    thinned = distinct.withColumn("_r", F.row_number().over(w_bucket)).filter(F.col("_r") <= k)
+    w_group = Window.partitionBy(*group_cols).orderBy(value_col)
+    return (
+        thinned.withColumn("_r", F.row_number().over(w_group))
+        .filter(F.col("_r") <= k)
+        .groupBy(*group_cols)
+        .agg(F.array_sort(F.collect_list(value_col)).alias(name))
+    )

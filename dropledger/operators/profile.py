@@ -3,18 +3,20 @@ distinct values of status-like text columns.
 
 Each table is profiled in one aggregate pass (all null counts of a table in
 one ``agg``), and the per-table results are unioned.  Distinct-value lists are
-capped at the first 30 values per column with a two-step top-k: values are
-first thinned to 30 per (column, hash bucket), so no single task ever holds
-all distinct values of a column.
+capped at the first 30 values per column with a two-step top-k
+(:func:`dropledger.functions.ranking.smallest_values`), so no single task
+ever holds all distinct values of a column.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dropledger.functions.ranking import smallest_values
+
 # Table names a profiler flags as likely order/attempt/client data.
 LIKELY_TABLE = re.compile(r"order|stop|attempt|deliver|client|partner", re.IGNORECASE)
 
@@ -22,7 +24,6 @@ LIKELY_TABLE = re.compile(r"order|stop|attempt|deliver|client|partner", re.IGNOR
 PROFILED_COLUMN = re.compile(r"status|service|outcome|result|type|client|partner|account", re.IGNORECASE)
 
 DISTINCT_VALUES_SHOWN = 30
-TOPK_BUCKETS = 64
 
 
 def table_listing(named: dict[str, DataFrame]) -> DataFrame:
@@ -106,16 +107,7 @@ def distinct_values(named: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         values = values.unionByName(p)
     counts = values.groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
-    bucket = F.pmod(F.xxhash64("value"), F.lit(TOPK_BUCKETS))
-    w_bucket = Window.partitionBy("table_name", "column_name", bucket).orderBy("value")
-    thinned = values.withColumn("_r", F.row_number().over(w_bucket)).filter(F.col("_r") <= DISTINCT_VALUES_SHOWN)
-    w_col = Window.partitionBy("table_name", "column_name").orderBy("value")
-    firsts = (
-        thinned.withColumn("_r", F.row_number().over(w_col))
-        .filter(F.col("_r") <= DISTINCT_VALUES_SHOWN)
-        .groupBy("table_name", "column_name")
-        .agg(F.array_sort(F.collect_list("value")).alias("values"))
-    )
+    firsts = smallest_values(values, ["table_name", "column_name"], "value", DISTINCT_VALUES_SHOWN)
     return counts.join(firsts, ["table_name", "column_name"]).select(
         "table_name", "column_name", "n_distinct", "values"
     )

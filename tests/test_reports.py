@@ -70,3 +70,20 @@ def test_jdbc_reader_is_sliced_by_the_order_id(spark):
     reader = jdbc_reader(spark, "jdbc:mysql://db.invalid/wms", "orders", "OrderID", 1, 10_000_000, 64,
                          {"user": "reader"})
     assert reader is not None
+
+
+def test_smallest_values_over_many_buckets(spark):
+    from pyspark.sql import functions as F
+
+    from dropledger.functions.ranking import smallest_values
+
+    # made-up values: two groups, 3,000 distinct texts each, with repeats and nulls
+    df = spark.range(9000).select(
+        (F.col("id") % 2).alias("g"),
+        F.when(F.col("id") % 97 == 0, F.lit(None)).otherwise(F.format_string("v%05d", F.col("id") % 6000))
+        .alias("v"),
+    )
+    got = {r["g"]: r["values"] for r in smallest_values(df, ["g"], "v", 7).collect()}
+    for g in (0, 1):
+        expect = sorted({f"v{i % 6000:05d}" for i in range(9000) if i % 2 == g and i % 97 != 0})[:7]
+        assert got[g] == expect
