@@ -120,17 +120,20 @@ def ingest_checks(orders: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def quarantine_and_accept(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(quarantined rows with reason, accepted rows).  Exact copies beyond the
-    first are quarantined as duplicates; versions of an order are kept."""
+    """(quarantined rows, accepted rows).
+
+    Identical rows are counted first (a partial aggregate, so even a row copied
+    a huge number of times is folded map-side).  The quarantine keeps each
+    distinct bad row once with ``rows`` = how many copies it stood for and its
+    reason; exact copies of a good row beyond the first are quarantined the
+    same way as 'exact_duplicate'.  Versions of an order are kept.
+    """
     counted = orders.groupBy(*orders.columns).agg(F.count(F.lit(1)).alias("_copies"))
     reason = row_problems(counted)
     bad = counted.filter(reason.isNotNull()).select(
-        F.explode(F.array_repeat(F.struct(*orders.columns), F.col("_copies").cast("int"))).alias("r"),
-        reason.alias("reason"),
-    ).select("r.*", "reason")
+        *orders.columns, reason.alias("reason"), F.col("_copies").alias("rows"))
     dupes = counted.filter(reason.isNull() & (F.col("_copies") > 1)).select(
-        F.explode(F.array_repeat(F.struct(*orders.columns), (F.col("_copies") - 1).cast("int"))).alias("r")
-    ).select("r.*", F.lit("exact_duplicate").alias("reason"))
+        *orders.columns, F.lit("exact_duplicate").alias("reason"), (F.col("_copies") - 1).alias("rows"))
     accepted = counted.filter(reason.isNull()).drop("_copies")
     return bad.unionByName(dupes), accepted
 

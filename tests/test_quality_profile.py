@@ -96,13 +96,16 @@ def test_ingest_rerun_writes_the_same_output(spark, small_dir):
     stops = tables.read_declared(spark, small_dir, tables.STOPS)
     out = new_run_folder(spark, "ingest-test")
     first = sorted(quality.run_ingest(orders, stops, out).collect())
-    q1 = spark.read.parquet(f"{out}/quarantine/orders").count()
-    a1 = spark.read.parquet(f"{out}/accepted/orders").count()
+    q1 = sorted(spark.read.parquet(f"{out}/quarantine/orders").collect())
+    a1 = sorted(spark.read.parquet(f"{out}/accepted/orders").collect())
     second = sorted(quality.run_ingest(orders, stops, out).collect())
     assert first == second
-    assert spark.read.parquet(f"{out}/quarantine/orders").count() == q1
-    assert spark.read.parquet(f"{out}/accepted/orders").count() == a1
-    assert q1 + a1 == orders.count()
+    assert sorted(spark.read.parquet(f"{out}/quarantine/orders").collect()) == q1
+    assert sorted(spark.read.parquet(f"{out}/accepted/orders").collect()) == a1
+    # every input row is either accepted once or accounted for in the quarantine
+    assert sum(r["rows"] for r in q1) + len(a1) == orders.count()
+    dup = {r["reason"] for r in q1}
+    assert {"exact_duplicate", "pre_2000_order_date"} <= dup
 
 
 def test_declared_schema_rejects_a_misfit_file(spark, tmp_path):
