@@ -392,7 +392,24 @@ def read_company_rollups(spark, rollup_dir: str, company_id: str, year: int, mon
     cells = part("order_rollup")
     if partners is not None:
         cells = cells.filter(F.col("partner").isin(list(partners)))
-    return {"cells": cells, "attempts": part("attempt_rollup"), "per_order": part("per_order_rollup")}
+    return {"cells": cells.drop("companyId"), "attempts": part("attempt_rollup").drop("companyId"),
+            "per_order": part("per_order_rollup").drop("companyId")}
+
+
+def months_from_cells(cells: DataFrame) -> DataFrame:
+    """Monthly sales, orders and means folded from rollup cells.  Orders are the
+    sum of the cells' distinct counts, exact when every OrderID lies in one
+    cell (what the order-id duplicate report checks before publishing)."""
+    return cells.groupBy("year", "month").agg(
+        F.sum("sales").cast("decimal(22,2)").alias("sales"),
+        F.sum("orders").cast("bigint").alias("orders"),
+        _pair_mean("weight").alias("avg_weight"),
+        _pair_mean("cube").alias("avg_cube"),
+        _pair_mean("items").alias("avg_items"),
+        _pair_mean("c2b").alias("avg_c2b_s"),
+        _pair_mean("b2d").alias("avg_b2d_s"),
+        _pair_mean("c2d").alias("avg_c2d_s"),
+    )
 
 
 def overview_from_rollups(stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -405,6 +422,7 @@ def overview_from_rollups(stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "totals": totals_block(cells, per_order, empty_counts).drop("total_orders", "completed_orders"),
         "attempts": attempts_block(attempts, per_order),
         "status_breakdown": status_breakdown(attempts),
+        "by_month": by_month(months_from_cells(cells), attempts, per_order),
         "by_week": by_week(cells),
         "by_partner": by_partner(cells),
     }

@@ -78,16 +78,17 @@ def test_overview_from_stored_rollups_equals_base_tables(spark, small_dir):
     cmap = load_company_map(raw)
     out = new_run_folder(spark, "stored-overview")
     jobs.tenant_rollup_build(orders, stops, raw, cmap, 2025, out)
-    company = cmap.filter(F.col("map_ordinal") == 9).collect()[0]
-    stored = overview.overview_from_rollups(
-        overview.read_company_rollups(spark, out, company["companyId"], 2025, 3))
-    direct = overview.dashboard_parts(orders, stops, OrderFilter.for_year(company["sql_keys"], 2025, 3))
-    for block in ("attempts", "status_breakdown", "by_week", "by_partner"):
-        assert sorted(stored[block].collect()) == sorted(direct[block].collect()), block
-    t_s = stored["totals"].collect()[0].asDict()
-    t_d = direct["totals"].collect()[0].asDict()
-    for k, v in t_s.items():
-        assert v == t_d[k], k
+    for ordinal, month in ((0, 1), (9, 3), (23, 12)):
+        company = cmap.filter(F.col("map_ordinal") == ordinal).collect()[0]
+        stored = overview.overview_from_rollups(
+            overview.read_company_rollups(spark, out, company["companyId"], 2025, month))
+        direct = overview.dashboard_parts(orders, stops, OrderFilter.for_year(company["sql_keys"], 2025, month))
+        for block in ("attempts", "status_breakdown", "by_month", "by_week", "by_partner"):
+            assert sorted(stored[block].collect()) == sorted(direct[block].collect()), (ordinal, block)
+        t_s = stored["totals"].collect()[0].asDict()
+        t_d = direct["totals"].collect()[0].asDict()
+        for k, v in t_s.items():
+            assert v == t_d[k], (ordinal, k)
 
 
 def test_dashboard_as_json(spark, small_dir):
