@@ -392,8 +392,15 @@ def read_company_rollups(spark, rollup_dir: str, company_id: str, year: int, mon
     cells = part("order_rollup")
     if partners is not None:
         cells = cells.filter(F.col("partner").isin(list(partners)))
-    return {"cells": cells.drop("companyId"), "attempts": part("attempt_rollup").drop("companyId"),
-            "per_order": part("per_order_rollup").drop("companyId")}
+
+    # One company's year is at most 53 weeks x its partners rows: after the
+    # pruned, filtered scan it is moved into one partition, so every later
+    # grouping and join is already satisfied and adds no shuffle of its own.
+    def small(df):
+        return df.drop("companyId").repartition(1)
+
+    return {"cells": small(cells), "attempts": small(part("attempt_rollup")),
+            "per_order": small(part("per_order_rollup"))}
 
 
 def months_from_cells(cells: DataFrame) -> DataFrame:
