@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from dropledger.functions.expr import count_when, flag_sum, pct, round_half_up
 from dropledger.functions.filters import OrderFilter
+from dropledger.functions.joins import salted_equi_join
 from dropledger.plans.scope import DEFAULT_SCOPE_SQL
 from dropledger.sources.company_map import company_keys
 
@@ -78,9 +79,16 @@ def _tag(rows: DataFrame, scopes: DataFrame, date_col: str) -> DataFrame:
     keys = row["keys"] or []
     if len(keys) <= MAX_PUSHED_KEYS:
         pred = pred & F.col("PartnerName").isin(keys)
-    s = F.broadcast(scopes) if row["n"] <= MAX_BROADCAST_SCOPES else scopes
     narrowed = rows.filter(pred)
-    return narrowed.join(s, (narrowed["PartnerName"] == s["partner"]) & _in_scope_period(date_col)).drop("partner")
+    if row["n"] <= MAX_BROADCAST_SCOPES:
+        s = F.broadcast(scopes)
+        return narrowed.join(s, (narrowed["PartnerName"] == s["partner"]) & _in_scope_period(date_col)).drop(
+            "partner")
+    # too many scopes to broadcast: salt the partner join so a large partner is spread over tasks
+    return salted_equi_join(
+        narrowed, scopes, "PartnerName", "partner", "OrderID",
+        extra_condition=lambda b, s: (b[date_col] >= s["p_from"]) & (b[date_col] < s["p_to"]),
+    ).drop("partner")
 
 
 def orders_in_scopes(orders: DataFrame, scopes: DataFrame, date_col: str = "OrderDate") -> DataFrame:

@@ -79,3 +79,26 @@ def test_aggregates_combine_before_the_shuffle(spark, skewed):
     assert 0 <= plan.find("partial_sum") < first_shuffle
     # the first shuffle is keyed by the cell and OrderID, so the hot partner is spread over tasks
     assert "hashpartitioning(year" in plan and "OrderID" in plan.split("hashpartitioning(year")[1].split(")")[0]
+
+
+def test_salted_join_equals_the_broadcast_join(spark, sf_dir, skewed):
+    orders, _ = skewed
+    cmap = load_company_map(tables.read_table(spark, sf_dir, tables.COMPANY_MAP))
+    cols = ["companyId", "OrderID", "LastUpdated", "PartnerName"]
+    broadcast = jobs.tenant_orders(orders, cmap, "2024-01-01", "2025-01-01").select(*cols)
+    salted = jobs.tenant_orders(orders, cmap, "2024-01-01", "2025-01-01", max_broadcast_keys=0).select(*cols)
+    plan = spark._jvm.PythonSQLUtils.explainString(salted._jdf.queryExecution(), "simple")
+    assert "BroadcastExchange" not in plan or "_salt" in plan
+    assert sorted(salted.collect()) == sorted(broadcast.collect())
+
+
+def test_salted_scope_join_equals_the_broadcast_join(spark, sf_dir, monkeypatch):
+    from dropledger.operators import definitions
+    from dropledger.plans.scope import DEFAULT_TYPES, default_scope
+
+    orders = tables.read_table(spark, sf_dir, tables.ORDERS)
+    stops = tables.read_table(spark, sf_dir, tables.STOPS)
+    scopes = definitions.scope_table(spark, default_scope(spark, sf_dir).order_filter())
+    expected = sorted(definitions.attempt_definitions(orders, stops, scopes, DEFAULT_TYPES).collect())
+    monkeypatch.setattr(definitions, "MAX_BROADCAST_SCOPES", 0)
+    assert sorted(definitions.attempt_definitions(orders, stops, scopes, DEFAULT_TYPES).collect()) == expected
