@@ -98,3 +98,20 @@ def test_dashboard_as_json(spark, small_dir):
     text = overview.dashboard_json(doc).collect()[0]["document"]
     parsed = json.loads(text)
     assert set(parsed) >= {"companyId", "orders", "attempts", "status_breakdown", "by_month", "by_week", "by_partner"}
+
+
+def test_stored_rollup_read_prunes_year_folders_and_pushes_the_company(spark, small_dir):
+    from dropledger.plans import jobs
+    from dropledger.session import new_run_folder
+    from dropledger.sources.company_map import load_company_map
+
+    orders = tables.read_table(spark, small_dir, tables.ORDERS)
+    stops = tables.read_table(spark, small_dir, tables.STOPS)
+    raw = tables.read_table(spark, small_dir, tables.COMPANY_MAP)
+    out = new_run_folder(spark, "pruning")
+    jobs.tenant_rollup_build(orders, stops, raw, load_company_map(raw), 2024, out)
+    jobs.tenant_rollup_build(orders, stops, raw, load_company_map(raw), 2025, out)
+    cells = overview.read_company_rollups(spark, out, "quaimo-ls2g9hc0lrtw", 2025, 6)["cells"]
+    plan = spark._jvm.PythonSQLUtils.explainString(cells._jdf.queryExecution(), "formatted")
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year" in plan and "= 2025)" in plan
+    assert "EqualTo(companyId,quaimo-ls2g9hc0lrtw)" in plan and "EqualTo(month,6)" in plan
