@@ -471,3 +471,51 @@ WHERE o.PartnerName IN (SELECT partner FROM scope_keys) AND month(o.OrderDate) =
   AND (o.OrderStatusName IS NULL OR o.OrderStatusName NOT IN ('Cancelled'))
 GROUP BY 1
 """
+
+
+def cube_scope(cube: DataFrame, flt: OrderFilter) -> DataFrame:
+    """Cells of the daily order cube that a request selects: the same tenant,
+    period, attribute and status rules as on order rows, applied to the cube's
+    day, partner, service, order_type and status."""
+    pred = F.col("partner").isin(list(flt.client_keys))
+    if flt.date_from is not None:
+        pred = pred & (F.col("order_day") >= F.to_date(F.lit(str(flt.date_from)[:10])))
+    if flt.date_to is not None:
+        pred = pred & (F.col("order_day") < F.to_date(F.lit(str(flt.date_to)[:10])))
+    if flt.month_any_year is not None:
+        pred = pred & (F.month("order_day") == int(flt.month_any_year))
+    if flt.service is not None:
+        pred = pred & (F.col("service") == flt.service)
+    if flt.order_type is not None:
+        pred = pred & (F.col("order_type") == flt.order_type)
+    if flt.excluded:
+        pred = pred & (F.col("status").isNull() | ~F.col("status").isin(list(flt.excluded)))
+    return cube.filter(pred)
+
+
+def order_totals_from_cube(cube: DataFrame, flt: OrderFilter) -> DataFrame:
+    """Headline figures answered from the daily order cube instead of the order
+    rows (periods must start and end on day boundaries).
+
+    Only additive measures are folded: rows, sales, flag sums and the sum/count
+    pairs.  Distinct orders are not, because versions of one order can sit in
+    different status cells; they come from the order rollup or the rows.
+    """
+    return cube_scope(cube, flt).agg(
+        F.sum("sales").cast("decimal(22,2)").alias("total_sales"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("total_rows"),
+        F.coalesce(F.sum("completed"), F.lit(0)).cast("bigint").alias("completed_orders"),
+        F.try_divide(F.sum("weight_sum").cast("double"), F.sum("weight_cnt").cast("double")).alias("avg_weight"),
+        F.try_divide(F.sum("items_sum").cast("double"), F.sum("items_cnt").cast("double")).alias("avg_items"),
+        F.try_divide(F.sum("c2d_sum").cast("double"), F.sum("c2d_cnt").cast("double")).alias("avg_c2d_s"),
+        F.coalesce(F.sum("book_req"), F.lit(0)).cast("bigint").alias("book_req"),
+        F.coalesce(F.sum("book_conf"), F.lit(0)).cast("bigint").alias("book_conf"),
+    )
+
+
+def orders_by_month_from_cube(cube: DataFrame, flt: OrderFilter) -> DataFrame:
+    """Monthly rows and sales folded from the daily order cube."""
+    return cube_scope(cube, flt).groupBy(F.year("order_day").alias("year"), F.month("order_day").alias("month")).agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.sum("sales").cast("decimal(22,2)").alias("sales"),
+    )

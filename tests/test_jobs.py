@@ -96,3 +96,36 @@ def test_approximate_counts_within_five_percent(spark, sf_dir):
     )
     assert bad.count() == 0
     assert joined.count() == exact.count()
+
+
+@pytest.mark.parametrize("shape", ["year", "month", "service_type", "any_year_month"])
+def test_cube_answers_like_the_order_rows(spark, sf_dir, shape):
+    from dropledger.functions.filters import OrderFilter
+    from dropledger.operators import reports
+
+    orders = tables.read_table(spark, sf_dir, tables.ORDERS)
+    cube = jobs.write_cube(jobs.daily_order_cube(orders), new_run_folder(spark, "cube-answers"))
+    keys = ("Quegineand Living Limited", "Quaimo")
+    flt = {
+        "year": OrderFilter.for_year(keys, 2024, excluded=("Cancelled",)),
+        "month": OrderFilter.for_year(keys, 2025, 2),
+        "service_type": OrderFilter.for_year(keys, 2024, service="Standard", order_type="Delivery",
+                                             excluded=("Cancelled",)),
+        "any_year_month": OrderFilter(keys, month_any_year=7, excluded=("Booked",)),
+    }[shape]
+    got = reports.order_totals_from_cube(cube, flt).collect()[0]
+    scoped = orders.filter(flt.scope())
+    want = scoped.agg(
+        F.sum("OrderCharges").alias("s"), F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.coalesce("OrderStatusCompleteFlag", F.lit(0))), F.lit(0)).alias("c"),
+        F.coalesce(F.sum(F.coalesce("OrderBookingConfFlag", F.lit(0))), F.lit(0)).alias("b"),
+        F.count("OrderWeight").alias("wn"), F.sum("OrderWeight").alias("ws"),
+    ).collect()[0]
+    assert (got["total_sales"], got["total_rows"], got["completed_orders"], got["book_conf"]) == \
+        (want["s"], want["n"], want["c"], want["b"])
+    if want["wn"]:
+        assert abs(got["avg_weight"] - float(want["ws"]) / want["wn"]) < 1e-9
+    by_cube = sorted(reports.orders_by_month_from_cube(cube, flt).collect())
+    by_rows = sorted(scoped.groupBy(F.year("OrderDate").alias("year"), F.month("OrderDate").alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("OrderCharges").alias("sales")).collect())
+    assert by_cube == by_rows
