@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dropledger.functions.expr import count_when, flag_sum, pct, round_half_up
-from dropledger.functions.filters import OrderFilter
+from dropledger.functions.filters import OrderFilter, in_period
 from dropledger.functions.joins import salted_equi_join
 from dropledger.plans.scope import DEFAULT_SCOPE_SQL
 from dropledger.sources.company_map import company_keys
@@ -71,11 +71,8 @@ def _tag(rows: DataFrame, scopes: DataFrame, date_col: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.min("p_from").alias("lo"), F.max("p_to").alias("hi"),
         F.slice(F.array_sort(F.collect_set("partner")), 1, MAX_PUSHED_KEYS + 1).alias("keys"),
     ).collect()[0]
-    pred = F.lit(True)
-    if row["lo"] is not None:
-        pred = pred & (F.col(date_col) >= F.lit(row["lo"]).cast("timestamp_ntz"))
-    if row["hi"] is not None:
-        pred = pred & (F.col(date_col) < F.lit(row["hi"]).cast("timestamp_ntz"))
+    # wall-clock bounds written as text, so the session time zone cannot shift them
+    pred = in_period(F.col(date_col), row["lo"], row["hi"])
     keys = row["keys"] or []
     if len(keys) <= MAX_PUSHED_KEYS:
         pred = pred & F.col("PartnerName").isin(keys)

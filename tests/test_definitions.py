@@ -43,3 +43,26 @@ def test_target_comparison_agrees_with_single_scope_runs(spark, sf_dir):
     readings = {r["reading"]: r for r in standard.three_readings(spark, sf_dir).collect()}
     assert got[("orders", "every_row")] == readings["every_row"]["orders"]
     assert got[("orders", "old_rule")] == readings["old_rule"]["orders"]
+
+
+def test_scope_bounds_do_not_move_with_the_session_time_zone(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from dropledger.functions.filters import OrderFilter
+
+    # made-up evening orders on the last day of a scope
+    rows = [(1, "K", dt.datetime(2025, 3, 10, 21, 0)), (2, "K", dt.datetime(2025, 3, 10, 23, 30)),
+            (3, "K", dt.datetime(2025, 3, 11, 0, 0))]
+    orders = spark.createDataFrame(rows, "OrderID long, PartnerName string, OrderDate timestamp_ntz")
+    flt = OrderFilter(("K",), dt.date(2025, 3, 1), dt.date(2025, 3, 11))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = sorted(r["OrderID"] for r in
+                     definitions.orders_in_scopes(orders, definitions.scope_table(spark, flt)).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [1, 2]
+    assert orders.filter(flt.scope(with_exclusion=False)).agg(F.count(F.lit(1))).collect()[0][0] == 2
