@@ -519,3 +519,12 @@ def orders_by_month_from_cube(cube: DataFrame, flt: OrderFilter) -> DataFrame:
         F.sum("rows").cast("bigint").alias("rows"),
         F.sum("sales").cast("decimal(22,2)").alias("sales"),
     )
+
+
+def distinct_orders_from_sketches(sketches: DataFrame, flt: OrderFilter) -> DataFrame:
+    """Distinct orders of a request estimated by merging the HLL sketches of the
+    daily cube cells it selects (see ``jobs.daily_order_sketches``)."""
+    return cube_scope(sketches, flt).agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("orders_sketch")), F.lit(0)).cast("bigint")
+        .alias("orders_estimate")
+    )

@@ -129,3 +129,23 @@ def test_cube_answers_like_the_order_rows(spark, sf_dir, shape):
     by_rows = sorted(scoped.groupBy(F.year("OrderDate").alias("year"), F.month("OrderDate").alias("month")).agg(
         F.count(F.lit(1)).alias("rows"), F.sum("OrderCharges").alias("sales")).collect())
     assert by_cube == by_rows
+
+
+@pytest.mark.parametrize("shape", ["year", "month", "service_type", "any_year_month", "nobody"])
+def test_cell_sketches_estimate_distinct_orders_of_any_filter(spark, sf_dir, shape):
+    from dropledger.functions.filters import OrderFilter
+    from dropledger.operators import reports
+
+    orders = tables.read_table(spark, sf_dir, tables.ORDERS)
+    sketches = jobs.daily_order_sketches(orders)
+    keys = ("Quegineand Living Limited", "Quaimo")
+    flt = {
+        "year": OrderFilter.for_year(keys, 2024, excluded=("Cancelled",)),
+        "month": OrderFilter.for_year(keys, 2025, 2),
+        "service_type": OrderFilter.for_year(keys, 2024, service="Standard", order_type="Delivery"),
+        "any_year_month": OrderFilter(keys, month_any_year=7, excluded=("Booked",)),
+        "nobody": OrderFilter.for_year(("NO SUCH PARTNER",), 2024),
+    }[shape]
+    estimate = reports.distinct_orders_from_sketches(sketches, flt).collect()[0]["orders_estimate"]
+    exact = reports.order_totals(orders, flt).collect()[0]["total_orders"]
+    assert abs(estimate - exact) <= 0.05 * exact
