@@ -149,3 +149,23 @@ def test_cell_sketches_estimate_distinct_orders_of_any_filter(spark, sf_dir, sha
     estimate = reports.distinct_orders_from_sketches(sketches, flt).collect()[0]["orders_estimate"]
     exact = reports.order_totals(orders, flt).collect()[0]["total_orders"]
     assert abs(estimate - exact) <= 0.05 * exact
+
+
+def test_late_row_refresh_equals_a_full_rebuild(spark, small_dir):
+    import datetime as dt
+
+    orders = tables.read_table(spark, small_dir, tables.ORDERS)
+    latest = orders.agg(F.max("LastUpdated")).collect()[0][0]
+    cutoff = latest - dt.timedelta(days=60)
+    # the cube as built at the cut-off, from the rows known then
+    known = orders.filter(F.col("LastUpdated") <= F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"))
+    path = new_run_folder(spark, "late-refresh")
+    jobs.write_cube(jobs.daily_order_cube(known), path)
+    months = jobs.refresh_late_rows(orders, path, cutoff).collect()
+    assert months
+    def key(row):
+        return tuple((v is None, str(v)) for v in row)
+
+    refreshed = sorted(spark.read.parquet(path).drop("order_year", "order_month").collect(), key=key)
+    full = sorted(jobs.daily_order_cube(orders).collect(), key=key)
+    assert [tuple(r) for r in refreshed] == [tuple(r) for r in full]
