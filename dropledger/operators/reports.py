@@ -8,6 +8,8 @@ joins in :mod:`dropledger.operators.rollups`.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -473,6 +475,17 @@ GROUP BY 1
 """
 
 
+def attempt_totals_from_cube(attempt_cube: DataFrame, flt: OrderFilter) -> DataFrame:
+    """Attempt outcome counts answered from the daily attempt cube.  Pair counts
+    and flag sums add up exactly over cells; as for attempts on order rows, the
+    status exclusion does not apply."""
+    cells = cube_scope(attempt_cube, replace(flt, excluded=()))
+    return cells.agg(*[
+        F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+        for c in ("total", "successful", "failed", "outstanding", "on_time", "late", "early")
+    ])
+
+
 def cube_scope(cube: DataFrame, flt: OrderFilter) -> DataFrame:
     """Cells of the daily order cube that a request selects: the same tenant,
     period, attribute and status rules as on order rows, applied to the cube's

@@ -169,3 +169,20 @@ def test_late_row_refresh_equals_a_full_rebuild(spark, small_dir):
     refreshed = sorted(spark.read.parquet(path).drop("order_year", "order_month").collect(), key=key)
     full = sorted(jobs.daily_order_cube(orders).collect(), key=key)
     assert [tuple(r) for r in refreshed] == [tuple(r) for r in full]
+
+
+@pytest.mark.parametrize("shape", ["year", "month", "service_type"])
+def test_attempt_cube_answers_like_the_rows(spark, sf_dir, shape):
+    from dropledger.functions.filters import OrderFilter
+    from dropledger.operators import reports
+
+    orders = tables.read_table(spark, sf_dir, tables.ORDERS)
+    stops = tables.read_table(spark, sf_dir, tables.STOPS)
+    cube = jobs.write_cube(jobs.daily_attempt_cube(orders, stops), new_run_folder(spark, "attempt-cube-answers"))
+    keys = ("Quegineand Living Limited", "Quaimo")
+    flt = {
+        "year": OrderFilter.for_year(keys, 2024, excluded=("Cancelled",)),
+        "month": OrderFilter.for_year(keys, 2025, 2),
+        "service_type": OrderFilter.for_year(keys, 2024, service="Standard", order_type="Delivery"),
+    }[shape]
+    assert reports.attempt_totals_from_cube(cube, flt).collect() == reports.attempt_totals(orders, stops, flt).collect()
