@@ -39,9 +39,17 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("job, tables and output are required")
     if args.job not in available_jobs():
         parser.error(f"unknown job {args.job!r}; see --list")
+    from pyspark import SparkConf
+
     from dropledger.session import build_session
 
-    spark = build_session(master=args.master) if args.master else build_session()
+    if args.master:
+        spark = build_session(master=args.master)
+    elif SparkConf().contains("spark.master"):
+        # launched by spark-submit: keep the cluster's master and partition settings
+        spark = build_session(master=None, shuffle_partitions=None)
+    else:
+        spark = build_session()
     result = getattr(standard, args.job)(spark, args.tables)
     result.write.mode("overwrite").parquet(args.output)
     return 0

@@ -13,3 +13,10 @@ def test_a_job_writes_its_result(spark, small_dir):
     assert main(["facets", small_dir, out]) == 0
     written = spark.read.parquet(out)
     assert set(written.columns) == {"kind", "value", "sort_order"} and written.count() > 0
+
+
+def test_unknown_job_is_refused():
+    import pytest
+
+    with pytest.raises(SystemExit):
+        main(["no_such_job", "/nowhere", "/nowhere"])
