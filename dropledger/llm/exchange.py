@@ -42,6 +42,12 @@ def deal(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tup
     return dealt, max(least, math.ceil(size / BUCKET_BYTES))
 
 
+def restored(found: DataFrame, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The columns of ``docs`` from doc_id, text and rest."""
+    own = {id_col: F.col("doc_id").cast(docs.schema[id_col].dataType), text_col: F.col("text")}
+    return found.select(*[own.get(c, F.col(f"rest.`{c}`")).alias(c) for c in docs.columns])
+
+
 def ids_of(table: pa.Table) -> np.ndarray:
     """Document ids as int64; a null id counts as larger than all others."""
     return table["doc_id"].fill_null(2**63 - 1).to_numpy()

@@ -7,9 +7,8 @@ unique at one length need not be ranked at the next, and the doubling ends at th
 length from which a repeat counts. Ranks are 64-bit names of the prefixes, equal
 on all machines, so the partner's rank is at hand where the text is.
 
-1. Half the length: of the strings of ``length`` bytes, each run that shares its
-   smallest half-length prefix sends that one name; only strings whose name is
-   shared go on (:mod:`dropledger.llm.shared`).
+1. Half the length: each run of strings that has the same smallest half-length
+   prefix sends that one name; only strings whose name another document shares go on.
 2. The full length: the remaining positions send their rank pairs with the id of
    their document, and learn whether a smaller id has the same string.
 
@@ -21,25 +20,33 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropledger.llm.exchange import by_bucket, deal, groups, ids_of, in_order, unbits
-from dropledger.llm.shared import candidates, possible_repeats, split_bits
-from dropledger.llm.textarrays import Texts, byte_names, covered, doubled, pair, sliding_min, within_one
+from dropledger.llm.exchange import deal, groups, ids_of, in_order
+from dropledger.llm.shared import Repeats, removed_spans
+from dropledger.llm.textarrays import Texts, byte_names, doubled, pair
 
 
-def first_in_chunk(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Indices of each distinct name's first occurrence, ascending, and for every name the index into these."""
-    order = np.argsort(names, kind="stable")
-    start = groups(names[order])
-    first = order[start]
-    by_place = np.argsort(first)
-    place = np.empty(len(first), np.int64)
-    place[by_place] = np.arange(len(first))
-    index = np.empty(len(order), np.int64)
-    index[order] = np.repeat(place, np.diff(np.append(start, len(order))))
-    return first[by_place], index
+class ByteStrings(Repeats):
+    width = 7  # the bucket stands for the highest bits
+
+    def units(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        return byte_names(texts.data), texts.doc_of_byte()
+
+    def names(self, units: np.ndarray, at: np.ndarray) -> np.ndarray:
+        half = doubled(units, self.part)
+        return pair(half[at], half[at + self.length - self.part])
+
+    def packed(self, units: np.ndarray, at: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return names, names.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :self.width]
+
+    def classes(self, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        names = np.zeros((len(strings), 8), np.uint8)
+        names[:, :self.width] = strings
+        names = names.view("<u8")[:, 0]
+        order = np.argsort(names, kind="stable")
+        return order, groups(names[order])
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -50,86 +57,25 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc_
     spans [from, to) taken out, maximal and ascending).
     """
     dealt, buckets = deal(docs.select(id_col, text_col), id_col, text_col)
-    half = length // 2
-
-    def halves(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        doc = texts.doc_of_byte()
-        one = within_one(doc, length)
-        return sliding_min(doubled(byte_names(texts.data), half), length - half + 1)[one], doc[:len(one)][one]
-
-    def ranks(texts: Texts, at: np.ndarray) -> np.ndarray:
-        names = doubled(byte_names(texts.data), half)
-        return pair(names[at], names[at + length - half])
-
-    def ask(table: pa.Table, answers: pa.Table) -> pa.Table:
-        chunk, table = table["chunk"][0].as_py(), in_order(table)
-        texts = Texts(table["text"])
-        shared, copies = candidates(texts, answers, buckets, halves)
-        doc = texts.doc_of_byte()
-        at = np.flatnonzero(within_one(doc, length))[shared]
-        at = at[~copies[doc[at]]]
-        names, ids = ranks(texts, at), ids_of(table)
-        first, _ = first_in_chunk(names)
-        order, bound = by_bucket(names[first], buckets)
-        order = first[order]
-        mask = np.zeros(len(texts.data), bool)
-        mask[at] = True
-        rows = [(chunk, b, names[i].tobytes(), ids[doc[at[i]]].tobytes(), None, None)
-                for b in range(buckets) if len(i := order[bound[b]:bound[b + 1]])]
-        rows.append((chunk, chunk % buckets, b"", b"", np.packbits(mask).tobytes(), np.packbits(copies).tobytes()))
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int32(), *[pa.binary()] * 4), strict=True)],
-                        ["chunk", "bucket", "names", "ids", "mask", "copies"])
-
-    def answer(table: pa.Table) -> pa.Table:
-        each = [np.frombuffer(x, np.uint64) for x in table["names"].to_pylist()]
-        names, ids = np.concatenate(each), np.concatenate([np.frombuffer(x, np.int64) for x in table["ids"].to_pylist()])
-        order = np.argsort(names, kind="stable")
-        start = groups(names[order])
-        smaller = np.zeros(len(names), bool)
-        if len(start):
-            smaller[order] = ids[order] > np.repeat(np.minimum.reduceat(ids[order], start), np.diff(np.append(start, len(order))))
-        return pa.table({"chunk": table["chunk"], "bucket": table["bucket"], "smaller": pa.array(split_bits(smaller, each), pa.binary()),
-                         "mask": table["mask"], "copies": table["copies"]})
+    strings = ByteStrings(length, length - length // 2, buckets)
 
     def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
         table = in_order(table)
-        texts, ids = Texts(table["text"]), ids_of(table)
-        doc, n = texts.doc_of_byte(), len(texts.data)
-        own = next(r for r in answers.select(["mask", "copies"]).to_pylist() if r["mask"] is not None)
-        at, copies = np.flatnonzero(unbits(own["mask"], n)), unbits(own["copies"], len(texts))
-        names = ranks(texts, at)
-        first, index = first_in_chunk(names)
-        order, bound = by_bucket(names[first], buckets)
-        smaller = np.zeros(len(first), bool)
-        for b, s, m in zip(*(answers[x].to_pylist() for x in ("bucket", "smaller", "mask")), strict=True):
-            if m is None:
-                i = order[bound[b]:bound[b + 1]]
-                smaller[i] = unbits(s, len(i))
-        repeated = smaller[index] | (ids[doc[at]] > ids[doc[at[first]]][index])
-        gone = covered(at[repeated], length, n) | (copies & (texts.lengths() >= length))[doc]
-        edge = np.zeros(n + 1, bool)  # where a span begins or ends, or a document does
-        edge[1:n] = (gone[1:] != gone[:-1]) | (doc[1:] != doc[:-1])
-        edge[[0, n]] = True
-        cut = np.flatnonzero(edge)
-        opens = cut[:-1][gone[cut[:-1]]] if n else cut[:0]
-        closes = cut[1:][gone[cut[:-1]]] if n else cut[:0]
-        spans = pa.StructArray.from_arrays([pa.array(x - texts.starts[doc[opens]], pa.int64()) for x in (opens, closes)], ["from", "to"])
+        texts = Texts(table["text"])
+        units, doc = strings.units(texts)
+        gone = strings.repeated(ids_of(table), units, doc, answers)
         kept = np.ascontiguousarray(texts.data[~gone])
-        size = np.concatenate([[0], np.cumsum(~gone)])[texts.starts]
+        size = np.concatenate([[0], np.cumsum(~gone)])[texts.starts].astype(np.int32)
         return pa.table({
             "doc_id": table["doc_id"], "n_bytes": pa.array(texts.lengths(), pa.int64()),
-            "kept": pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(size.astype(np.int32)), pa.py_buffer(kept)]),
-            "removed": pa.ListArray.from_arrays(pa.array(np.searchsorted(opens, texts.starts), pa.int32()), spans)})
-
-    by_chunk = dealt.groupBy("chunk")
-    first = possible_repeats(dealt, buckets, halves)
-    second = by_chunk.cogroup(first.groupBy("chunk")).applyInArrow(ask, "chunk long, bucket int, names binary, ids binary, mask binary, copies binary")
-    second = second.groupBy("bucket").applyInArrow(answer, "chunk long, bucket int, smaller binary, mask binary, copies binary")
-    return by_chunk.cogroup(second.groupBy("chunk")).applyInArrow(
+            "kept": pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(size), pa.py_buffer(kept)]),
+            "removed": removed_spans(gone, doc, texts.starts)})
+
+    return dealt.groupBy("chunk").cogroup(strings.answers(dealt).groupBy("chunk")).applyInArrow(
         finish, "doc_id long, n_bytes long, kept binary, removed array<struct<from:long,to:long>>")
 
 
-def repeated_bytes_report(spark, folder: str) -> DataFrame:
+def repeated_bytes_report(spark: SparkSession, folder: str) -> DataFrame:
     """What removing 50-byte strings seen in an earlier document leaves of each of ``documents``."""
     found = remove_repeated_bytes(spark.read.parquet(f"{folder}/documents.parquet"))
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
