@@ -137,3 +137,36 @@ def covered(starts: np.ndarray, length: int, n: int) -> np.ndarray:
     steps[starts] += 1
     steps[starts + length] -= 1
     return np.cumsum(steps[:n]) > 0
+
+
+def slices(batches, text: str = "text", size: int = 4 << 20):
+    """Cuts Arrow batches so that each holds some ``size`` bytes of text, or a single longer text."""
+    for batch in batches:
+        ends = Texts(batch.column(text)).starts[1:]
+        at = 0
+        while at < len(ends):
+            done = ends[at - 1] if at else 0
+            to = max(at + 1, int(np.searchsorted(ends, done + size, side="right")))
+            yield batch.slice(at, to - at)
+            at = to
+
+
+def grams(texts: Texts, order: int, edge: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte and one end mark after each text: the byte below its ``order`` preceding bytes, the last
+    one highest, as one integer, and its document. ``edge`` is the end mark, and stands before a text too."""
+    n, docs = len(texts.data), len(texts)
+    doc = np.repeat(np.arange(docs, dtype=np.int32), texts.lengths() + 1)
+    x = np.full(n + docs, edge, np.uint64)
+    ends = texts.starts[1:] + np.arange(docs)
+    inner = np.ones(n + docs, bool)
+    inner[ends] = False
+    x[inner] = texts.data
+    start = np.repeat(texts.starts[:-1] + np.arange(docs), texts.lengths() + 1)
+    place = np.arange(n + docs) - start
+    key = x.copy()
+    for back in range(1, order + 1):
+        before = np.full(n + docs, edge, np.uint64)
+        before[back:] = x[:len(x) - back]
+        before[place < back] = edge
+        key |= before << np.uint64(8 * (order - back + 1))
+    return key, doc
