@@ -97,9 +97,10 @@ def learn(labelled: DataFrame, sample: int = SAMPLE) -> Model | None:
 
 def identify(docs: DataFrame, model: Model | None, text_col: str = "text") -> DataFrame:
     """``docs`` with lang_pred, the language with the shortest code for the text, and score, its probability
-    if all languages are equally frequent. Texts that are null or have no letter are 'und' with score 0."""
+    if all languages are equally frequent. Texts that are null or have no letter are 'und' with score 0.
+    Without a model all others have a null language."""
     if model is None:
-        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
+        return docs.select("*", F.when(letters(F.col(text_col)) != "", F.lit(None)).otherwise(F.lit(UNKNOWN)).alias("lang_pred"), F.lit(0.0).alias("score"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "letters"):
@@ -117,6 +118,14 @@ def identify(docs: DataFrame, model: Model | None, text_col: str = "text") -> Da
     return rows.mapInArrow(predict, schema).select("row.*", "lang_pred", "score")
 
 
+def known_language(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` without those whose language can't be told: null texts and texts without a letter.
+
+    Languages are learned from the documents' own labels in ``lang``."""
+    found = identify(docs.select(F.struct("*").alias("_doc"), F.col(text_col).alias("_text")), learn(docs), "_text")
+    return found.where(~F.col("lang_pred").eqNullSafe(UNKNOWN)).select("_doc.*")
+
+
 def language_report(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each of ``documents``, learned from two thirds of them; the others are held out."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
