@@ -59,15 +59,12 @@ def round_half_up(c, scale: int) -> Column:
 
 
 def pct(a, b) -> Column:
-    """round(100·a/b, 2) half-up as DOUBLE, null when b is 0."""
-    if isinstance(a, str) and isinstance(b, str):
-        return F.expr(
-            f"CAST(round(try_divide(CAST({_q(a)} AS DECIMAL(38,10)) * 100, CAST({_q(b)} AS DECIMAL(38,10))), 2)"
-            " AS DOUBLE)"
-        )
-    return round_half_up(F.try_divide(col_(a).cast("decimal(38,10)") * 100, col_(b).cast("decimal(38,10)")), 2).cast(
-        "double"
-    )
+    """round(100·a/b, 2) half-up as DOUBLE for counts a and b, null when b is 0.
+
+    The hundredths are found in whole numbers, so no rounding comes before the last."""
+    whole_a, whole_b = col_(a).cast("decimal(20,0)"), F.nullif(col_(b).cast("decimal(20,0)"), F.lit(0))
+    doubled = whole_a * 20000 + whole_b
+    return F.floor((doubled - doubled % (whole_b * 2)) / (whole_b * 2)).cast("double") / 100
 
 
 def mean_of(sum_col, cnt_col) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 def ts_literal(value: dt.date | dt.datetime | str) -> Column:
     """A TIMESTAMP_NTZ literal (constant-folded, so filters on it push down)."""
     if isinstance(value, dt.datetime):
-        text = value.strftime("%Y-%m-%d %H:%M:%S")
+        text = value.strftime("%Y-%m-%d %H:%M:%S.%f")
     elif isinstance(value, dt.date):
         text = value.strftime("%Y-%m-%d 00:00:00")
     else:
@@ -61,7 +61,7 @@ def status_kept_old_rule(status: Column, excluded: tuple[str, ...]) -> Column:
 class OrderFilter:
     """One company's report request.
 
-    ``client_keys`` are the PartnerName values the company owns (exact match).
+    ``client_keys`` are the PartnerName values the company owns (exact match, each counted once).
     ``date_from`` is inclusive and ``date_to`` exclusive.  ``month_any_year``
     restricts to one calendar month of every year.
     """
@@ -75,15 +75,13 @@ class OrderFilter:
     excluded: tuple[str, ...] = field(default=())
 
     def __post_init__(self):
-        keys = tuple(k for k in self.client_keys if k is not None and k != "")
+        keys = tuple(dict.fromkeys(k for k in self.client_keys if k is not None and k != ""))
         if not keys:
             raise ValueError("a report needs at least one partner key")
         object.__setattr__(self, "client_keys", keys)
         object.__setattr__(self, "excluded", tuple(self.excluded))
         if self.month_any_year is not None and not 1 <= int(self.month_any_year) <= 12:
             raise ValueError(f"month must be 1..12, got {self.month_any_year}")
-        if self.order_type is not None:
-            object.__setattr__(self, "order_type", self.order_type.strip()[:100])
 
     @classmethod
     def for_year(cls, client_keys, year: int, month: int | None = None, **kwargs) -> OrderFilter:

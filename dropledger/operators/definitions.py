@@ -363,6 +363,16 @@ UNION ALL SELECT 'outstanding_flag', coalesce(sum(coalesce(s.StopStatusOutstandi
 
 # -- every definition against the figures of another report --------------------
 
+DEFINITIONS = {
+    "orders": ["every_row", "distinct_orders", "old_rule"],
+    "sales": ["every_row", "distinct_orders", "old_rule"],
+    "completed_orders": ["by_order_date", "by_completed_date"],
+    "total_attempts": ["A_run_date", "B_order_date", "C_order_date_types", "D_run_date_types"],
+    "first_time": FIRST_TIME_NAMES,
+    "no_attempt": NO_ATTEMPT_NAMES,
+}
+
+
 def target_scopes(targets: DataFrame, company_map: DataFrame) -> DataFrame:
     """One scope per report target: the first usable map entry with the
     target's companyId (no entry, no scope) and the target's period."""
@@ -447,6 +457,11 @@ def compare_with_targets(orders: DataFrame, stops: DataFrame, company_map: DataF
         .unionByName(_long(no_attempt_definitions(orders, stops, for_metric("no_attempt"), types),
                            "no_attempt", "orders"))
     )
+    # every definition of a target's metric has a row, also where its scope has none
+    names = F.create_map(*[x for metric, names in DEFINITIONS.items()
+                           for x in (F.lit(metric), F.array(*map(F.lit, names)))])
+    grid = scopes.select("scope_id", "metric").distinct().withColumn("definition", F.explode(names[F.col("metric")]))
+    values = grid.join(values, ["scope_id", "metric", "definition"], "left").fillna(0.0, ["value"])
     t = targets.select(F.col("target_id").cast("long").alias("scope_id"), "target_id", "companyId", "metric",
                        "expected_value")
     joined = t.join(values, ["scope_id", "metric"])

@@ -91,12 +91,13 @@ def profiled_columns(df: DataFrame) -> list[str]:
 
 
 def distinct_values(named: dict[str, DataFrame]) -> DataFrame:
-    """(table, column, n_distinct, first 30 values in binary order)."""
-    parts = []
+    """(table, column, n_distinct, first 30 values in binary order); a column without values has none."""
+    parts, columns = [], []
     for name, df in named.items():
         cols = profiled_columns(df)
         if not cols:
             continue
+        columns += [(name, c) for c in cols]
         pairs = df.select(
             F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value")) for c in cols]))
         ).filter(F.col("value").isNotNull()).distinct()
@@ -108,8 +109,10 @@ def distinct_values(named: dict[str, DataFrame]) -> DataFrame:
         values = values.unionByName(p)
     counts = values.groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
     firsts = smallest_values(values, ["table_name", "column_name"], "value", DISTINCT_VALUES_SHOWN)
-    return counts.join(firsts, ["table_name", "column_name"]).select(
-        "table_name", "column_name", "n_distinct", "values"
+    every = values.sparkSession.createDataFrame(columns, "table_name string, column_name string")
+    return every.join(counts, ["table_name", "column_name"], "left").join(firsts, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"),
+        F.coalesce("values", F.array().cast("array<string>")).alias("values")
     )
 
 

@@ -173,11 +173,11 @@ def resolve_staff_requests(requests: DataFrame, cmap: DataFrame) -> DataFrame:
 
 def _normalised_identities(identities: DataFrame) -> DataFrame:
     email = F.lower(F.trim("email"))
-    groups = F.coalesce(F.col("groups"), F.array().cast("array<string>"))
+    groups = F.coalesce(F.filter("groups", lambda g: g.isNotNull()), F.array().cast("array<string>"))
     return identities.select(
         "user_id",
         email.alias("email"),
-        F.substring_index(email, "@", -1).alias("domain"),
+        F.when(email.contains("@"), F.substring_index(email, "@", -1)).otherwise(F.lit("")).alias("domain"),
         groups.alias("groups"),
     )
 
@@ -192,7 +192,7 @@ def _group_keys(cmap: DataFrame) -> DataFrame:
         "map_ordinal",
         "companyId",
         F.lit("slug").alias("kind"),
-        F.explode(F.array_distinct(F.array(squash("companyId"), F.substring(squash("name"), 1, 24)))).alias("key"),
+        F.explode(F.array_distinct(F.array(F.substring(squash("companyId"), 1, 24), F.substring(squash("name"), 1, 24)))).alias("key"),
     )
     return by_id.unionByName(by_slug)
 
@@ -208,7 +208,7 @@ def resolve_entitlements(identities: DataFrame, cmap: DataFrame) -> DataFrame:
         F.explode(
             F.filter(
                 F.transform(F.filter("groups", lambda g: g.startswith(GROUP_PREFIX)),
-                            lambda g: F.substring(g, len(GROUP_PREFIX) + 1, 10_000)),
+                            lambda g: F.substr(g, F.lit(len(GROUP_PREFIX) + 1))),
                 lambda g: g != "",
             )
         ).alias("gid"),
@@ -367,7 +367,8 @@ FROM p WHERE partner NOT IN (SELECT k FROM owned)
 ENTITLEMENTS_SQL = _CMAP + """
 , u AS (
   SELECT user_id, lower(trim(email)) AS email,
-         string_split(lower(trim(email)), '@')[-1] AS domain, coalesce(groups, []) AS groups
+         CASE WHEN contains(email, '@') THEN string_split(lower(trim(email)), '@')[-1] ELSE '' END AS domain,
+         list_filter(coalesce(groups, []), lambda g: g IS NOT NULL) AS groups
   FROM identities
 ),
 ent AS (SELECT * FROM cm WHERE len(sql_keys) > 0),
@@ -381,7 +382,7 @@ cand AS (
   SELECT g.user_id, 1 AS level, e.map_ordinal FROM gids g JOIN ent e
     ON g.gid = e.companyId
     OR (NOT regexp_matches(e.companyId, '^[a-z0-9]{1,24}-[a-z0-9]{10,}$')
-        AND (g.slug = regexp_replace(lower(e.companyId), '[^a-z0-9]', '', 'g')
+        AND (g.slug = substr(regexp_replace(lower(e.companyId), '[^a-z0-9]', '', 'g'), 1, 24)
              OR g.slug = substr(regexp_replace(lower(e.name), '[^a-z0-9]', '', 'g'), 1, 24)))
   UNION ALL
   SELECT u.user_id, 2, e.map_ordinal FROM u JOIN ent e ON list_contains(e.emails, u.email)

@@ -384,7 +384,7 @@ def orders_current_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Merges the whole extract into a fresh current-orders table."""
     orders = _orders(spark, base)
     root = new_run_folder(spark, "current-orders")
-    jobs.upsert_current_orders(orders, f"{root}/table", f"{root}/staging-0")
+    jobs.upsert_current_orders(orders, f"{root}/table")
     return jobs.read_current_orders(spark, f"{root}/table", orders.columns)
 
 

@@ -76,6 +76,8 @@ def work_root(spark: SparkSession) -> str:
     configured = _configured_checkpoint_dir(spark)
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     # Spark does not let a running session change spark.checkpoint.dir, but the
     # context's checkpoint folder can be set; later calls find it there.
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dropledger-"))

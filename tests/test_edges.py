@@ -65,9 +65,17 @@ def test_invalid_months_are_rejected():
         OrderFilter(("",))
 
 
-def test_order_type_input_is_trimmed_and_cut():
-    flt = OrderFilter(("K",), order_type="  " + "x" * 150 + " ")
-    assert flt.order_type == "x" * 100
+def test_order_type_is_compared_exactly_and_keys_count_once():
+    order_type = "  " + "x" * 150 + " "
+    flt = OrderFilter(("K", "L", "K"), order_type=order_type)
+    assert flt.order_type == order_type and flt.client_keys == ("K", "L")
+
+
+def test_percentages_are_rounded_once(spark):
+    from dropledger.functions.expr import pct
+    rows = [(15002, 30001, 50.0), (1, 3, 33.33), (1, 800, 0.13), (0, 5, 0.0), (5, 0, None), (7, 7, 100.0)]
+    df = spark.createDataFrame(rows, "a long, b long, want double")
+    assert [r["got"] for r in df.select(pct("a", "b").alias("got")).collect()] == [r[2] for r in rows]
 
 
 def test_null_status_survives_the_exclusion_but_not_equality_filters(spark):

@@ -17,7 +17,7 @@ REQUESTS = {
     "service": OrderFilter.for_year(KEYS, 2024, service="Standard", excluded=("Cancelled",)),
     "one_day": OrderFilter(KEYS, dt.date(2024, 11, 18), dt.date(2024, 11, 19)),
     "any_year": OrderFilter(KEYS, month_any_year=2, excluded=("Cancelled", "Booked")),
-    "order_type": OrderFilter.for_year(KEYS, 2025, order_type=" Delivery "),
+    "order_type": OrderFilter.for_year(KEYS, 2025, order_type="Delivery"),
     "nobody": OrderFilter.for_year(("NO SUCH PARTNER",), 2024),
 }
 

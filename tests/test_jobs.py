@@ -54,16 +54,16 @@ def test_rebuilding_one_year_keeps_the_others(spark, small_dir):
 def test_upsert_is_order_free_and_idempotent(spark, small_dir):
     orders = tables.read_table(spark, small_dir, tables.ORDERS)
     one_shot = new_run_folder(spark, "upsert-a")
-    jobs.upsert_current_orders(orders, f"{one_shot}/t", f"{one_shot}/s0", buckets=8)
-    expected = sorted(spark.read.parquet(f"{one_shot}/t").drop("bucket").collect())
+    jobs.upsert_current_orders(orders, f"{one_shot}/t", buckets=8)
+    expected = sorted(jobs.read_current_orders(spark, f"{one_shot}/t", orders.columns).collect())
 
     batched = new_run_folder(spark, "upsert-b")
     parts = orders.randomSplit([1.0, 1.0, 1.0], seed=7)
     for i, part in enumerate(reversed(parts)):
-        jobs.upsert_current_orders(part, f"{batched}/t", f"{batched}/s{i}", buckets=8)
+        jobs.upsert_current_orders(part, f"{batched}/t", buckets=8)
     # the second batch again, as after a restart
-    jobs.upsert_current_orders(parts[1], f"{batched}/t", f"{batched}/s9", buckets=8)
-    got = sorted(spark.read.parquet(f"{batched}/t").drop("bucket").select(*orders.columns).collect())
+    jobs.upsert_current_orders(parts[1], f"{batched}/t", buckets=8)
+    got = sorted(jobs.read_current_orders(spark, f"{batched}/t", orders.columns).collect())
     assert got == sorted(r for r in expected)
     assert len(got) == orders.select("OrderID").distinct().count()
 
@@ -186,3 +186,14 @@ def test_attempt_cube_answers_like_the_rows(spark, sf_dir, shape):
         "service_type": OrderFilter.for_year(keys, 2024, service="Standard", order_type="Delivery"),
     }[shape]
     assert reports.attempt_totals_from_cube(cube, flt).collect() == reports.attempt_totals(orders, stops, flt).collect()
+
+
+def test_upsert_that_stopped_halfway_is_not_seen(spark, small_dir):
+    orders = tables.read_table(spark, small_dir, tables.ORDERS)
+    table = new_run_folder(spark, "upsert-stop") + "/t"
+    jobs.upsert_current_orders(orders, table, buckets=4)
+    before = sorted(jobs.read_current_orders(spark, table, orders.columns).collect())
+    # a version without its end mark, as a stopped run leaves it
+    (orders.limit(5).withColumn("bucket", F.lit(0)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+     .partitionBy("bucket").parquet(f"{table}/version=99999999"))
+    assert sorted(jobs.read_current_orders(spark, table, orders.columns).collect()) == before

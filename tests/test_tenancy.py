@@ -99,3 +99,15 @@ def test_staff_requests(spark):
            for r in tenancy.resolve_staff_requests(reqs, cmap).collect()}
     assert got == {1: ("acme-zyxwvutsrq98", "id"), 2: ("acme-abcdefghij12", "name"), 3: (None, "none"),
                    4: ("bolt", "id_text"), 5: (None, "none")}
+
+
+def test_access_of_odd_identities(spark):
+    """Made-up users: an address without '@' is no staff address, and a null group doesn't hide the others."""
+    cmap = spark.createDataFrame(
+        [(1, "acme", "Acme", ["K"], ["acme.example"], [], False)],
+        "map_ordinal int, companyId string, name string, sql_keys array<string>, domains array<string>, emails array<string>, full_id boolean")
+    users = spark.createDataFrame(
+        [(1, "hub-delivery.example", None), (2, "a@x.example", [None, "company_acme"]), (3, "b@hub-delivery.example", [None])],
+        "user_id long, email string, groups array<string>")
+    got = {r["user_id"]: r["matched_by"] for r in tenancy.entitlements(users, cmap).collect()}
+    assert got == {1: "none", 2: "group", 3: "staff"}
