@@ -12,13 +12,16 @@ two steps is missed once in 3,500 times.
 Texts with equal shingle sets are one class from the start, so copies cost one row.
 A node that is still large after the last step, such as thousands of near copies, is
 cut into tiles, and pairs of tiles are compared by different tasks. A pair that
-several runs find counts where it was first found. Tasks return for every set its
+several runs find counts where it was first found, and nodes that can't add any are
+left out. Tasks return for every set its
 number of partners and one of its group, never the pairs themselves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -170,6 +173,10 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     paths = ends.groupBy("class_id").agg(F.map_from_entries(F.collect_list(F.struct("run", "node"))).alias("by_run"))
     paths = paths.select("class_id", F.array(*[F.coalesce(F.col("by_run")[r], F.xxhash64("class_id", F.lit(r))) for r in range(RUNS)]).alias("paths"))
+    # a node whose sets were all together in one node of an earlier run has no new pairs
+    nodes = ends.join(paths, "class_id").groupBy("run", "node").agg(*[f(F.col("paths")[r]).alias(f"{name}{r}") for r in range(RUNS - 1) for name, f in (("least", F.min), ("most", F.max))])
+    known = reduce(or_, [(F.col("run") > r) & (F.col(f"least{r}") == F.col(f"most{r}")) for r in range(RUNS - 1)])
+    ends = ends.join(nodes.where(~known).select("run", "node"), ["run", "node"])
     sets = texts.mapInArrow(shingle_sets, "doc_id long, codes binary").withColumnRenamed("doc_id", "class_id")
     sets = sets.join(paths, "class_id").dropDuplicates(["class_id"])
     tiles = F.ceil(F.col("sets") / NODE)
