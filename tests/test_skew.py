@@ -81,15 +81,21 @@ def test_aggregates_combine_before_the_shuffle(spark, skewed):
     assert "hashpartitioning(year" in plan and "OrderID" in plan.split("hashpartitioning(year")[1].split(")")[0]
 
 
-def test_salted_join_equals_the_broadcast_join(spark, sf_dir, skewed):
+def test_shuffled_join_equals_the_broadcast_join(spark, sf_dir, skewed):
     orders, _ = skewed
     cmap = load_company_map(tables.read_table(spark, sf_dir, tables.COMPANY_MAP))
     cols = ["companyId", "OrderID", "LastUpdated", "PartnerName"]
-    broadcast = jobs.tenant_orders(orders, cmap, "2024-01-01", "2025-01-01").select(*cols)
-    salted = jobs.tenant_orders(orders, cmap, "2024-01-01", "2025-01-01", max_broadcast_keys=0).select(*cols)
-    plan = spark._jvm.PythonSQLUtils.explainString(salted._jdf.queryExecution(), "simple")
-    assert "BroadcastExchange" not in plan or "_salt" in plan
-    assert sorted(salted.collect()) == sorted(broadcast.collect())
+    broadcast = sorted(jobs.tenant_orders(orders, cmap, "2024-01-01", "2025-01-01").select(*cols).collect())
+    settings = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k in settings:
+            spark.conf.set(k, "-1")
+        shuffled = jobs.tenant_orders(orders, cmap, "2024-01-01", "2025-01-01").select(*cols)
+        assert sorted(shuffled.collect()) == broadcast and broadcast
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
 
 
 def test_salted_scope_join_equals_the_broadcast_join(spark, sf_dir, monkeypatch):
