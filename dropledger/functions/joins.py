@@ -1,12 +1,8 @@
 """Join helpers.
 
-Only a side whose size has been checked is broadcast: :func:`bounded_broadcast`
-counts at most ``max_rows + 1`` rows of the candidate (a cheap, early-stopping
-job over a small dimension) and returns it hinted for broadcast only when it
-fits; otherwise the plain DataFrame is returned and Spark plans a shuffle join
-(with adaptive execution splitting skewed keys).  Where the join key is known
-to be skewed (a partner holding a large share of the orders), jobs use
-:func:`salted_equi_join` beyond the broadcast bound.
+Spark chooses between broadcast and shuffle joins by the measured bytes of the
+sides.  Where the join key is known to be skewed (a partner holding a large
+share of the orders), :func:`salted_equi_join` spreads it in either case.
 """
 
 from __future__ import annotations
@@ -14,20 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 SALTS = 32
 
 
 def salted_equi_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, spread_by: str,
                      salts: int = SALTS, extra_condition=None) -> DataFrame:
     """Inner join of ``big`` and ``small`` on ``big_key == small_key`` with the
-    join key salted, for when ``small`` is too large to broadcast.
+    join key salted.
 
     Each big row gets a salt from ``spread_by`` (e.g. the order id); the small
     side is repeated once per salt value.  A key holding a large share of the

@@ -4,9 +4,8 @@ report uses.
 Definitions are computed for many scopes at once.  A *scope table* has one row
 per (scope_id, partner key, period) — one company and period per scope — and
 is joined to orders on PartnerName with the period as a range condition.  It
-is small (a company's keys times the questions asked), so it is broadcast after
-a size check; everything else is grouped by ``scope_id`` in one job instead of
-a loop of jobs on the driver.
+is small (a company's keys times the questions asked); everything is grouped by
+``scope_id`` in one job instead of a loop of jobs on the driver.
 
 Per-order definitions never build the raw order × stop pairs: orders are
 folded per (scope, OrderID) and stops per OrderID, then joined one-to-one;
@@ -36,9 +35,6 @@ SCOPE_SCHEMA = T.StructType(
     ]
 )
 
-# Largest scope table joined by broadcast; beyond it a shuffle join is used.
-MAX_BROADCAST_SCOPES = 200_000
-
 NO_TYPE = "(no type)"
 
 
@@ -52,36 +48,16 @@ def scope_table(spark: SparkSession, flt: OrderFilter, scope_id: int = 0) -> Dat
     return spark.createDataFrame(rows, SCOPE_SCHEMA)
 
 
-def _in_scope_period(date_col: str):
-    return (F.col(date_col) >= F.col("p_from")) & (F.col(date_col) < F.col("p_to"))
-
-
-# Up to this many distinct scope keys are also pushed into the scan as an IN list.
-MAX_PUSHED_KEYS = 1_000
-
-
 def _tag(rows: DataFrame, scopes: DataFrame, date_col: str) -> DataFrame:
     """Rows joined to every scope whose partner key and period they match.
 
-    One small aggregate over the scope table gives its size (broadcast only
-    when it fits), the overall period and, when there are few, the partner
-    keys; the last two become a predicate the parquet scan applies.
+    The overall period and the first and last partner key of all scopes become a
+    predicate that the parquet scan applies.
     """
-    row = scopes.agg(
-        F.count(F.lit(1)).alias("n"), F.min("p_from").alias("lo"), F.max("p_to").alias("hi"),
-        F.slice(F.array_sort(F.collect_set("partner")), 1, MAX_PUSHED_KEYS + 1).alias("keys"),
-    ).collect()[0]
+    row = scopes.agg(F.min("p_from").alias("lo"), F.max("p_to").alias("hi"),
+                     F.min("partner").alias("first"), F.max("partner").alias("last")).collect()[0]
     # wall-clock bounds written as text, so the session time zone cannot shift them
-    pred = in_period(F.col(date_col), row["lo"], row["hi"])
-    keys = row["keys"] or []
-    if len(keys) <= MAX_PUSHED_KEYS:
-        pred = pred & F.col("PartnerName").isin(keys)
-    narrowed = rows.filter(pred)
-    if row["n"] <= MAX_BROADCAST_SCOPES:
-        s = F.broadcast(scopes)
-        return narrowed.join(s, (narrowed["PartnerName"] == s["partner"]) & _in_scope_period(date_col)).drop(
-            "partner")
-    # too many scopes to broadcast: salt the partner join so a large partner is spread over tasks
+    narrowed = rows.filter(in_period(F.col(date_col), row["lo"], row["hi"]) & F.col("PartnerName").between(row["first"], row["last"]))
     return salted_equi_join(
         narrowed, scopes, "PartnerName", "partner", "OrderID",
         extra_condition=lambda b, s: (b[date_col] >= s["p_from"]) & (b[date_col] < s["p_to"]),

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropledger.functions.expr import non_blank, squash
-from dropledger.functions.joins import bounded_broadcast
 
 # Words that say nothing about which company a name belongs to.
 STOP_WORDS = ("ltd", "limited", "the", "and", "plc", "llp", "inc", "co", "uk", "group", "company")
@@ -28,7 +27,6 @@ MIN_SCORE = 0.4
 STRONG_SCORE = 0.75
 TOP_CANDIDATES = 15
 MAX_GRAM = 3
-MAX_BROADCAST_TERMS = 1_000_000
 
 
 def partner_names(orders: DataFrame) -> DataFrame:
@@ -76,7 +74,7 @@ def term_hits(partners: DataFrame, terms: DataFrame) -> DataFrame:
     ).filter(F.col("gram").isNotNull())
     distinct_terms = terms.select("term").distinct().withColumn(
         "gram", F.expr(f"substring(term, 1, least(length(term), {MAX_GRAM}))"))
-    found = grams.join(bounded_broadcast(distinct_terms, MAX_BROADCAST_TERMS), "gram").filter(
+    found = grams.join(distinct_terms, "gram").filter(
         F.substring("sq", F.col("o") + 1, F.length("term")) == F.col("term"))
     return found.groupBy("term", "partner").agg(F.max(F.array_contains("starts", F.col("o"))).alias("at_start"))
 

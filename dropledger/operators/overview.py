@@ -11,10 +11,13 @@ One-row blocks are combined by a union and one aggregate, never a join.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropledger.functions.expr import (
+    human_duration,
     mean_of,
     month_key,
     month_label,
@@ -28,6 +31,9 @@ from dropledger.operators import reports, rollups
 from dropledger.plans.scope import DEFAULT_SCOPE_SQL
 
 ORDER_COUNT_BASIS = "confirmed/completed date"
+#: The basis where a table has no such dates, and for stored rollups.
+ORDER_DATE_BASIS = "order date"
+LEAD_TIME_TEXTS = ("proposed_text", "delivered_text", "completed_text")
 
 
 def combine_single_rows(*frames: DataFrame) -> DataFrame:
@@ -45,8 +51,8 @@ def _pair_mean(prefix: str):
     return mean_of(F.sum(f"{prefix}_sum"), F.sum(f"{prefix}_cnt"))
 
 
-def totals_block(cells: DataFrame, per_order: DataFrame, delivery_counts: DataFrame) -> DataFrame:
-    """The orders block from rollup cells, per-order rollup and delivery counts."""
+def totals_block(cells: DataFrame, per_order: DataFrame, order_counts: DataFrame, basis: str = ORDER_COUNT_BASIS) -> DataFrame:
+    """The orders block from rollup cells, per-order rollup and order counts, with the dates that these go by."""
     folded = cells.agg(
         F.sum("sales").alias("total_sales"),
         _pair_mean("weight").alias("avg_weight"),
@@ -62,12 +68,12 @@ def totals_block(cells: DataFrame, per_order: DataFrame, delivery_counts: DataFr
         F.coalesce(F.sum("first_time"), F.lit(0)).cast("bigint").alias("first_time_orders"),
         F.coalesce(F.sum("scoped_orders"), F.lit(0)).alias("_scoped"),
     )
-    row = combine_single_rows(folded, ft, delivery_counts)
+    row = combine_single_rows(folded, ft, order_counts)
     return row.select(
         F.col("total_sales").cast("decimal(22,2)").alias("total_sales"),
         F.col("total_orders").cast("bigint"),
         F.col("completed_orders").cast("bigint"),
-        F.lit(ORDER_COUNT_BASIS).alias("order_count_basis"),
+        F.lit(basis).alias("order_count_basis"),
         "avg_weight",
         "avg_cube",
         "avg_items",
@@ -80,6 +86,7 @@ def totals_block(cells: DataFrame, per_order: DataFrame, delivery_counts: DataFr
         "first_time_orders",
         pct("first_time_orders", "_scoped").alias("first_time_ratio"),
         pct("_conf", "_req").alias("proposal_acceptance"),
+        *[human_duration(c).alias(text) for c, text in zip(("_c2b", "_b2d", "_c2d"), LEAD_TIME_TEXTS, strict=True)],
     )
 
 
@@ -179,33 +186,41 @@ def by_partner(cells: DataFrame) -> DataFrame:
     return per.select("name", "orders", pct(F.col("orders"), total).alias("pct"))
 
 
-def dashboard_parts(orders: DataFrame, stops: DataFrame, flt: OrderFilter) -> dict[str, DataFrame]:
-    """Every block of one dashboard request, from the base tables."""
+def dashboard_parts(orders: DataFrame, stops: DataFrame, flt: OrderFilter, by_order_date: bool = False) -> dict[str, DataFrame]:
+    """Every block of one dashboard request, from the base tables.
+
+    Orders are counted by confirmed and completed date, or all by order date if
+    ``by_order_date`` is set, as for extracts without the other dates.
+    """
     cells = rollups.order_rollup(orders, flt)
     attempts = rollups.attempt_rollup(orders, stops, flt)
     per_order = rollups.per_order_rollup(orders, stops, flt)
-    counts = reports.delivery_order_counts(orders, flt)
+    if by_order_date:
+        counts = reports.order_totals(orders, flt).select("total_orders", "completed_orders")
+    else:
+        counts = reports.delivery_order_counts(orders, flt)
     months = reports.orders_by_month(orders, flt)
     return {
-        "totals": totals_block(cells, per_order, counts),
+        "totals": totals_block(cells, per_order, counts, ORDER_DATE_BASIS if by_order_date else ORDER_COUNT_BASIS),
         "attempts": attempts_block(attempts, per_order),
         "status_breakdown": status_breakdown(attempts),
         "by_month": by_month(months, attempts, per_order),
         "by_week": by_week(cells),
         "by_partner": by_partner(cells),
+        "facets": reports.facets(orders, flt),
     }
 
 
 def dashboard_document(parts: dict[str, DataFrame], request: DataFrame) -> DataFrame:
     """The whole response as one row: the request, two blocks as structs and
     the tables as arrays of structs ordered for display (months by key, weeks
-    by date, partners by orders)."""
+    by date, partners by orders, filter menus by their own order)."""
 
     def as_struct(df, name):
         return df.select(F.struct(*df.columns).alias(name))
 
     def as_array(df, name, order_cols):
-        cols = [c for c in df.columns]
+        cols = [c for c in df.columns if not c.startswith("_")]
         return df.agg(
             F.transform(
                 F.array_sort(
@@ -231,6 +246,8 @@ def dashboard_document(parts: dict[str, DataFrame], request: DataFrame) -> DataF
     if "by_partner" in parts:
         frames.append(as_array(parts["by_partner"].withColumn("_neg", -F.col("orders")), "by_partner",
                                ["_neg", "name"]))
+    if "facets" in parts:
+        frames.append(as_array(parts["facets"], "facets", ["kind", "sort_order"]))
     return combine_single_rows(*frames)
 
 
@@ -420,13 +437,11 @@ def months_from_cells(cells: DataFrame) -> DataFrame:
 
 
 def overview_from_rollups(stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The dashboard blocks that fold from stored rollups alone (the order
-    counts on the delivery-report basis need the base table)."""
+    """The dashboard blocks from stored rollups alone; orders are counted by order date."""
     cells, attempts, per_order = stored["cells"], stored["attempts"], stored["per_order"]
-    empty_counts = cells.sparkSession.createDataFrame(
-        [(None, None)], "total_orders bigint, completed_orders bigint")
+    counts = cells.agg(F.coalesce(F.sum("orders"), F.lit(0)).alias("total_orders"), F.coalesce(F.sum("completed"), F.lit(0)).alias("completed_orders"))
     return {
-        "totals": totals_block(cells, per_order, empty_counts).drop("total_orders", "completed_orders"),
+        "totals": totals_block(cells, per_order, counts, ORDER_DATE_BASIS),
         "attempts": attempts_block(attempts, per_order),
         "status_breakdown": status_breakdown(attempts),
         "by_month": by_month(months_from_cells(cells), attempts, per_order),
@@ -435,6 +450,22 @@ def overview_from_rollups(stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+#: Blocks of the long form: name, part, and the column that names a row.
+FIGURE_BLOCKS = (("totals", "totals", None), ("attempts", "attempts", None), ("status", "status_breakdown", "label"),
+                 ("month", "by_month", "key"), ("week", "by_week", "key"), ("partner", "by_partner", "name"))
+
+
+def figures(parts: dict[str, DataFrame]) -> DataFrame:
+    """Every number of the dashboard blocks in a row of its own: (block, item, measure, value)."""
+    found = []
+    for block, part, key in FIGURE_BLOCKS:
+        df = parts[part]
+        numbers = [c for c, kind in df.dtypes if kind != "string"]
+        found.append(df.select(F.lit(block).alias("block"), (F.col(key) if key else F.lit("")).alias("item"), F.inline(F.array(*[
+            F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in numbers]))))
+    return reduce(DataFrame.unionByName, found)
+
+
 def dashboard_json(document: DataFrame) -> DataFrame:
     """The response document as one JSON text column, ready for a service to hand out."""
     return document.select(F.to_json(F.struct(*document.columns)).alias("document"))

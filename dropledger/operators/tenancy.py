@@ -2,9 +2,8 @@
 may see.
 
 Everything is a join against the exploded client map.  The map is a small
-dimension (one entry per client company), so its exploded forms are broadcast
-after a size check; users and partner names are the growing sides and are
-never collected.  Precedence ("first entry in map order wins", "group before
+dimension (one entry per client company), which Spark broadcasts by its measured
+bytes; users and partner names are the growing sides and are never collected.  Precedence ("first entry in map order wins", "group before
 email before domain") is a ``min`` over ``(level, map_ordinal)`` per user, one
 shuffle by user id.
 """
@@ -15,16 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropledger.functions.expr import FULL_ID_PATTERN, id_created_on, non_blank, squash
-from dropledger.functions.joins import bounded_broadcast
 from dropledger.sources.company_map import COMPANY_MAP_LOAD_SQL, company_keys
 
 STAFF_GROUP = "hub-staff"
 STAFF_DOMAIN = "hub-delivery.example"
 GROUP_PREFIX = "company_"
 
-# A map larger than this is joined by shuffle instead of broadcast.
-MAX_BROADCAST_ENTRIES = 100_000
-
 LEVEL_GROUP, LEVEL_EMAIL, LEVEL_DOMAIN = 1, 2, 3
 
 
@@ -92,12 +87,12 @@ def unmapped_partners(orders: DataFrame, cmap: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("orders"))
     )
     owned = cmap.select("map_ordinal", "companyId", F.explode("sql_keys").alias("key"))
-    exact = bounded_broadcast(owned.select(F.col("key").alias("partner")).distinct(), MAX_BROADCAST_ENTRIES)
+    exact = owned.select(F.col("key").alias("partner")).distinct()
     loose_keys = owned.select(F.lower(F.trim("key")).alias("loose"), "map_ordinal", "companyId")
     loose = loose_keys.groupBy("loose").agg(F.min_by("companyId", "map_ordinal").alias("near_owner"))
     unowned = partners.join(exact, "partner", "left_anti")
     return unowned.join(
-        bounded_broadcast(loose, MAX_BROADCAST_ENTRIES), F.lower(F.trim(unowned["partner"])) == loose["loose"], "left"
+        loose, F.lower(F.trim(unowned["partner"])) == loose["loose"], "left"
     ).select("partner", "orders", "near_owner")
 
 
@@ -127,7 +122,7 @@ def resolve_staff_requests(requests: DataFrame, cmap: DataFrame) -> DataFrame:
     broadcast map, then the lowest (level, map_ordinal) per request.
     """
     entries = usable_entries(cmap)
-    ids = bounded_broadcast(entries.select("map_ordinal", "companyId", "full_id"), MAX_BROADCAST_ENTRIES)
+    ids = entries.select("map_ordinal", "companyId", "full_id")
     req = requests.select(
         "request_id",
         F.coalesce(F.col("asked_id"), F.lit("")).alias("asked_id"),
@@ -135,8 +130,7 @@ def resolve_staff_requests(requests: DataFrame, cmap: DataFrame) -> DataFrame:
     )
     by_id = req.join(ids.select(F.col("companyId").alias("asked_id"), "map_ordinal"), "asked_id").select(
         "request_id", F.lit(1).alias("level"), "map_ordinal")
-    names = bounded_broadcast(
-        entries.select("map_ordinal", "full_id", squash("name").alias("name_key")), MAX_BROADCAST_ENTRIES)
+    names = entries.select("map_ordinal", "full_id", squash("name").alias("name_key"))
     asked_full = F.col("asked_id").rlike(FULL_ID_PATTERN)
     by_name = (
         req.filter(F.col("asked_name").isNotNull())
@@ -145,8 +139,7 @@ def resolve_staff_requests(requests: DataFrame, cmap: DataFrame) -> DataFrame:
         .filter(~(asked_full & F.col("full_id")))
         .select("request_id", F.lit(2).alias("level"), "map_ordinal")
     )
-    id_keys = bounded_broadcast(entries.select("map_ordinal", squash("companyId").alias("name_key")),
-                                MAX_BROADCAST_ENTRIES)
+    id_keys = entries.select("map_ordinal", squash("companyId").alias("name_key"))
     by_id_key = (
         req.filter(F.col("asked_name").isNotNull())
         .withColumn("name_key", squash("asked_name"))
@@ -216,25 +209,19 @@ def resolve_entitlements(identities: DataFrame, cmap: DataFrame) -> DataFrame:
     # Two equi-joins (full id, then slug) rather than one join on an OR, which
     # would become a nested loop over users and entries.
     gk = _group_keys(entries)
-    by_id = bounded_broadcast(gk.filter(F.col("kind") == "id").select(F.col("key").alias("gid"), "map_ordinal"),
-                              MAX_BROADCAST_ENTRIES)
-    by_slug = bounded_broadcast(gk.filter(F.col("kind") == "slug").select(F.col("key").alias("slug"), "map_ordinal"),
-                                MAX_BROADCAST_ENTRIES)
+    by_id = gk.filter(F.col("kind") == "id").select(F.col("key").alias("gid"), "map_ordinal")
+    by_slug = gk.filter(F.col("kind") == "slug").select(F.col("key").alias("slug"), "map_ordinal")
     by_group = (
         group_ids.join(by_id, "gid").select("user_id", "map_ordinal")
         .unionByName(group_ids.join(by_slug, "slug").select("user_id", "map_ordinal"))
         .select("user_id", F.lit(LEVEL_GROUP).alias("level"), "map_ordinal")
     )
 
-    emails = bounded_broadcast(
-        entries.select("map_ordinal", F.explode(F.array_distinct("emails")).alias("email")), MAX_BROADCAST_ENTRIES
-    )
+    emails = entries.select("map_ordinal", F.explode(F.array_distinct("emails")).alias("email"))
     by_email = users.filter(~staff).join(emails, "email").select(
         "user_id", F.lit(LEVEL_EMAIL).alias("level"), "map_ordinal"
     )
-    domains = bounded_broadcast(
-        entries.select("map_ordinal", F.explode(F.array_distinct("domains")).alias("domain")), MAX_BROADCAST_ENTRIES
-    )
+    domains = entries.select("map_ordinal", F.explode(F.array_distinct("domains")).alias("domain"))
     by_domain = users.filter(~staff).join(domains, "domain").select(
         "user_id", F.lit(LEVEL_DOMAIN).alias("level"), "map_ordinal"
     )
@@ -245,7 +232,7 @@ def resolve_entitlements(identities: DataFrame, cmap: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("level", "map_ordinal")).alias("best"))
         .select("user_id", F.col("best.level").alias("level"), F.col("best.map_ordinal").alias("map_ordinal"))
     )
-    ids = bounded_broadcast(entries.select("map_ordinal", "companyId"), MAX_BROADCAST_ENTRIES)
+    ids = entries.select("map_ordinal", "companyId")
     out = users.join(best, "user_id", "left").join(ids, "map_ordinal", "left")
     matched_by = (
         F.when(staff, F.lit("staff"))

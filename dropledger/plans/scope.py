@@ -46,14 +46,8 @@ class DefaultScope:
         return dt.date(self.year, 1, 1), dt.date(self.year + 1, 1, 1)
 
 
-_CACHE: dict[tuple[str, str], DefaultScope] = {}
-
-
 def default_scope(spark: SparkSession, base: str) -> DefaultScope:
     """First usable company in map order and the latest year with orders."""
-    cache_key = (spark.sparkContext.applicationId, base)
-    if cache_key in _CACHE:
-        return _CACHE[cache_key]
     cmap = load_company_map(tables.read_table(spark, base, tables.COMPANY_MAP))
     first = (
         cmap.filter(F.size("sql_keys") > 0)
@@ -67,9 +61,7 @@ def default_scope(spark: SparkSession, base: str) -> DefaultScope:
     latest = tables.read_table(spark, base, tables.ORDERS).agg(F.max("OrderDate").alias("d")).collect()[0]["d"]
     if latest is None:
         raise ValueError("the orders table has no order dates")
-    scope = DefaultScope(first[0]["companyId"], tuple(first[0]["sql_keys"]), latest.year, latest.month)
-    _CACHE[cache_key] = scope
-    return scope
+    return DefaultScope(first[0]["companyId"], tuple(first[0]["sql_keys"]), latest.year, latest.month)
 
 
 # The same default request in SQL, as common table expressions for the

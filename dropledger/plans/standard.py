@@ -27,7 +27,7 @@ from dropledger.plans.scope import DEFAULT_TYPES, default_scope
 from dropledger.session import new_run_folder
 from dropledger.sources import tables
 from dropledger.sources.company_map import load_company_map
-from dropledger.sources.resolver import resolution_report
+from dropledger.sources.resolver import conform_orders, resolution_report, unavailable_fields
 from dropledger.streaming import rollups as stream_rollups
 from dropledger.streaming.sources import table_stream
 
@@ -126,7 +126,7 @@ def _dashboard(spark, base) -> dict[str, DataFrame]:
 
 
 def overview_totals(spark: SparkSession, base: str) -> DataFrame:
-    return _dashboard(spark, base)["totals"]
+    return _dashboard(spark, base)["totals"].drop(*overview.LEAD_TIME_TEXTS)
 
 
 def overview_attempts(spark: SparkSession, base: str) -> DataFrame:
@@ -168,10 +168,27 @@ def dashboard_overview(spark: SparkSession, base: str) -> DataFrame:
             F.array(*[F.lit(x) for x in flt.excluded]).cast("array<string>").alias("excluding_statuses"),
         )
     )
-    parts = overview.dashboard_parts(_orders(spark, base), _stops(spark, base), flt)
+    orders = _orders(spark, base)
+    missing = unavailable_fields(orders)
+    parts = overview.dashboard_parts(conform_orders(orders) if missing else orders, _stops(spark, base), flt.adapt_to(missing),
+                                     by_order_date=bool(missing & {"o_confirmedDate", "o_completedDate"}))
     return overview.dashboard_document(parts, request)
 
 
+def overview_month_from_rollup(spark: SparkSession, base: str, rollup_dir: str | None = None) -> DataFrame:
+    """The dashboard figures of the default company's latest month, read from the stored rollups alone.
+
+    The rollups lie in ``rollup_dir``, by default a fresh folder, and are built if they are missing.
+    """
+    scope = default_scope(spark, base)
+    raw = tables.read_table(spark, base, tables.COMPANY_MAP)
+    folder = jobs.stored_rollups(_orders(spark, base), _stops(spark, base), raw, load_company_map(raw), scope.year,
+                                 rollup_dir or new_run_folder(spark, "tenant-rollup"))
+    stored = overview.read_company_rollups(spark, folder, scope.company_id, scope.year, scope.latest_month)
+    return overview.figures(overview.overview_from_rollups(stored)).select(
+        F.lit(scope.company_id).alias("companyId"), F.lit(f"{scope.year:04d}-{scope.latest_month:02d}").alias("month"), "block", "item", "measure", "value")
+
+
 def _reconcile_scope(spark, base) -> DataFrame:
     return reconcile.reconcile_scope(_orders(spark, base), _filter(spark, base))
 
@@ -393,9 +410,12 @@ REFRESH_LOOKBACK = dt.timedelta(days=30)
 
 
 def late_row_refresh_scope(spark: SparkSession, base: str) -> DataFrame:
+    """The months that late rows touch; their part of the daily order cube is rebuilt."""
     orders = _orders(spark, base)
     latest = orders.agg(F.max("LastUpdated")).collect()[0][0]
-    return jobs.late_row_refresh_scope(orders, latest - REFRESH_LOOKBACK)
+    months = jobs.late_row_refresh_scope(orders, latest - REFRESH_LOOKBACK)
+    jobs.refresh_months(orders, months, new_run_folder(spark, "order-cube"))
+    return months
 
 
 def company_month_scorecard(spark: SparkSession, base: str) -> DataFrame:

@@ -36,6 +36,9 @@ def test_dashboard_document_has_every_block(spark, sf_dir):
     keys = [m["key"] for m in row["by_month"]]
     assert keys == sorted(keys) and len(keys) > 0
     assert sum(m["sales"] for m in row["by_month"]) == row["orders"]["total_sales"]
+    assert {f["kind"] for f in row["facets"]} == {"year", "service", "order_type"}
+    assert row["orders"]["completed_text"].endswith(("hours", "days"))
+    assert "_pos" not in row["status_breakdown"][0] and "_neg" not in row["by_partner"][0]
 
 
 def test_month_view_cuts_weeks_at_month_edge(spark, sf_dir):
@@ -82,7 +85,7 @@ def test_overview_from_stored_rollups_equals_base_tables(spark, small_dir):
         company = cmap.filter(F.col("map_ordinal") == ordinal).collect()[0]
         stored = overview.overview_from_rollups(
             overview.read_company_rollups(spark, out, company["companyId"], 2025, month))
-        direct = overview.dashboard_parts(orders, stops, OrderFilter.for_year(company["sql_keys"], 2025, month))
+        direct = overview.dashboard_parts(orders, stops, OrderFilter.for_year(company["sql_keys"], 2025, month), by_order_date=True)
         for block in ("attempts", "status_breakdown", "by_month", "by_week", "by_partner"):
             assert sorted(stored[block].collect()) == sorted(direct[block].collect()), (ordinal, block)
         t_s = stored["totals"].collect()[0].asDict()
@@ -91,6 +94,43 @@ def test_overview_from_stored_rollups_equals_base_tables(spark, small_dir):
             assert v == t_d[k], (ordinal, k)
 
 
+def test_month_figures_are_those_of_the_base_tables(spark, small_dir):
+    from dropledger.plans.scope import default_scope
+
+    scope = default_scope(spark, small_dir)
+    found = {(r["block"], r["item"], r["measure"]): r["value"] for r in standard.overview_month_from_rollup(spark, small_dir).collect()}
+    parts = overview.dashboard_parts(tables.read_table(spark, small_dir, tables.ORDERS), tables.read_table(spark, small_dir, tables.STOPS),
+                                     scope.order_filter(scope.latest_month, excluded=()), by_order_date=True)
+    totals = parts["totals"].collect()[0]
+    assert found["totals", "", "total_sales"] == float(totals["total_sales"])
+    assert found["totals", "", "total_orders"] == totals["total_orders"] > 0
+    assert found["attempts", "", "total"] == parts["attempts"].collect()[0]["total"]
+    for block in ("week", "partner"):
+        assert sum(v for (b, _, m), v in found.items() if (b, m) == (block, "orders")) == totals["total_orders"]
+    assert len([1 for b, _, m in found if (b, m) == ("status", "pct")]) == 4
+    assert not [1 for _, _, m in found if m in ("label", "order_count_basis", "completed_text")]
+
+
+def test_stored_rollups_are_built_once(spark, small_dir):
+    from dropledger.session import new_run_folder
+
+    out = new_run_folder(spark, "built-once")
+    first = standard.overview_month_from_rollup(spark, small_dir, out)
+    files = sorted(spark.read.parquet(f"{out}/order_rollup").inputFiles())
+    again = standard.overview_month_from_rollup(spark, small_dir, out)
+    assert sorted(spark.read.parquet(f"{out}/order_rollup").inputFiles()) == files
+    assert sorted(map(str, again.collect())) == sorted(map(str, first.collect()))
+    assert not [f for f in again.inputFiles() if "wms_" in f]
+
+
+def test_orders_without_confirmed_dates_are_counted_by_order_date(spark, small_dir, tmp_path):
+    for name in (tables.ORDERS, tables.STOPS, tables.COMPANY_MAP):
+        tables.read_table(spark, small_dir, name).drop("OrderConfirmedDate", "OrderCompletedDate").write.parquet(f"{tmp_path}/{name}.parquet")
+    doc = standard.dashboard_overview(spark, str(tmp_path)).collect()[0]
+    assert doc["orders"]["order_count_basis"] == "order date"
+    assert doc["orders"]["total_orders"] == sum(m["orders"] for m in doc["by_month"]) > 0
+
+
 def test_dashboard_as_json(spark, small_dir):
     import json
 

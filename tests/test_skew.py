@@ -98,7 +98,7 @@ def test_shuffled_join_equals_the_broadcast_join(spark, sf_dir, skewed):
             spark.conf.set(k, v)
 
 
-def test_salted_scope_join_equals_the_broadcast_join(spark, sf_dir, monkeypatch):
+def test_shuffled_scope_join_equals_the_broadcast_join(spark, sf_dir):
     from dropledger.operators import definitions
     from dropledger.plans.scope import DEFAULT_TYPES, default_scope
 
@@ -106,5 +106,12 @@ def test_salted_scope_join_equals_the_broadcast_join(spark, sf_dir, monkeypatch)
     stops = tables.read_table(spark, sf_dir, tables.STOPS)
     scopes = definitions.scope_table(spark, default_scope(spark, sf_dir).order_filter())
     expected = sorted(definitions.attempt_definitions(orders, stops, scopes, DEFAULT_TYPES).collect())
-    monkeypatch.setattr(definitions, "MAX_BROADCAST_SCOPES", 0)
-    assert sorted(definitions.attempt_definitions(orders, stops, scopes, DEFAULT_TYPES).collect()) == expected
+    settings = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k in settings:
+            spark.conf.set(k, "-1")
+        assert sorted(definitions.attempt_definitions(orders, stops, scopes, DEFAULT_TYPES).collect()) == expected
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
