@@ -26,7 +26,7 @@ from dropledger.plans import jobs
 from dropledger.plans.scope import DEFAULT_TYPES, default_scope
 from dropledger.session import new_run_folder
 from dropledger.sources import tables
-from dropledger.sources.company_map import load_company_map
+from dropledger.sources.company_map import load_company_map, load_json_map, unreadable_versions
 from dropledger.sources.resolver import conform_orders, resolution_report, unavailable_fields
 from dropledger.streaming import rollups as stream_rollups
 from dropledger.streaming.sources import table_stream
@@ -299,6 +299,13 @@ def company_map_load(spark: SparkSession, base: str) -> DataFrame:
     return _company_map(spark, base)
 
 
+def client_map_json_load(spark: SparkSession, base: str) -> DataFrame:
+    """The client maps saved as JSON settings; versions that can't be read are written to a report in the work folder."""
+    versions = tables.read_table(spark, base, tables.CLIENT_MAP_VERSIONS)
+    unreadable_versions(versions).write.parquet(f"{new_run_folder(spark, 'client-map')}/unreadable")
+    return load_json_map(versions)
+
+
 def ownership_conflicts(spark: SparkSession, base: str) -> DataFrame:
     return tenancy.ownership_conflicts(_company_map(spark, base))
 

@@ -50,6 +50,38 @@ def company_keys(cmap: DataFrame) -> DataFrame:
     )
 
 
+def _readable(versions: DataFrame) -> DataFrame:
+    """Adds the elements of each version's JSON array, null if the text is null, broken or no array."""
+    array = F.try_variant_get(F.try_parse_json("map_json"), "$", "array<variant>")
+    return versions.withColumn("elements", array)
+
+
+def load_json_map(versions: DataFrame) -> DataFrame:
+    """The entries of client maps saved as JSON settings, from (version_id, map_json).
+
+    A company's ``sqlKey`` is a single value or a list.  position counts all elements of the array from 0;
+    elements without a companyId or sqlKey are left out.
+    """
+    entry = F.col("entry")
+    text = lambda name: F.try_variant_get(entry, f"$.{name}", "string")
+    many = lambda name: F.try_variant_get(entry, f"$.{name}", "array<string>")
+    entries = _readable(versions).select("version_id", F.posexplode("elements").alias("position", "entry")).select(
+        "version_id", "position", text("companyId").alias("companyId"), text("name").alias("name"),
+        F.coalesce(many("sqlKey"), F.array(text("sqlKey"))).alias("sqlKey"), text("sqlKey").alias("key_text"),
+        many("domains").alias("domains"), many("emails").alias("emails"))
+    return entries.where("companyId != '' and key_text != ''").select(
+        "version_id", "position", "companyId",
+        F.when(F.col("name") != "", F.col("name")).otherwise(F.col("companyId")).alias("name"),
+        F.filter("sqlKey", lambda k: k != "").alias("sql_keys"),
+        _clean_list("domains", lambda d: F.regexp_replace(F.lower(d), "^@", "")).alias("domains"),
+        _clean_list("emails", F.lower).alias("emails"))
+
+
+def unreadable_versions(versions: DataFrame) -> DataFrame:
+    """The saved versions whose text holds no JSON array, with the text."""
+    return _readable(versions).where("elements is null").select("version_id", "map_json")
+
+
 COMPANY_MAP_LOAD_SQL = """
 SELECT CAST(map_ordinal AS INTEGER) AS map_ordinal, companyId,
        CASE WHEN name IS NULL OR name = '' THEN companyId ELSE name END AS name,

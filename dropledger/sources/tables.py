@@ -19,6 +19,7 @@ IDENTITIES = "identities"
 ORDERS_V1 = "orders_v1"
 ATTEMPTS_V1 = "attempts_v1"
 REPORT_TARGETS = "report_targets"
+CLIENT_MAP_VERSIONS = "client_map_versions"
 
 # The seven tables of the extract, in the order profiling jobs list them.
 EXTRACT_TABLES = (ORDERS, STOPS, COMPANY_MAP, IDENTITIES, ORDERS_V1, ATTEMPTS_V1, REPORT_TARGETS)

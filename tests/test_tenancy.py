@@ -111,3 +111,26 @@ def test_access_of_odd_identities(spark):
         "user_id long, email string, groups array<string>")
     got = {r["user_id"]: r["matched_by"] for r in tenancy.entitlements(users, cmap).collect()}
     assert got == {1: "none", 2: "group", 3: "staff"}
+
+
+def test_client_maps_saved_as_json(spark):
+    from dropledger.sources.company_map import load_json_map, unreadable_versions
+
+    # maps made up for the test
+    texts = [
+        """[{"companyId": "a-1", "sqlKey": "Key A", "domains": ["@A.example", null], "emails": ["X@a.example"]},
+            {"companyId": "b-1", "name": "B", "sqlKey": ["K1", null, "", " K2 "]}, {"companyId": "c-1"}, null, 5,
+            {"companyId": 7, "name": null, "sqlKey": 42}, {"companyId": "d-1", "sqlKey": []}, {"companyId": "", "sqlKey": "x"},
+            {"companyId": "e-1", "sqlKey": "[\\"x\\"]"}, {"companyId": "f-1", "sqlKey": null}, {"companyId": "g-1", "sqlKey": "K\\u00e9", "domains": null}]""",
+        "[{'companyId': 'a'}]", '[{"companyId": "a"', '{"companyId": "a", "sqlKey": "k"}', None, "[]"]
+    versions = spark.createDataFrame(list(enumerate(texts)), "version_id long, map_json string")
+    found = [tuple(r) for r in load_json_map(versions).orderBy("version_id", "position").collect()]
+    assert found == [
+        (0, 0, "a-1", "a-1", ["Key A"], ["a.example"], ["x@a.example"]),
+        (0, 1, "b-1", "B", ["K1", " K2 "], [], []),
+        (0, 5, "7", "7", ["42"], [], []),
+        (0, 6, "d-1", "d-1", [], [], []),
+        (0, 8, "e-1", "e-1", ['["x"]'], [], []),
+        (0, 10, "g-1", "g-1", ["K\u00e9"], [], []),
+    ]
+    assert sorted(r["version_id"] for r in unreadable_versions(versions).collect()) == [1, 2, 3, 4]
