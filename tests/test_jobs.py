@@ -197,3 +197,14 @@ def test_upsert_that_stopped_halfway_is_not_seen(spark, small_dir):
     (orders.limit(5).withColumn("bucket", F.lit(0)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
      .partitionBy("bucket").parquet(f"{table}/version=99999999"))
     assert sorted(jobs.read_current_orders(spark, table, orders.columns).collect()) == before
+
+
+def test_cube_months_are_written_in_few_files(spark, sf_dir):
+    cube = jobs.daily_order_cube(tables.read_table(spark, sf_dir, tables.ORDERS)).repartition(50)
+    path = new_run_folder(spark, "few-files")
+    jobs.write_cube(cube, path)
+    stored = spark.read.parquet(path)
+    months = stored.select("order_year", "order_month").distinct().count()
+    # a task's range may begin and end within a month
+    assert len(stored.inputFiles()) <= months + int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert stored.count() == cube.count()
