@@ -26,8 +26,14 @@ SAMPLE = 2000
 UNKNOWN = "und"
 
 
+def has_letter(text: Column) -> Column:
+    """Stops at the first letter, so it costs little on long texts."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def letters(text: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " "))
+    """A text's words, empty if the text is null or has no letter."""
+    return F.when(has_letter(text), F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " "))).otherwise("")
 
 
 def gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,13 +91,13 @@ def shorter(gram: np.ndarray, order: int) -> np.ndarray:
 
 def learn(labelled: DataFrame, sample: int = SAMPLE) -> Model | None:
     """Learns from (text, lang); rows without either don't count. None if no row is left."""
-    labelled = labelled.select(letters(F.col("text")).alias("text"), F.col("lang").cast("string").alias("lang")).where("text != '' and lang is not null")
+    labelled = labelled.select("text", F.col("lang").cast("string").alias("lang")).where(has_letter(F.col("text")) & F.col("lang").isNotNull())
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return None
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample / n))])
     chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
-    counts = chosen.mapInArrow(gram_counts, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = chosen.select(letters(F.col("text")).alias("text"), "lang").mapInArrow(gram_counts, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     return Model(counts.toArrow())
 
 
@@ -100,7 +106,7 @@ def identify(docs: DataFrame, model: Model | None, text_col: str = "text") -> Da
     if all languages are equally frequent. Texts that are null or have no letter are 'und' with score 0.
     Without a model all others have a null language."""
     if model is None:
-        return docs.select("*", F.when(letters(F.col(text_col)) != "", F.lit(None)).otherwise(F.lit(UNKNOWN)).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return docs.select("*", F.when(has_letter(F.col(text_col)), F.lit(None)).otherwise(F.lit(UNKNOWN)).alias("lang_pred"), F.lit(0.0).alias("score"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "letters"):
