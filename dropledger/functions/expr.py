@@ -93,6 +93,13 @@ def seconds_to_hours(c) -> Column:
     return round_half_up(c / SECONDS_PER_HOUR, 2).cast("double")
 
 
+def wall_seconds(t) -> Column:
+    """Seconds since 1970 as a wall clock shows them, whatever the session's time zone."""
+    t = col_(t)
+    clock = F.hour(t) * SECONDS_PER_HOUR + F.minute(t) * 60 + F.extract(F.lit("SECOND"), t)
+    return F.unix_date(F.to_date(t)).cast("bigint") * SECONDS_PER_DAY + clock
+
+
 def week_start(d) -> Column:
     """Monday on or before the calendar date of ``d``."""
     if isinstance(d, str):

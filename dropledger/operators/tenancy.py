@@ -254,6 +254,28 @@ def entitlements(identities: DataFrame, cmap: DataFrame) -> DataFrame:
     return resolve_entitlements(identities, cmap).drop("map_ordinal")
 
 
+def resolve_dashboard_requests(requests: DataFrame, identities: DataFrame, cmap: DataFrame) -> DataFrame:
+    """Whose figures each dashboard request may show: (request_id, user_id, resolved, outcome).
+
+    Clients get their own company whatever they ask for ('own'), or nothing ('refused'), as do unknown
+    users. Staff get the company they name: found by 'id', 'name' or 'name_as_id', or 'not_found';
+    'choose' if they name none.
+    """
+    users = resolve_entitlements(identities, cmap).select(
+        "user_id", F.col("companyId").alias("own"), (F.col("matched_by") == "staff").alias("staff"))
+    asked = requests.select("request_id", "user_id", F.nullif("companyId", F.lit("")).alias("asked_id"),
+                            F.nullif("companyName", F.lit("")).alias("asked_name"))
+    named = asked.where("asked_id is not null or asked_name is not null")
+    found = resolve_staff_requests(named, cmap).withColumnRenamed("companyId", "found")
+    staff_outcome = F.when(F.col("matched_by").isNull(), "choose").when(F.col("matched_by") == "none", "not_found").when(
+        F.col("matched_by") == "id_text", "name_as_id").otherwise(F.col("matched_by"))
+    return asked.join(users, "user_id", "left").join(found, "request_id", "left").select(
+        "request_id", "user_id",
+        F.when(F.col("staff"), F.col("found")).otherwise(F.col("own")).alias("resolved"),
+        F.when(F.col("staff"), staff_outcome).when(F.col("own").isNotNull(), "own").otherwise("refused").alias("outcome"),
+    )
+
+
 # -- isolation proof --------------------------------------------------------------
 
 TWIN_SUFFIX = "-zzzzzzzzzzzz"
@@ -386,3 +408,26 @@ SELECT u.user_id, u.email,
             ELSE 'none' END AS matched_by
 FROM u LEFT JOIN best b ON b.user_id = u.user_id LEFT JOIN ent e ON e.map_ordinal = b.map_ordinal
 """
+
+DASHBOARD_REQUESTS_SQL = """
+WITH who AS (""" + ENTITLEMENTS_SQL + """),
+ent AS (SELECT *, regexp_replace(lower(companyId), '[^a-z0-9]', '', 'g') AS id_key,
+               regexp_replace(lower(name), '[^a-z0-9]', '', 'g') AS name_key
+        FROM (""" + COMPANY_MAP_LOAD_SQL + """) WHERE len(sql_keys) > 0),
+r AS (SELECT request_id, user_id, coalesce(companyId, '') AS cid, coalesce(companyName, '') AS cname,
+             regexp_replace(lower(companyName), '[^a-z0-9]', '', 'g') AS asked FROM dashboard_requests),
+hit AS (
+  SELECT request_id, 1 AS level, map_ordinal, companyId FROM r JOIN ent ON companyId = cid
+  UNION ALL
+  SELECT request_id, 2, map_ordinal, companyId FROM r JOIN ent ON name_key = asked
+  WHERE cname <> '' AND NOT (full_id AND regexp_matches(cid, '^[a-z0-9]{1,24}-[a-z0-9]{10,}$'))
+  UNION ALL
+  SELECT request_id, 3, map_ordinal, companyId FROM r JOIN ent ON id_key = asked WHERE cname <> ''
+),
+best AS (SELECT DISTINCT ON (request_id) * FROM hit ORDER BY request_id, level, map_ordinal)
+SELECT r.request_id, r.user_id, CASE WHEN matched_by = 'staff' THEN best.companyId ELSE who.companyId END AS resolved,
+       CASE WHEN matched_by = 'staff' AND cid = '' AND cname = '' THEN 'choose'
+            WHEN matched_by = 'staff' THEN coalesce(['id', 'name', 'name_as_id'][level], 'not_found')
+            WHEN who.companyId IS NULL THEN 'refused' ELSE 'own' END AS outcome
+FROM r LEFT JOIN who ON who.user_id = r.user_id LEFT JOIN best ON best.request_id = r.request_id
+"""

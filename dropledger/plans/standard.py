@@ -15,6 +15,7 @@ from dropledger.operators import (
     legacy,
     matching,
     overview,
+    partners,
     profile,
     quality,
     reconcile,
@@ -455,3 +456,20 @@ def partner_name_matching(spark: SparkSession, base: str) -> DataFrame:
 
 def company_directory(spark: SparkSession, base: str) -> DataFrame:
     return tenancy.company_directory(_company_map(spark, base))
+
+
+def dashboard_requests_resolve(spark: SparkSession, base: str) -> DataFrame:
+    requests, users = (tables.read_table(spark, base, t) for t in (tables.DASHBOARD_REQUESTS, tables.IDENTITIES))
+    return tenancy.resolve_dashboard_requests(requests, users, _company_map(spark, base))
+
+
+def attempt_sequence_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    return partners.attempt_sequence_outcomes(_stops(spark, base))
+
+
+def lead_time_spread(spark: SparkSession, base: str) -> DataFrame:
+    return partners.lead_time_spread(_orders(spark, base))
+
+
+def legacy_client_overview(spark: SparkSession, base: str) -> DataFrame:
+    return legacy.client_overview(tables.read_table(spark, base, tables.ORDERS_V1))

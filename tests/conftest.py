@@ -5,7 +5,8 @@ import pytest
 
 from dropledger.session import build_session
 
-EXTRACT = ("wms_orders", "wms_stops", "company_map", "identities", "orders_v1", "attempts_v1", "report_targets")
+EXTRACT = ("wms_orders", "wms_stops", "company_map", "identities", "orders_v1", "attempts_v1", "report_targets",
+           "dashboard_requests")
 
 
 def data_root() -> str:
