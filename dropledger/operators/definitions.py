@@ -414,10 +414,12 @@ def _long(df: DataFrame, metric: str, value_col: str) -> DataFrame:
                      F.col(value_col).cast("double").alias("value"))
 
 
-def compare_with_targets(orders: DataFrame, stops: DataFrame, company_map: DataFrame, targets: DataFrame,
-                         types: tuple[str, ...]) -> DataFrame:
-    """For every target, every competing definition of its metric and whether
-    it reproduces the expected figure exactly."""
+def definition_values(orders: DataFrame, stops: DataFrame, company_map: DataFrame, targets: DataFrame,
+                      types: tuple[str, ...]) -> DataFrame:
+    """Every target with every competing definition of its metric, that definition's
+    value and whether it equals the expected figure exactly.
+
+    Without rows in scope counts are 0 and sales null; null matches nothing."""
     scopes = target_scopes(targets, company_map)
 
     def for_metric(*names):
@@ -437,16 +439,40 @@ def compare_with_targets(orders: DataFrame, stops: DataFrame, company_map: DataF
     names = F.create_map(*[x for metric, names in DEFINITIONS.items()
                            for x in (F.lit(metric), F.array(*map(F.lit, names)))])
     grid = scopes.select("scope_id", "metric").distinct().withColumn("definition", F.explode(names[F.col("metric")]))
-    values = grid.join(values, ["scope_id", "metric", "definition"], "left").fillna(0.0, ["value"])
-    t = targets.select(F.col("target_id").cast("long").alias("scope_id"), "target_id", "companyId", "metric",
-                       "expected_value")
-    joined = t.join(values, ["scope_id", "metric"])
-    return joined.select(
+    values = grid.join(values, ["scope_id", "metric", "definition"], "left").withColumn(
+        "value", F.when(F.col("metric") == "sales", F.col("value")).otherwise(F.coalesce("value", F.lit(0.0))))
+    compared = targets.withColumn("scope_id", F.col("target_id").cast("long")).join(values, ["scope_id", "metric"])
+    return compared.drop("scope_id").withColumn(
+        "matches", F.coalesce(F.col("value") == F.col("expected_value"), F.lit(False)))
+
+
+def compare_with_targets(orders: DataFrame, stops: DataFrame, company_map: DataFrame, targets: DataFrame,
+                         types: tuple[str, ...]) -> DataFrame:
+    """For every target, every competing definition of its metric and whether
+    it reproduces the expected figure exactly."""
+    return definition_values(orders, stops, company_map, targets, types).select(
         F.col("target_id").cast("int").alias("target_id"),
         "companyId",
         "metric",
         "definition",
         "value",
         F.col("expected_value").cast("double").alias("expected_value"),
-        (F.col("value") == F.col("expected_value")).alias("matches"),
+        "matches",
+    )
+
+
+def definition_fit_by_month(orders: DataFrame, stops: DataFrame, company_map: DataFrame, targets: DataFrame,
+                            types: tuple[str, ...]) -> DataFrame:
+    """How well each definition reproduces a series of monthly figures: per company,
+    metric and definition the months that match, the gaps and the worst month."""
+    months = targets.withColumns({"period_from": F.col("month_start"), "period_to": F.add_months("month_start", 1)})
+    values = definition_values(orders, stops, company_map, months, types)
+    gap = F.abs(F.coalesce("value", F.lit(0.0)) - F.col("expected_value"))
+    fits = values.withColumn("gap", gap).groupBy("companyId", "metric", "definition").agg(
+        F.count(F.lit(1)).alias("months"),
+        count_when(F.col("matches")).alias("matches"),
+        F.sum("gap").alias("total_gap"),
+        F.max("gap").alias("largest_gap"),
+        F.max_by("month_start", F.struct("gap", -F.unix_date("month_start"))).alias("worst_month"),
     )
+    return fits.withColumn("fits_all", F.col("matches") == F.col("months"))

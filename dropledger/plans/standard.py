@@ -473,3 +473,8 @@ def lead_time_spread(spark: SparkSession, base: str) -> DataFrame:
 
 def legacy_client_overview(spark: SparkSession, base: str) -> DataFrame:
     return legacy.client_overview(tables.read_table(spark, base, tables.ORDERS_V1))
+
+
+def definition_fit_by_month(spark: SparkSession, base: str) -> DataFrame:
+    targets = tables.read_table(spark, base, tables.REPORT_MONTH_TARGETS)
+    return definitions.definition_fit_by_month(_orders(spark, base), _stops(spark, base), _company_map(spark, base), targets, DEFAULT_TYPES)

@@ -21,6 +21,7 @@ ATTEMPTS_V1 = "attempts_v1"
 REPORT_TARGETS = "report_targets"
 CLIENT_MAP_VERSIONS = "client_map_versions"
 DASHBOARD_REQUESTS = "dashboard_requests"
+REPORT_MONTH_TARGETS = "report_month_targets"
 
 # The seven tables of the extract, in the order profiling jobs list them.
 EXTRACT_TABLES = (ORDERS, STOPS, COMPANY_MAP, IDENTITIES, ORDERS_V1, ATTEMPTS_V1, REPORT_TARGETS)
