@@ -144,10 +144,11 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("content")
     found = files.mapInArrow(segments, "page string, segment int, total long, type string, refers string, digest string, block binary")
     first = lambda c: F.min_by(c, "segment").alias(c)
-    parts = F.transform(F.array_sort(F.collect_set(F.struct("segment", "block"))), lambda s: s["block"])
     joined = found.groupBy("page").agg(first("type"), first("refers"), first("digest"), F.max("total").alias("total"), F.max("segment").alias("last"),
-                                       F.count_distinct("segment").cast("int").alias("numbers"), parts.alias("blocks"))
-    joined = joined.withColumn("block", F.aggregate("blocks", F.lit(b""), lambda a, b: F.concat(a, b))).drop("blocks")
+                                       F.array_sort(F.collect_set(F.struct("segment", "block"))).alias("parts"))
+    # counted in the array: a distinct count beside it would shuffle all blocks once more
+    joined = joined.withColumns({"numbers": F.size(F.array_distinct("parts.segment")),
+                                 "block": F.aggregate("parts.block", F.lit(b""), lambda a, b: F.concat(a, b))}).drop("parts")
     return joined.mapInArrow(decode, "page_id long, record_type string, refers_to long, payload binary, payload_bytes long, payload_digest string, complete boolean")
 
 
