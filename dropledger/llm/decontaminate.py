@@ -3,9 +3,10 @@
 A question that was changed only in its numbers, names or units is as much a leak
 as a copy. Texts become templates, in which typed placeholders stand for these;
 templates are compared by the hashes of their windows of eight words. Where the
-windows agree, the values behind the placeholders must too, in this sense: one
-value of the question always stands for one value of the document. This tells a
-re-parameterised question from a passage that merely has the same form.
+windows agree, the values behind the placeholders must be the question's own or
+correspond to them, in this sense: within one occurrence, one value of the question
+always stands for one value of the document. This tells a re-parameterised question
+from a passage that merely has the same form.
 
 All of it are DataFrame functions. A benchmark's windows are broadcast only if
 they are small by count and width; otherwise Spark joins by shuffling.
@@ -38,14 +39,16 @@ def typed_words(text: Column) -> Column:
 
 
 def windows(texts: DataFrame, key: str) -> DataFrame:
-    """(key, window, slots) for each window of each text's template; a shorter text is one window."""
+    """(key, at, window, slots) for each window of each text's template; a shorter text is one window.
+
+    ``at`` counts on from a number that the text has from its hash, so rows of equal key keep apart. ``slots``
+    has a number for the value behind each placeholder and 0 for each word."""
     marked = lambda w: w.startswith("\u0001")
-    words = texts.select(key, typed_words(F.col("text")).alias("words"))
-    words = words.select(key, F.transform("words", lambda w: F.xxhash64(F.when(marked(w), F.substring(w, 1, 2)).otherwise(w))).alias("forms"),
-                         F.when(F.exists("words", marked), F.col("words")).alias("words"))
+    words = texts.select(key, F.shiftright(F.xxhash64("text"), 2).alias("from"), typed_words(F.col("text")).alias("words"))
+    words = words.select(key, "from", F.transform("words", lambda w: F.xxhash64(F.when(marked(w), F.substring(w, 1, 2)).otherwise(w))).alias("forms"),
+                         F.transform("words", lambda w: F.when(marked(w), F.xxhash64(w)).otherwise(F.lit(0))).alias("values"))
     starts = F.when(F.size("forms") > 0, F.sequence(F.lit(1), F.greatest(F.size("forms") - WINDOW + 1, F.lit(1))))
-    cut = lambda i: F.struct(F.xxhash64(F.slice("forms", i, WINDOW)).alias("window"),
-                             F.when(F.col("words").isNotNull(), F.filter(F.slice("words", i, WINDOW), marked)).alias("slots"))
+    cut = lambda i: F.struct((F.col("from") + i).alias("at"), F.xxhash64(F.slice("forms", i, WINDOW)).alias("window"), F.slice("values", i, WINDOW).alias("slots"))
     return words.select(key, F.inline(F.transform(starts, cut)))
 
 
@@ -53,22 +56,27 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE, id
                  item_col: str = "item_id", item_text: str = "text") -> DataFrame:
     """Pairs of documents and benchmark items of whose template windows the document has at least ``share``.
 
-    Returns doc_id, item_id, share, and same_values: whether the placeholders' values are the item's own.
-    Pairs whose values don't correspond one to one are no leaks. Null and empty texts have no windows; rows
-    with equal ids count as one document or item.
+    Returns doc_id, item_id, share, and same_values: whether all that was found has the item's own values.
+    A window with the item's own values always counts. Others count if the values correspond one to one in
+    their alignment, that is, in all windows that lie in the document as they do in the item; where an alignment
+    has placeholders only, other values are just other numbers. Null and empty texts have no windows; rows with
+    equal ids count as one document or item.
     """
-    items = windows(benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text).alias("text")), "item_id")
-    items = items.groupBy("item_id", "window").agg(F.first("slots").alias("item_slots"))
-    sizes = items.groupBy("item_id").agg(F.count("*").alias("n"))
+    items = windows(benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text).alias("text")), "item_id").distinct()
+    items = items.withColumnsRenamed({"at": "item_at", "slots": "item_slots"})
+    sizes = items.groupBy("item_id").agg(F.count_distinct("item_at").alias("n"))
     small = items.count() <= BROADCAST_ROWS
     hint = F.broadcast if small else lambda df: df
     found = windows(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), "doc_id").join(hint(items), "window")
-    pairs = F.arrays_zip(F.coalesce("item_slots", F.array().cast("array<string>")).alias("item"), F.coalesce("slots", F.array().cast("array<string>")).alias("doc"))
-    found = found.groupBy("doc_id", "item_id").agg(F.count_distinct("window").alias("has"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values"))
-    found = found.join(hint(sizes), "item_id").where(F.col("has") >= F.col("n") * share)
+    pairs = F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc"))
+    found = found.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("alignment")).agg(
+        F.collect_set(F.struct("item_at", (F.col("item_slots") == F.col("slots")).alias("own"))).alias("windows"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values"))
     one_to_one = F.size(F.array_distinct(F.transform("values", lambda v: v["item"]))) == F.size("values")
-    return found.where(one_to_one).select("doc_id", "item_id", (F.col("has") / F.col("n")).alias("share"),
-                                          (~F.exists("values", lambda v: ~v["item"].eqNullSafe(v["doc"]))).alias("same_values"))
+    alike = one_to_one & F.exists("values", lambda v: v["item"] == 0)
+    found = found.select("doc_id", "item_id", alike.alias("alike"), F.inline("windows")).where("alike or own")
+    found = found.groupBy("doc_id", "item_id", "item_at").agg(F.max("own").alias("own")).groupBy("doc_id", "item_id").agg(F.count("*").alias("has"), F.every("own").alias("same_values"))
+    found = found.join(hint(sizes), "item_id").where(F.col("has") >= F.col("n") * share)
+    return found.select("doc_id", "item_id", (F.col("has") / F.col("n")).alias("share"), "same_values")
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:

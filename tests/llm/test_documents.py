@@ -63,6 +63,23 @@ def test_decontamination(spark):
     assert sorted(r["doc_id"] for r in without_benchmark(docs, items).collect()) == [3, 4, 5]
 
 
+def leaks(spark, items, texts):
+    """(document, item, share, same_values) for made-up texts numbered from 0."""
+    docs = frame(spark, [(i, t, None, None, 0, "own") for i, t in enumerate(texts)])
+    found = contaminated(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    return sorted((r["doc_id"], r["item_id"], round(r["share"], 2), r["same_values"]) for r in found.collect())
+
+
+def test_copies_beside_other_values(spark):
+    question = "a train leaves the station at {} and runs {} km until it stops at the old bridge for {} minutes"
+    own, other, third = question.format(9, 40, 12), question.format(7, 55, 30), question.format(5, 60, 20)
+    numbers = "add the numbers 4 8 15 16 23 42 7 9 11 3 and 5"
+    mixed_up = "a box of {} pens and {} cups and {} pens and {} cups and {} pens was sold"
+    items = [own, numbers, mixed_up.format(2, 3, 2, 3, 2)]
+    texts = [f"{own}. {other}", f"{other}. {third}", numbers, mixed_up.format(4, 6, 4, 6, 4), mixed_up.format(4, 6, 5, 7, 8), "17 18 19 20 21 22 23 24 25 26 27 28"]
+    assert leaks(spark, items, texts) == [(0, 0, 1, True), (1, 0, 1, False), (2, 1, 1, True), (3, 2, 1, False)]
+
+
 def test_archives(spark):
     long = "é<p>WARC/1.1\r\n\r\n" * 9000  # a payload that looks like records and needs several segments
     pages = [(1, "http://a.example/", long), (2, None, "x"), (3, "u", None), (4, "u", ""), (5, "u", long), (6, "u\r\nv", "y")]
