@@ -2,7 +2,8 @@
 
 A question that was changed only in its numbers, names or units is as much a leak
 as a copy. Texts become templates, in which typed placeholders stand for these;
-templates are compared by the hashes of their windows of eight words. Where the
+templates are compared by the hashes of their windows of eight words, or of all
+words of a shorter question. Where the
 windows agree, the values behind the placeholders must be the question's own or
 correspond to them, in this sense: within one occurrence, one value of the question
 always stands for one value of the document. This tells a re-parameterised question
@@ -38,8 +39,9 @@ def typed_words(text: Column) -> Column:
     return F.filter(F.split(text, r"[^\p{L}\p{M}\p{N}\u0001%°]+"), lambda w: w != "")
 
 
-def windows(texts: DataFrame, key: str) -> DataFrame:
-    """(key, at, window, slots) for each window of each text's template; a shorter text is one window.
+def windows(texts: DataFrame, key: str, lengths: list[int] | None = None) -> DataFrame:
+    """(key, at, window, slots) for each window of each text's template, in each of the given lengths.
+    Without these, windows have eight words, and a shorter text is one window.
 
     ``at`` counts on from a number that the text has from its hash, so rows of equal key keep apart. ``slots``
     has a number for the value behind each placeholder and 0 for each word."""
@@ -47,9 +49,10 @@ def windows(texts: DataFrame, key: str) -> DataFrame:
     words = texts.select(key, F.shiftright(F.xxhash64("text"), 2).alias("from"), typed_words(F.col("text")).alias("words"))
     words = words.select(key, "from", F.transform("words", lambda w: F.xxhash64(F.when(marked(w), F.substring(w, 1, 2)).otherwise(w))).alias("forms"),
                          F.transform("words", lambda w: F.when(marked(w), F.xxhash64(w)).otherwise(F.lit(0))).alias("values"))
-    starts = F.when(F.size("forms") > 0, F.sequence(F.lit(1), F.greatest(F.size("forms") - WINDOW + 1, F.lit(1))))
-    cut = lambda i: F.struct((F.col("from") + i).alias("at"), F.xxhash64(F.slice("forms", i, WINDOW)).alias("window"), F.slice("values", i, WINDOW).alias("slots"))
-    return words.select(key, F.inline(F.transform(starts, cut)))
+    starts = lambda n: F.when(F.size("forms") >= n, F.sequence(F.lit(1), F.size("forms") - n + 1))
+    cut = lambda n: F.transform(starts(n), lambda i: F.struct((F.col("from") + i).alias("at"), F.xxhash64(F.slice("forms", i, n)).alias("window"), F.slice("values", i, n).alias("slots")))
+    own = F.greatest(F.least(F.size("forms"), F.lit(WINDOW)), F.lit(1))
+    return words.select(key, F.inline(F.flatten(F.array_compact(F.array(*[cut(F.lit(n)) for n in lengths or [own]])))))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE, id_col: str = "doc_id", text_col: str = "text",
@@ -65,9 +68,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE, id
     items = windows(benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text).alias("text")), "item_id").distinct()
     items = items.withColumnsRenamed({"at": "item_at", "slots": "item_slots"})
     sizes = items.groupBy("item_id").agg(F.count_distinct("item_at").alias("n"))
-    small = items.count() <= BROADCAST_ROWS
+    lengths = {r["length"]: r["count"] for r in items.groupBy(F.size("item_slots").alias("length")).count().collect()}
+    small = sum(lengths.values()) <= BROADCAST_ROWS
     hint = F.broadcast if small else lambda df: df
-    found = windows(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), "doc_id").join(hint(items), "window")
+    found = windows(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), "doc_id", sorted(lengths)).join(hint(items), "window")
     pairs = F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc"))
     found = found.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("alignment")).agg(
         F.collect_set(F.struct("item_at", (F.col("item_slots") == F.col("slots")).alias("own"))).alias("windows"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values"))

@@ -80,6 +80,14 @@ def test_copies_beside_other_values(spark):
     assert leaks(spark, items, texts) == [(0, 0, 1, True), (1, 0, 1, False), (2, 1, 1, True), (3, 2, 1, False)]
 
 
+def test_short_items(spark):
+    items = ["What is the capital of France?", "Who wrote the old song?", "42"]
+    filler = " ".join(words(8, 40))
+    texts = [f"{filler}. {items[0]} {filler}", f"{filler}: {items[1]}", items[1], f"{filler} 42 {filler}", f"{filler} 43 {filler}", filler, "old song"]
+    assert leaks(spark, items, texts) == [(0, 0, 1, True), (1, 1, 1, True), (2, 1, 1, True), (3, 2, 1, True)]
+    assert leaks(spark, [None, ""], texts) == []
+
+
 def test_archives(spark):
     long = "é<p>WARC/1.1\r\n\r\n" * 9000  # a payload that looks like records and needs several segments
     pages = [(1, "http://a.example/", long), (2, None, "x"), (3, "u", None), (4, "u", ""), (5, "u", long), (6, "u\r\nv", "y")]
