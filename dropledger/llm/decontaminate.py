@@ -15,38 +15,66 @@ they are small by count and width; otherwise Spark joins by shuffling.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WINDOW = 8
 #: Share of an item's windows that a document must have.
 SHARE = 0.5
-#: Benchmark windows that are broadcast at most; each takes some 100 bytes.
+#: Benchmark windows that are broadcast at most; each takes some 150 bytes.
 BROADCAST_ROWS = 500_000
 
 UNITS = "mm|cm|m|km|mg|g|kg|t|ml|l|s|min|h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|feet|inches|pounds?|dollars?|euros?|cents?|percent|%|°c|°f"
-#: A placeholder's word keeps its value behind the mark of its type.
-NUMBER, NAME, UNIT = "\u0001n", "\u0001a", "\u0001u"
+#: Words that often open a sentence and are no names; a small benchmark may not show them in lower case.
+OPENERS = ("a an the this that these those what which who whom whose when where why how if in on at for from to of and but or as by with it he she we they you i "
+           "is are was were do does did can could will would should there after before each every all some one two three then let find "
+           "der die das ein eine wer wie was wo wann warum welche er sie es wir in im "
+           "le la les un une des qui que quel quelle où quand comment pourquoi il elle "
+           "el los las una qué quién cuál cómo cuándo dónde").split()
+#: A placeholder's word keeps its value behind the mark of its type. OPENER marks capitalised words that may be names or just open a sentence.
+NUMBER, NAME, UNIT, OPENER = "\u0001n", "\u0001a", "\u0001u", "\u0001o"
+
+
+def marked(word: Column) -> Column:
+    return word.startswith("\u0001")
 
 
 def typed_words(text: Column) -> Column:
-    """A text's words in lower case without punctuation; numbers, names (capitalised words within a sentence)
-    and units after numbers are marked as such."""
+    """A text's words in lower case without punctuation; numbers, names (capitalised words within a sentence),
+    units after numbers and other capitalised words are marked as such. A number keeps its inner punctuation."""
     text = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;] )(\p{Lu}\p{Ll}+)", NAME + "$1")
+    text = F.regexp_replace(text, r"(?<![\p{L}\p{M}\p{N}])(\p{Lu}\p{Ll}+)", OPENER + "$1")
     text = F.lower(text)
-    text = F.regexp_replace(text, r"(?<![\p{L}\p{N}\u0001])(\p{N}[\p{N}.,:/]*)(?: ?(" + UNITS + r")(?![\p{L}\p{N}]))?", NUMBER + "$1 " + UNIT + "$2 ")
+    text = F.regexp_replace(text, r"(?<![\p{L}\p{N}\u0001])(\p{N}+(?:[.,:/]\p{N}+)*)(?: ?(" + UNITS + r")(?![\p{L}\p{N}]))?", NUMBER + "$1 " + UNIT + "$2 ")
     text = F.regexp_replace(text, UNIT + " ", " ")  # a number without a unit
-    return F.filter(F.split(text, r"[^\p{L}\p{M}\p{N}\u0001%°]+"), lambda w: w != "")
+    return F.filter(F.split(text, r"(?:[^\p{L}\p{M}\p{N}\u0001%°.,:/]|[.,:/](?:(?<!\p{N}.)|(?!\p{N})))+"), lambda w: w != "")
+
+
+def resolved(words: Column, is_name: Callable[[Column], Column]) -> Column:
+    """Typed words whose openers are names if ``is_name`` says so, otherwise words."""
+    value = lambda w: F.substring(w, 3, 1 << 30)
+    return F.transform(words, lambda w: F.when(w.startswith(OPENER), F.when(is_name(value(w)), F.concat(F.lit(NAME), value(w))).otherwise(value(w))).otherwise(w))
+
+
+def ordinary_openers(texts: DataFrame) -> list[str]:
+    """The words that open a sentence in ``texts`` and also occur in lower case, so they are no names, and ``OPENERS``."""
+    words = texts.select(F.explode(typed_words(F.col("text"))).alias("w"))
+    opener = F.col("w").startswith(OPENER)
+    words = words.where(opener | ~marked(F.col("w"))).groupBy(F.when(opener, F.substring("w", 3, 1 << 30)).otherwise(F.col("w")).alias("word"))
+    found = words.agg(F.max(opener).alias("opens"), F.min(opener).alias("only_opens")).where("opens and not only_opens").collect()
+    return sorted({r["word"] for r in found}.union(OPENERS))
 
 
-def windows(texts: DataFrame, key: str, lengths: list[int] | None = None) -> DataFrame:
+def windows(texts: DataFrame, key: str, is_name: Callable[[Column], Column], lengths: list[int] | None = None) -> DataFrame:
     """(key, at, window, slots) for each window of each text's template, in each of the given lengths.
     Without these, windows have eight words, and a shorter text is one window.
 
     ``at`` counts on from a number that the text has from its hash, so rows of equal key keep apart. ``slots``
     has a number for the value behind each placeholder and 0 for each word."""
-    marked = lambda w: w.startswith("\u0001")
-    words = texts.select(key, F.shiftright(F.xxhash64("text"), 2).alias("from"), typed_words(F.col("text")).alias("words"))
+    words = texts.select(key, F.shiftright(F.xxhash64("text"), 2).alias("from"), resolved(typed_words(F.col("text")), is_name).alias("words"))
     words = words.select(key, "from", F.transform("words", lambda w: F.xxhash64(F.when(marked(w), F.substring(w, 1, 2)).otherwise(w))).alias("forms"),
                          F.transform("words", lambda w: F.when(marked(w), F.xxhash64(w)).otherwise(F.lit(0))).alias("values"))
     starts = lambda n: F.when(F.size("forms") >= n, F.sequence(F.lit(1), F.size("forms") - n + 1))
@@ -65,13 +93,19 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE, id
     has placeholders only, other values are just other numbers. Null and empty texts have no windows; rows with
     equal ids count as one document or item.
     """
-    items = windows(benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text).alias("text")), "item_id").distinct()
-    items = items.withColumnsRenamed({"at": "item_at", "slots": "item_slots"})
+    items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text).alias("text"))
+    ordinary = ordinary_openers(items)
+    is_name = lambda w: ~w.isin(ordinary)
+    # a document may have an item's openers in lower case, or capitalised after a heading without a full stop
+    ways = [(is_name, False), (lambda w: F.lit(False), False), (lambda w: F.lit(True), True)]
+    items = reduce(DataFrame.unionByName, [windows(items, "item_id", names).withColumn("only_own", F.lit(only_own)) for names, only_own in ways])
+    items = items.groupBy("item_id", F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots")).agg(F.min("only_own").alias("only_own"))
     sizes = items.groupBy("item_id").agg(F.count_distinct("item_at").alias("n"))
     lengths = {r["length"]: r["count"] for r in items.groupBy(F.size("item_slots").alias("length")).count().collect()}
     small = sum(lengths.values()) <= BROADCAST_ROWS
     hint = F.broadcast if small else lambda df: df
-    found = windows(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), "doc_id", sorted(lengths)).join(hint(items), "window")
+    found = windows(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), "doc_id", is_name, sorted(lengths))
+    found = found.join(hint(items), "window").where("not only_own or item_slots = slots")
     pairs = F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc"))
     found = found.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("alignment")).agg(
         F.collect_set(F.struct("item_at", (F.col("item_slots") == F.col("slots")).alias("own"))).alias("windows"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values"))

@@ -88,6 +88,16 @@ def test_short_items(spark):
     assert leaks(spark, [None, ""], texts) == []
 
 
+def test_common_values(spark):
+    prices = "a shop sells tea for {} euros and rice for {} euros from {} on and has sold {} bags of both since it opened"
+    names = "{0} has four red apples. {0} gives two of them away. {0} then buys seven more at the market. {0} wants to know how many there are."
+    opener = "The old clock is slow. Compute the time that it shows when the bell rings"
+    items = [prices.format("2.5", "1,250", "12:30", "3/4"), names.format("Anna"), opener]
+    texts = [prices.format("3.75", "2,400", "9:15", "1/2"), names.format("Maria"), items[1], opener.lower(), f"A heading {opener}", "Maria has the four red apples. Anna gives none of them away."]
+    assert leaks(spark, items, texts) == [(0, 0, 1, False), (1, 1, 1, False), (2, 1, 1, True), (3, 2, 1, True), (4, 2, 1, True)]
+    assert leaks(spark, ["What is the capital of France?"], ["Page 5 What is the capital of France?", "Page 5 Paris is the capital of France."]) == [(0, 0, 1, True)]
+
+
 def test_archives(spark):
     long = "é<p>WARC/1.1\r\n\r\n" * 9000  # a payload that looks like records and needs several segments
     pages = [(1, "http://a.example/", long), (2, None, "x"), (3, "u", None), (4, "u", ""), (5, "u", long), (6, "u\r\nv", "y")]
