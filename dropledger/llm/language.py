@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from dropledger.llm.textarrays import Texts, grams, slices
 
 ORDER = 3
-#: Labelled texts from which a language is learned, about this many, chosen by a hash. Bounds the size of the model.
+#: Different labelled texts from which a language is learned, about this many, chosen by a hash. Bounds the size of the model.
 SAMPLE = 2000
 UNKNOWN = "und"
 
@@ -90,13 +90,13 @@ def shorter(gram: np.ndarray, order: int) -> np.ndarray:
 
 
 def learn(labelled: DataFrame, sample: int = SAMPLE) -> Model | None:
-    """Learns from (text, lang); rows without either don't count. None if no row is left."""
+    """Learns from (text, lang), from copies once; rows without either don't count. None if no row is left."""
     labelled = labelled.select("text", F.col("lang").cast("string").alias("lang")).where(has_letter(F.col("text")) & F.col("lang").isNotNull())
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not sizes:
         return None
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample / n))])
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).distinct()
     counts = chosen.select(letters(F.col("text")).alias("text"), "lang").mapInArrow(gram_counts, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     return Model(counts.toArrow())
 

@@ -24,6 +24,14 @@ def test_languages(spark):
     assert all(0.99 < r["score"] <= 1 for r in found)
 
 
+def test_languages_learned_from_copies(spark):
+    texts = [("the cat and the dog", "en"), ("le chat et le chien", "fr"), ("un été avec des amis", "fr")]
+    model = lambda times: learn(spark.createDataFrame([r for r in texts for _ in range(times)], "text string, lang string"), sample=4)
+    once, often = model(1), model(200)
+    assert once.languages == often.languages == ["en", "fr"]
+    assert all((a == b).all() for x, y in zip(once.trees, often.trees, strict=True) for c, d in zip(x, y, strict=True) for a, b in zip(c, d, strict=True))
+
+
 def test_texts_without_letters(spark):
     docs = frame(spark)
     found = identify(docs.select("doc_id", "text"), learn(docs)).collect()
