@@ -7,7 +7,7 @@ chose the same shingles so far stay together. Sets of similarity s stay together
 at each step with probability s. A node with few sets is compared by brute force;
 a larger one takes another step, at most ``STEPS``. Several runs with other hash
 functions find what one misses: with 8 runs, a pair of similarity 0.8 that takes
-two steps is missed once in 3,500 times.
+two steps is missed once in 3,500 times, one that takes three once in 310 times.
 
 Texts with equal shingle sets are one class from the start, so copies cost one row.
 A node that is still large after the last step, such as thousands of near copies, is
