@@ -43,6 +43,21 @@ def in_period(col: Column, start, end) -> Column:
     return out
 
 
+def year_period(year: int, month: int | None = None, first: dt.date | None = None, last: dt.date | None = None) -> tuple[dt.date, dt.date]:
+    """[start, end) of a year or one of its months, narrowed to the days from ``first`` to ``last``, both included.
+
+    Days outside the year don't widen it; where nothing is left, the end doesn't lie after the start."""
+    if month is not None and not 1 <= int(month) <= 12:
+        raise ValueError(f"month must be 1..12, got {month}")
+    start = dt.date(year, month or 1, 1)
+    end = dt.date(year + 1, 1, 1) if month in (None, 12) else dt.date(year, month + 1, 1)
+    if first is not None:
+        start = max(start, first)
+    if last is not None:
+        end = min(end, last + dt.timedelta(days=1))
+    return start, end
+
+
 def status_kept(status: Column, excluded: tuple[str, ...]) -> Column:
     """The dashboard's exclusion rule: kept when status is null or not excluded."""
     if not excluded:
@@ -84,16 +99,10 @@ class OrderFilter:
             raise ValueError(f"month must be 1..12, got {self.month_any_year}")
 
     @classmethod
-    def for_year(cls, client_keys, year: int, month: int | None = None, **kwargs) -> OrderFilter:
-        """Year ``year`` (or its month ``month``) as a half-open range."""
-        if month is None:
-            start, end = dt.date(year, 1, 1), dt.date(year + 1, 1, 1)
-        else:
-            if not 1 <= int(month) <= 12:
-                raise ValueError(f"month must be 1..12, got {month}")
-            start = dt.date(year, month, 1)
-            end = dt.date(year + 1, 1, 1) if month == 12 else dt.date(year, month + 1, 1)
-        return cls(tuple(client_keys), start, end, **kwargs)
+    def for_year(cls, client_keys, year: int, month: int | None = None, first: dt.date | None = None, last: dt.date | None = None,
+                 **kwargs) -> OrderFilter:
+        """Year ``year`` or its month ``month``, narrowed to the days from ``first`` to ``last`` if given."""
+        return cls(tuple(client_keys), *year_period(year, month, first, last), **kwargs)
 
     def adapt_to(self, unavailable: set[str]) -> OrderFilter:
         """The request as it can be applied to a table lacking some fields: a

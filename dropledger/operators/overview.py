@@ -7,6 +7,10 @@ rollup answers any month of its year without touching the base tables.
 Sums of ``*_sum`` over sums of ``*_cnt`` give exact means; order counts on the
 delivery-report basis come from :func:`reports.delivery_order_counts`.
 One-row blocks are combined by a union and one aggregate, never a join.
+
+Every fold takes the columns ``by`` that tell several dashboards apart, so one pass answers all
+companies; without any there is one dashboard.  ``unit`` is the number of seconds that a stored
+duration counts.
 """
 
 from __future__ import annotations
@@ -36,43 +40,51 @@ ORDER_DATE_BASIS = "order date"
 LEAD_TIME_TEXTS = ("proposed_text", "delivered_text", "completed_text")
 
 
-def combine_single_rows(*frames: DataFrame) -> DataFrame:
-    """Put the columns of several one-row frames side by side in one row."""
+def combine_single_rows(*frames: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Put the columns of several frames side by side that have one row each, or one for each ``by``."""
     merged = frames[0]
     for f in frames[1:]:
         merged = merged.unionByName(f, allowMissingColumns=True)
     cols = []
     for f in frames:
-        cols.extend(f.columns)
-    return merged.agg(*[F.max(c).alias(c) for c in cols])
+        cols.extend(c for c in f.columns if c not in by)
+    return merged.groupBy(*by).agg(*[F.max(c).alias(c) for c in cols])
+
+
+def sum_lost(prefix: str):
+    """Whether one of the cells has values whose sum could not be stored."""
+    return F.coalesce(F.max((F.col(f"{prefix}_cnt") > 0) & F.col(f"{prefix}_sum").isNull()), F.lit(False))
 
 
 def _pair_mean(prefix: str):
-    return mean_of(F.sum(f"{prefix}_sum"), F.sum(f"{prefix}_cnt"))
+    """The mean over all cells, null if a cell's sum is lost."""
+    return F.when(~sum_lost(prefix), mean_of(F.try_sum(f"{prefix}_sum"), F.sum(f"{prefix}_cnt")))
 
 
-def totals_block(cells: DataFrame, per_order: DataFrame, order_counts: DataFrame, basis: str = ORDER_COUNT_BASIS) -> DataFrame:
+def totals_block(cells: DataFrame, per_order: DataFrame, order_counts: DataFrame, basis: str = ORDER_COUNT_BASIS,
+                 by: tuple[str, ...] = (), unit: int = 1) -> DataFrame:
     """The orders block from rollup cells, per-order rollup and order counts, with the dates that these go by."""
-    folded = cells.agg(
+    folded = cells.groupBy(*by).agg(
         F.sum("sales").alias("total_sales"),
         _pair_mean("weight").alias("avg_weight"),
         _pair_mean("cube").alias("avg_cube"),
         _pair_mean("items").alias("avg_items"),
-        _pair_mean("c2b").alias("_c2b"),
-        _pair_mean("b2d").alias("_b2d"),
-        _pair_mean("c2d").alias("_c2d"),
+        (_pair_mean("c2b") * unit).alias("_c2b"),
+        (_pair_mean("b2d") * unit).alias("_b2d"),
+        (_pair_mean("c2d") * unit).alias("_c2d"),
         F.coalesce(F.sum("book_req"), F.lit(0)).alias("_req"),
         F.coalesce(F.sum("book_conf"), F.lit(0)).alias("_conf"),
     )
-    ft = per_order.agg(
+    ft = per_order.groupBy(*by).agg(
         F.coalesce(F.sum("first_time"), F.lit(0)).cast("bigint").alias("first_time_orders"),
         F.coalesce(F.sum("scoped_orders"), F.lit(0)).alias("_scoped"),
     )
-    row = combine_single_rows(folded, ft, order_counts)
+    row = combine_single_rows(folded, ft, order_counts, by=by)
     return row.select(
+        *by,
         F.col("total_sales").cast("decimal(22,2)").alias("total_sales"),
-        F.col("total_orders").cast("bigint"),
-        F.col("completed_orders").cast("bigint"),
+        F.coalesce("total_orders", F.lit(0)).cast("bigint").alias("total_orders"),
+        F.coalesce("completed_orders", F.lit(0)).cast("bigint").alias("completed_orders"),
         F.lit(basis).alias("order_count_basis"),
         "avg_weight",
         "avg_cube",
@@ -83,21 +95,22 @@ def totals_block(cells: DataFrame, per_order: DataFrame, order_counts: DataFrame
         seconds_to_hours("_c2b").alias("proposed_hours"),
         seconds_to_hours("_b2d").alias("delivered_hours"),
         seconds_to_hours("_c2d").alias("completed_hours"),
-        "first_time_orders",
+        F.coalesce("first_time_orders", F.lit(0)).alias("first_time_orders"),
         pct("first_time_orders", "_scoped").alias("first_time_ratio"),
         pct("_conf", "_req").alias("proposal_acceptance"),
         *[human_duration(c).alias(text) for c, text in zip(("_c2b", "_b2d", "_c2d"), LEAD_TIME_TEXTS, strict=True)],
     )
 
 
-def attempts_block(attempts: DataFrame, per_order: DataFrame) -> DataFrame:
-    a = attempts.agg(
+def attempts_block(attempts: DataFrame, per_order: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    a = attempts.groupBy(*by).agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in
           ("total", "successful", "failed", "outstanding", "on_time")]
     )
-    p = per_order.agg(F.coalesce(F.sum("no_attempt"), F.lit(0)).cast("bigint").alias("no_attempt"))
-    row = combine_single_rows(a, p)
+    p = per_order.groupBy(*by).agg(F.coalesce(F.sum("no_attempt"), F.lit(0)).cast("bigint").alias("no_attempt"))
+    row = combine_single_rows(a, p, by=by).fillna(0)
     return row.select(
+        *by,
         "total",
         "successful",
         "failed",
@@ -108,13 +121,14 @@ def attempts_block(attempts: DataFrame, per_order: DataFrame) -> DataFrame:
     )
 
 
-def status_breakdown(attempts: DataFrame) -> DataFrame:
+def status_breakdown(attempts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Four punctuality rows, always present."""
-    sums = attempts.agg(
+    sums = attempts.groupBy(*by).agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in
           ("total", "on_time", "outstanding", "late", "early")]
     )
     labelled = sums.select(
+        *by,
         "total",
         F.inline(
             F.array(
@@ -125,14 +139,15 @@ def status_breakdown(attempts: DataFrame) -> DataFrame:
             )
         ),
     )
-    return labelled.select("label", "count", pct("count", "total").alias("pct"))
+    return labelled.select(*by, "label", "count", pct("count", "total").alias("pct"))
 
 
-def by_month(months: DataFrame, attempts: DataFrame, per_order: DataFrame) -> DataFrame:
+def by_month(months: DataFrame, attempts: DataFrame, per_order: DataFrame, by: tuple[str, ...] = (), unit: int = 1) -> DataFrame:
     """Monthly table: ``months`` is orders_by_month; attempts and per-order
     figures are joined on (year, month), both tiny (one row per month)."""
-    joined = months.join(attempts, ["year", "month"], "left").join(per_order, ["year", "month"], "left")
+    joined = months.join(attempts, [*by, "year", "month"], "left").join(per_order, [*by, "year", "month"], "left")
     return joined.select(
+        *by,
         month_key("year", "month").alias("key"),
         month_label("year", "month").alias("label"),
         "sales",
@@ -146,16 +161,16 @@ def by_month(months: DataFrame, attempts: DataFrame, per_order: DataFrame) -> Da
         F.coalesce("outstanding", F.lit(0)).cast("bigint").alias("unknown"),
         pct(F.coalesce("successful", F.lit(0)), F.coalesce("total", F.lit(0))).alias("success_ratio"),
         pct("first_time", "scoped_orders").alias("first_time_ratio"),
-        seconds_to_days("avg_c2b_s").alias("proposed_days"),
-        seconds_to_days("avg_b2d_s").alias("delivered_days"),
-        seconds_to_days("avg_c2d_s").alias("completed_days"),
+        seconds_to_days(F.col("avg_c2b_s") * unit).alias("proposed_days"),
+        seconds_to_days(F.col("avg_b2d_s") * unit).alias("delivered_days"),
+        seconds_to_days(F.col("avg_c2d_s") * unit).alias("completed_days"),
     )
 
 
-def by_week(cells: DataFrame) -> DataFrame:
+def by_week(cells: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Weekly table folded from rollup cells (weeks cut at the cells' period)."""
     return (
-        cells.groupBy("week_start")
+        cells.groupBy(*by, "week_start")
         .agg(
             F.sum("sales").cast("decimal(22,2)").alias("sales"),
             F.sum("orders").cast("bigint").alias("orders"),
@@ -164,6 +179,7 @@ def by_week(cells: DataFrame) -> DataFrame:
             _pair_mean("items").alias("avg_items"),
         )
         .select(
+            *by,
             F.date_format("week_start", "yyyy-MM-dd").alias("key"),
             week_label("week_start").alias("label"),
             "sales",
@@ -176,17 +192,17 @@ def by_week(cells: DataFrame) -> DataFrame:
     )
 
 
-def by_partner(cells: DataFrame) -> DataFrame:
+def by_partner(cells: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Orders per partner name from rollup cells with each partner's share."""
-    per = cells.groupBy(F.coalesce("partner", F.lit("")).alias("name")).agg(
+    per = cells.groupBy(*by, F.coalesce("partner", F.lit("")).alias("name")).agg(
         F.sum("orders").cast("bigint").alias("orders")
     )
     # One company's partner names: a handful of rows, so an all-rows window is fine.
-    total = F.sum("orders").over(Window.partitionBy(F.lit(1)))
-    return per.select("name", "orders", pct(F.col("orders"), total).alias("pct"))
+    total = F.sum("orders").over(Window.partitionBy(*by or [F.lit(1)]))
+    return per.select(*by, "name", "orders", pct(F.col("orders"), total).alias("pct"))
 
 
-def dashboard_parts(orders: DataFrame, stops: DataFrame, flt: OrderFilter, by_order_date: bool = False) -> dict[str, DataFrame]:
+def dashboard_parts(orders: DataFrame, stops: DataFrame, flt: OrderFilter, by_order_date: bool = False, unit: int = 1) -> dict[str, DataFrame]:
     """Every block of one dashboard request, from the base tables.
 
     Orders are counted by confirmed and completed date, or all by order date if
@@ -201,10 +217,10 @@ def dashboard_parts(orders: DataFrame, stops: DataFrame, flt: OrderFilter, by_or
         counts = reports.delivery_order_counts(orders, flt)
     months = reports.orders_by_month(orders, flt)
     return {
-        "totals": totals_block(cells, per_order, counts, ORDER_DATE_BASIS if by_order_date else ORDER_COUNT_BASIS),
+        "totals": totals_block(cells, per_order, counts, ORDER_DATE_BASIS if by_order_date else ORDER_COUNT_BASIS, unit=unit),
         "attempts": attempts_block(attempts, per_order),
         "status_breakdown": status_breakdown(attempts),
-        "by_month": by_month(months, attempts, per_order),
+        "by_month": by_month(months, attempts, per_order, unit=unit),
         "by_week": by_week(cells),
         "by_partner": by_partner(cells),
         "facets": reports.facets(orders, flt),
@@ -420,11 +436,11 @@ def read_company_rollups(spark, rollup_dir: str, company_id: str, year: int, mon
             "per_order": small(part("per_order_rollup"))}
 
 
-def months_from_cells(cells: DataFrame) -> DataFrame:
+def months_from_cells(cells: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Monthly sales, orders and means folded from rollup cells.  Orders are the
     sum of the cells' distinct counts, exact when every OrderID lies in one
     cell (what the order-id duplicate report checks before publishing)."""
-    return cells.groupBy("year", "month").agg(
+    return cells.groupBy(*by, "year", "month").agg(
         F.sum("sales").cast("decimal(22,2)").alias("sales"),
         F.sum("orders").cast("bigint").alias("orders"),
         _pair_mean("weight").alias("avg_weight"),

@@ -72,43 +72,44 @@ def by_partner(scope: DataFrame) -> DataFrame:
     )
 
 
-def summary(scope: DataFrame, excluded: tuple[str, ...]) -> DataFrame:
-    """One row: every-row and dashboard readings, what was dropped, why, and a verdict."""
-    in_x = F.col("OrderStatusName").isin(list(excluded)) if excluded else F.lit(False)
+def summary(scope: DataFrame) -> DataFrame:
+    """One row: every-row and dashboard readings, what was dropped, why, and a verdict.
+
+    Without dropped rows the readings match, but another report that counts items or order
+    numbers differs where those are blank.
+    """
     agg = scope.agg(
-        count_when(~F.col("kept") & in_x).alias("_explained"),
         F.count(F.lit(1)).alias("all_rows"),
         F.count_distinct("OrderID").alias("all_orders"),
         F.sum("OrderCharges").alias("all_sales"),
+        F.count("OrderItemsCount").alias("rows_with_items"),
+        F.count("OrderNumber").alias("rows_with_number"),
         count_when(F.col("kept")).alias("dashboard_rows"),
         _dashboard_sales().alias("dashboard_sales"),
         F.array_sort(F.collect_set(F.when(~F.col("kept"), F.col("OrderStatusName")))).alias("cause_statuses"),
     )
     dropped_rows = F.col("all_rows") - F.col("dashboard_rows")
-    dropped_sales = (F.coalesce("all_sales", F.lit(0)) - F.col("dashboard_sales")).cast("decimal(22,2)")
+    blanks = (F.col("rows_with_items") < F.col("all_rows")) | (F.col("rows_with_number") < F.col("all_rows"))
     return agg.select(
-        "all_rows",
-        "all_orders",
-        "all_sales",
-        "dashboard_rows",
-        "dashboard_sales",
+        "all_rows", "all_orders", "all_sales", "rows_with_items", "rows_with_number", "dashboard_rows", "dashboard_sales",
         dropped_rows.alias("dropped_rows"),
-        dropped_sales.alias("dropped_sales"),
+        (F.coalesce("all_sales", F.lit(0)) - F.col("dashboard_sales")).cast("decimal(22,2)").alias("dropped_sales"),
         "cause_statuses",
-        F.when((dropped_rows == 0) & (F.abs(dropped_sales) < 0.005), F.lit("match"))
-        .when(F.col("_explained") == dropped_rows, F.lit("explained"))
-        .otherwise(F.lit("unexplained"))
-        .alias("verdict"),
+        F.when(dropped_rows > 0, "explained").when(blanks, "match_except_blanks").otherwise("match").alias("verdict"),
     )
 
 
 def write_reconciliation(scope: DataFrame, excluded: tuple[str, ...], out_dir: str) -> DataFrame:
-    """Write the status, month and partner tables beside each other and
-    return the one-row summary."""
-    by_status(scope, excluded).write.mode("overwrite").parquet(f"{out_dir}/by_status")
-    by_month(scope).write.mode("overwrite").parquet(f"{out_dir}/by_month")
-    by_partner(scope).write.mode("overwrite").parquet(f"{out_dir}/by_partner")
-    return summary(scope, excluded)
+    """Writes the status, month and partner tables and the summary beside each other, from one
+    scan of the orders; returns the stored summary."""
+    rows = scope.select("OrderID", "OrderNumber", "OrderItemsCount", "OrderCharges", "OrderStatusName", "OrderDate", "PartnerName", "kept").persist()
+    try:
+        tables = {"by_status": by_status(rows, excluded), "by_month": by_month(rows), "by_partner": by_partner(rows), "summary": summary(rows)}
+        for name, table in tables.items():
+            table.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    finally:
+        rows.unpersist()
+    return scope.sparkSession.read.schema(tables["summary"].schema).parquet(f"{out_dir}/summary")
 
 
 # -- readings of the old and fixed exclusion rules ---------------------------
@@ -253,16 +254,18 @@ FROM scoped GROUP BY 1
 RECONCILE_REPORT_SQL = DEFAULT_SCOPE_SQL + f"""
 , a AS (
   SELECT count(*) AS all_rows, count(DISTINCT OrderID) AS all_orders, sum(OrderCharges) AS all_sales,
+         count(OrderItemsCount) AS rows_with_items, count(OrderNumber) AS rows_with_number,
          count(*) FILTER (WHERE {_KEPT}) AS dashboard_rows,
          coalesce(sum(coalesce(OrderCharges, 0)) FILTER (WHERE {_KEPT}), 0) AS dashboard_sales,
          coalesce(list_sort(list_distinct(list(OrderStatusName) FILTER (WHERE NOT {_KEPT}))), []) AS cause_statuses
   FROM scoped
 )
-SELECT all_rows, all_orders, all_sales, dashboard_rows, dashboard_sales,
+SELECT all_rows, all_orders, all_sales, rows_with_items, rows_with_number, dashboard_rows, dashboard_sales,
        all_rows - dashboard_rows AS dropped_rows, coalesce(all_sales, 0) - dashboard_sales AS dropped_sales,
        cause_statuses,
-       CASE WHEN all_rows - dashboard_rows = 0 AND abs(coalesce(all_sales, 0) - dashboard_sales) < 0.005 THEN 'match'
-            ELSE 'explained' END AS verdict
+       CASE WHEN all_rows > dashboard_rows THEN 'explained'
+            WHEN rows_with_items = all_rows AND rows_with_number = all_rows THEN 'match'
+            ELSE 'match_except_blanks' END AS verdict
 FROM a
 """
 

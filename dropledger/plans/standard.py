@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dropledger.operators import (
     definitions,
     legacy,
+    map_history,
     matching,
     overview,
     partners,
@@ -23,7 +24,7 @@ from dropledger.operators import (
     rollups,
     tenancy,
 )
-from dropledger.plans import jobs
+from dropledger.plans import dashboards, jobs
 from dropledger.plans.scope import DEFAULT_TYPES, default_scope
 from dropledger.session import new_run_folder
 from dropledger.sources import tables
@@ -478,3 +479,13 @@ def legacy_client_overview(spark: SparkSession, base: str) -> DataFrame:
 def definition_fit_by_month(spark: SparkSession, base: str) -> DataFrame:
     targets = tables.read_table(spark, base, tables.REPORT_MONTH_TARGETS)
     return definitions.definition_fit_by_month(_orders(spark, base), _stops(spark, base), _company_map(spark, base), targets, DEFAULT_TYPES)
+
+
+def partner_access_history(spark: SparkSession, base: str) -> DataFrame:
+    return map_history.partner_access_history(tables.read_table(spark, base, tables.CLIENT_MAP_VERSIONS), _orders(spark, base))
+
+
+def dashboards_publish(spark: SparkSession, base: str) -> DataFrame:
+    """Every company's dashboard of the latest year, written to a fresh folder under the work root."""
+    year = default_scope(spark, base).year
+    return dashboards.publish_dashboards(_orders(spark, base), _stops(spark, base), _company_map(spark, base), new_run_folder(spark, "dashboards"), year)

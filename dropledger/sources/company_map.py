@@ -50,22 +50,32 @@ def company_keys(cmap: DataFrame) -> DataFrame:
     )
 
 
+#: Standard JSON only; Spark reads more by default.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+ENTRY_FIELDS = ("companyId", "name", "sqlKey", "domains", "emails")
+
+
 def _readable(versions: DataFrame) -> DataFrame:
-    """Adds the elements of each version's JSON array, null if the text is null, broken or no array."""
-    array = F.try_variant_get(F.try_parse_json("map_json"), "$", "array<variant>")
-    return versions.withColumn("elements", array)
+    """Adds the elements of each version's JSON array as texts, null if the text is null, broken or no array.
+
+    Spark stops reading where a value ends, so the text is read twice as part of a larger value: whatever
+    follows the array in it breaks one of the two."""
+    in_list = F.from_json(F.concat(F.lit("["), "map_json", F.lit("]")), "array<array<string>>", STRICT)
+    in_object = F.from_json(F.concat(F.lit('{"map":'), "map_json", F.lit("}")), "map array<string>", STRICT)["map"]
+    return versions.withColumn("elements", F.when(F.size(in_list) == 1, in_object))
 
 
 def load_json_map(versions: DataFrame) -> DataFrame:
     """The entries of client maps saved as JSON settings, from (version_id, map_json).
 
     A company's ``sqlKey`` is a single value or a list.  position counts all elements of the array from 0;
-    elements without a companyId or sqlKey are left out.
+    elements without a companyId or sqlKey are left out.  Of a field named twice the last value counts.
     """
-    entry = F.col("entry")
-    text = lambda name: F.try_variant_get(entry, f"$.{name}", "string")
-    many = lambda name: F.try_variant_get(entry, f"$.{name}", "array<string>")
-    entries = _readable(versions).select("version_id", F.posexplode("elements").alias("position", "entry")).select(
+    fields = F.from_json("element", ", ".join(f"{name} variant" for name in ENTRY_FIELDS), STRICT)
+    text = lambda name: F.try_variant_get(F.col("entry")[name], "$", "string")
+    many = lambda name: F.try_variant_get(F.col("entry")[name], "$", "array<string>")
+    entries = _readable(versions).select("version_id", F.posexplode("elements").alias("position", "element"))
+    entries = entries.select("version_id", "position", fields.alias("entry")).select(
         "version_id", "position", text("companyId").alias("companyId"), text("name").alias("name"),
         F.coalesce(many("sqlKey"), F.array(text("sqlKey"))).alias("sqlKey"), text("sqlKey").alias("key_text"),
         many("domains").alias("domains"), many("emails").alias("emails"))

@@ -53,8 +53,21 @@ def test_literal_no_status_stays_apart_from_null(spark):
     scope = reconcile.reconcile_scope(df, flt)
     out = {(r["status"], r["label"]): r["kept"] for r in reconcile.by_status(scope, flt.excluded).collect()}
     assert out == {(None, "(no status)"): 1, ("(no status)", "(no status)"): 1, ("Cancelled", "Cancelled"): 0}
-    s = reconcile.summary(scope, flt.excluded).collect()[0]
+    s = reconcile.summary(scope).collect()[0]
     assert s["dropped_rows"] == 1 and s["cause_statuses"] == ["Cancelled"] and s["verdict"] == "explained"
     flt_none = OrderFilter.for_year(("K",), 2024)
-    s2 = reconcile.summary(reconcile.reconcile_scope(df, flt_none), ()).collect()[0]
-    assert s2["verdict"] == "match" and s2["cause_statuses"] == []
+    s2 = reconcile.summary(reconcile.reconcile_scope(df, flt_none)).collect()[0]
+    assert s2["verdict"] == "match_except_blanks" and s2["cause_statuses"] == []
+
+
+def test_verdicts(spark):
+    # made-up rows: one dropped status, one blank order number
+    made = lambda *rows: spark.createDataFrame([(i, *r) for i, r in enumerate(rows)],
+                                               "OrderID long, OrderNumber string, OrderItemsCount long, OrderCharges decimal(12,2), OrderStatusName string, kept boolean")
+    row = lambda *rows: reconcile.summary(made(*rows)).first()
+    full, blank, gone = ("SO1", 1, 5, None, True), (None, 1, 5, "Booked", True), ("SO2", 0, None, "Cancelled", False)
+    assert row(full)["verdict"] == "match"
+    assert row(full, blank)["verdict"] == "match_except_blanks"
+    found = row(full, blank, gone)
+    assert (found["verdict"], found["rows_with_items"], found["rows_with_number"], found["dropped_rows"], found["dropped_sales"], found["cause_statuses"]) == (
+        "explained", 3, 2, 1, 0, ["Cancelled"])
