@@ -24,7 +24,7 @@ from dropledger.operators import (
     rollups,
     tenancy,
 )
-from dropledger.plans import dashboards, jobs
+from dropledger.plans import changes, dashboards, jobs
 from dropledger.plans.scope import DEFAULT_TYPES, default_scope
 from dropledger.session import new_run_folder
 from dropledger.sources import tables
@@ -489,3 +489,13 @@ def dashboards_publish(spark: SparkSession, base: str) -> DataFrame:
     """Every company's dashboard of the latest year, written to a fresh folder under the work root."""
     year = default_scope(spark, base).year
     return dashboards.publish_dashboards(_orders(spark, base), _stops(spark, base), _company_map(spark, base), new_run_folder(spark, "dashboards"), year)
+
+
+def rollups_from_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Every company's rollup, kept current while orders arrive by the year of their update and attempts by that of their run."""
+    orders, stops, out = _orders(spark, base), _stops(spark, base), new_run_folder(spark, "changes")
+    arrival = lambda column: F.coalesce(F.year(column), F.lit(0))
+    years = {r[0] for rows, column in ((orders, "LastUpdated"), (stops, "RunDate")) for r in rows.select(arrival(column)).distinct().collect()}
+    for year in sorted(years):
+        changes.apply_batch(orders.where(arrival("LastUpdated") == year), stops.where(arrival("RunDate") == year), f"{out}/log")
+    return changes.publish_rollups(spark, f"{out}/log", _company_map(spark, base), out)

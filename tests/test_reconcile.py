@@ -1,3 +1,5 @@
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,7 +67,7 @@ def test_verdicts(spark):
     made = lambda *rows: spark.createDataFrame([(i, *r) for i, r in enumerate(rows)],
                                                "OrderID long, OrderNumber string, OrderItemsCount long, OrderCharges decimal(12,2), OrderStatusName string, kept boolean")
     row = lambda *rows: reconcile.summary(made(*rows)).first()
-    full, blank, gone = ("SO1", 1, 5, None, True), (None, 1, 5, "Booked", True), ("SO2", 0, None, "Cancelled", False)
+    full, blank, gone = ("SO1", 1, Decimal(5), None, True), (None, 1, Decimal(5), "Booked", True), ("SO2", 0, None, "Cancelled", False)
     assert row(full)["verdict"] == "match"
     assert row(full, blank)["verdict"] == "match_except_blanks"
     found = row(full, blank, gone)
