@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from dropledger.operators import (
     definitions,
+    filter_store,
+    histories,
     legacy,
     map_history,
     matching,
@@ -499,3 +501,17 @@ def rollups_from_changes(spark: SparkSession, base: str) -> DataFrame:
     for year in sorted(years):
         changes.apply_batch(orders.where(arrival("LastUpdated") == year), stops.where(arrival("RunDate") == year), f"{out}/log")
     return changes.publish_rollups(spark, f"{out}/log", _company_map(spark, base), out)
+
+
+def order_histories(spark: SparkSession, base: str) -> DataFrame:
+    """Stores orders and attempts by OrderID and brings them together from there."""
+    folder = new_run_folder(spark, "by-order")
+    stored = histories.store_by_order(_orders(spark, base), _stops(spark, base), folder, folder.rpartition("/")[2].replace("-", "_"))
+    return histories.order_histories(stored.orders, stored.stops)
+
+
+def dashboard_filter_store(spark: SparkSession, base: str) -> DataFrame:
+    """Stores the orders for the dashboard's filters and tells how much of them each filter reads."""
+    folder = f"{new_run_folder(spark, 'filter-store')}/orders"
+    filter_store.store_for_filters(_orders(spark, base), folder)
+    return filter_store.rows_read_by_filter(spark, folder)

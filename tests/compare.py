@@ -24,6 +24,8 @@ def _norm(v):
         return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
     return v
