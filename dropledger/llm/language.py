@@ -104,32 +104,38 @@ def learn(labelled: DataFrame, sample: int = SAMPLE) -> Model | None:
 def identify(docs: DataFrame, model: Model | None, text_col: str = "text") -> DataFrame:
     """``docs`` with lang_pred, the language with the shortest code for the text, and score, its probability
     if all languages are equally frequent. Texts that are null or have no letter are 'und' with score 0.
-    Without a model all others have a null language."""
+    Without a model all others have a null language. Columns of these names are replaced.
+
+    Only the letters of the texts go to Python; the rows themselves stay where they are."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
     if model is None:
-        return docs.select("*", F.when(has_letter(F.col(text_col)), F.lit(None)).otherwise(F.lit(UNKNOWN)).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return docs.select(*others, F.when(has_letter(F.col(text_col)), F.lit(None)).otherwise(F.lit(UNKNOWN)).alias("lang_pred"), F.lit(0.0).alias("score"))
+
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(column: pa.Array) -> pa.Array:
+        found = [predicted(model, Texts(part["text"])) for part in slices([pa.RecordBatch.from_arrays([column], ["text"])])]
+        return pa.concat_arrays(found) if found else pa.array([], pa.struct([("lang_pred", pa.string()), ("score", pa.float64())]))
+
+    return docs.select(*others, predict(letters(F.col(text_col))).alias("_found")).select(*others, "_found.lang_pred", "_found.score")
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "letters"):
-            texts = Texts(batch["letters"])
-            key, doc = grams(texts, ORDER, 32)
-            found, index = np.unique(key, return_inverse=True)
-            total = np.array([np.bincount(doc, weights=x[index], minlength=len(texts)) for x in model.code_lengths(found)])
-            best, empty = total.argmax(axis=0), texts.lengths() == 0
-            score = np.where(empty, 0, 1 / np.exp(total - total.max(axis=0)).sum(axis=0))
-            names = [UNKNOWN if e else model.languages[b] for b, e in zip(best, empty, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(names), pa.array(score)], ["row", "lang_pred", "score"])
 
-    rows = docs.select(F.struct("*").alias("row"), letters(F.col(text_col)).alias("letters"))
-    schema = rows.select("row").schema.add("lang_pred", "string").add("score", "double")
-    return rows.mapInArrow(predict, schema).select("row.*", "lang_pred", "score")
+def predicted(model: Model, texts: Texts) -> pa.StructArray:
+    """The language of each text, and its probability."""
+    key, doc = grams(texts, ORDER, 32)
+    found, index = np.unique(key, return_inverse=True)
+    total = np.array([np.bincount(doc, weights=x[index], minlength=len(texts)) for x in model.code_lengths(found)])
+    best, empty = total.argmax(axis=0), texts.lengths() == 0
+    score = np.where(empty, 0, 1 / np.exp(total - total.max(axis=0)).sum(axis=0))
+    names = [UNKNOWN if e else model.languages[b] for b, e in zip(best, empty, strict=True)]
+    return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score)], ["lang_pred", "score"])
 
 
 def known_language(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` without those whose language can't be told: null texts and texts without a letter.
 
-    Languages are learned from the documents' own labels in ``lang``."""
+    Languages are learned from the documents' own labels in ``lang``, of which 'und' is one like any other."""
     found = identify(docs.select(F.struct("*").alias("_doc"), F.col(text_col).alias("_text")), learn(docs), "_text")
-    return found.where(~F.col("lang_pred").eqNullSafe(UNKNOWN)).select("_doc.*")
+    return found.where(~F.col("lang_pred").eqNullSafe(UNKNOWN) | (F.col("score") > 0)).select("_doc.*")
 
 
 def language_report(spark: SparkSession, folder: str) -> DataFrame:
