@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropledger.functions.ranking import global_order
+from dropledger.session import work_root
 from dropledger.sources.company_map import load_json_map
 
 
@@ -31,3 +32,35 @@ def partner_access_history(versions: DataFrame, orders: DataFrame) -> DataFrame:
     return runs.join(exposed, "partner", "left").select(
         "companyId", "partner", F.col("first.version_id").alias("from_version"), F.col("last.version_id").alias("to_version"),
         F.col("first.saved_at").alias("from_time"), F.col("last.until_time").alias("until_time"), F.coalesce("order_rows", F.lit(0)).alias("order_rows"))
+
+
+def company_link_groups(versions: DataFrame) -> DataFrame:
+    """The companies ever joined by a partner name, email or domain that two of them listed in one saved map.
+
+    One row per company: its group's first id, the group's size, the number of companies it is linked to directly, and
+    the fewest links between it and the group's first. Each round carries the first id one link further, so there are
+    as many rounds as the longest such way has links.
+    """
+    spark = versions.sparkSession
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(work_root(spark))
+    listed = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("members")) for kind in ("sql_keys", "emails", "domains")])
+    entries = load_json_map(versions).select("version_id", "companyId", F.inline(listed)).checkpoint()
+    companies = entries.select("companyId").distinct()
+    shared = entries.select("version_id", "kind", "companyId", F.explode("members").alias("member")).where("member != ''")
+    sets = shared.groupBy("version_id", "kind", "member").agg(F.array_sort(F.collect_set("companyId")).alias("ids")).where(F.size("ids") > 1).select("ids").distinct()
+    links = sets.select(F.explode("ids").alias("companyId"), "ids").select("companyId", F.explode("ids").alias("other")).where("companyId != other").distinct().checkpoint()
+
+    at = companies.select("companyId", F.struct(F.col("companyId").alias("group_id"), F.lit(0).cast("long").alias("distance")).alias("at")).checkpoint()
+    while True:
+        further = links.join(at.withColumnRenamed("companyId", "other"), "other").groupBy("companyId").agg(
+            F.min(F.struct(F.col("at.group_id").alias("group_id"), (F.col("at.distance") + 1).alias("distance"))).alias("next"))
+        after = at.join(further, "companyId", "left").select("companyId", F.least("at", "next").alias("at"), (F.col("next") < F.col("at")).alias("moved")).checkpoint()
+        at = after.drop("moved")
+        if after.where("moved").isEmpty():
+            break
+    found = at.select("companyId", "at.*")
+    sizes = found.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    direct = links.groupBy("companyId").agg(F.count(F.lit(1)).alias("direct_links"))
+    return found.join(sizes, "group_id").join(direct, "companyId", "left").select(
+        "companyId", "group_id", "group_size", F.coalesce("direct_links", F.lit(0)).alias("direct_links"), "distance")

@@ -138,8 +138,21 @@ def quarantine_and_accept(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     return bad.unionByName(dupes), accepted
 
 
+def split_stops(stops: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(quarantined rows, accepted rows) of the attempts: those without an order and those both complete and
+    failed are quarantined, as are exact copies beyond the first. ``rows`` is how many rows one stands for."""
+    counted = stops.groupBy(*stops.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    judged = counted.join(orders.select("OrderID", F.lit(True).alias("_known")).distinct(), "OrderID", "left")
+    reason = F.when(F.col("_known").isNull(), F.lit("orphan_stop")).when(
+        (F.col("StopStatusCompleteFlag") == 1) & (F.col("StopStatusFailedFlag") == 1), F.lit("contradictory_stop"))
+    judged = judged.select(*stops.columns, "_copies", reason.alias("reason"))
+    bad = judged.where("reason is not null").withColumn("rows", F.col("_copies")).drop("_copies")
+    copies = judged.where("reason is null and _copies > 1").withColumns({"reason": F.lit("exact_duplicate"), "rows": F.col("_copies") - 1}).drop("_copies")
+    return bad.unionByName(copies), judged.where("reason is null").select(*stops.columns)
+
+
 def run_ingest(orders: DataFrame, stops: DataFrame, out_dir: str) -> DataFrame:
-    """Write quarantine and accepted orders under ``out_dir``; return the check table."""
+    """Write quarantined and accepted rows of both tables under ``out_dir``; return the check table."""
     quarantined, accepted = quarantine_and_accept(orders)
     quarantined.write.mode("overwrite").parquet(f"{out_dir}/quarantine/orders")
     # Range-partitioned on (year, partner, date): a year is spread over many
@@ -151,10 +164,13 @@ def run_ingest(orders: DataFrame, stops: DataFrame, out_dir: str) -> DataFrame:
         .repartitionByRange("order_year", "PartnerName", "OrderDate")
         .sortWithinPartitions("order_year", "PartnerName", "OrderDate")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")  # years that left the extract go, too
         .partitionBy("order_year")
         .parquet(f"{out_dir}/accepted/orders")
     )
-    stops.dropDuplicates().write.mode("overwrite").parquet(f"{out_dir}/accepted/stops")
+    bad_stops, good_stops = split_stops(stops, orders)
+    bad_stops.write.mode("overwrite").parquet(f"{out_dir}/quarantine/stops")
+    good_stops.write.mode("overwrite").parquet(f"{out_dir}/accepted/stops")
     return ingest_checks(orders, stops)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropledger.operators import (
+    combinations,
     definitions,
     filter_store,
     histories,
@@ -23,7 +24,9 @@ from dropledger.operators import (
     quality,
     reconcile,
     reports,
+    restated,
     rollups,
+    summaries,
     tenancy,
 )
 from dropledger.plans import changes, dashboards, jobs
@@ -31,7 +34,7 @@ from dropledger.plans.scope import DEFAULT_TYPES, default_scope
 from dropledger.session import new_run_folder
 from dropledger.sources import tables
 from dropledger.sources.company_map import load_company_map, load_json_map, unreadable_versions
-from dropledger.sources.resolver import conform_orders, resolution_report, unavailable_fields
+from dropledger.sources.resolver import conform_orders, project_orders, resolution_report, unavailable_fields
 from dropledger.streaming import rollups as stream_rollups
 from dropledger.streaming.sources import table_stream
 
@@ -179,18 +182,26 @@ def dashboard_overview(spark: SparkSession, base: str) -> DataFrame:
     return overview.dashboard_document(parts, request)
 
 
-def overview_month_from_rollup(spark: SparkSession, base: str, rollup_dir: str | None = None) -> DataFrame:
-    """The dashboard figures of the default company's latest month, read from the stored rollups alone.
+def overview_month_from_rollup(spark: SparkSession, base: str, rollup_dir: str | None = None, company_id: str | None = None,
+                               year: int | None = None, month: int | None = None) -> DataFrame:
+    """One company's dashboard figures of a month, read from the stored rollups alone.
 
-    The rollups lie in ``rollup_dir``, by default a fresh folder, and are built if they are missing.
+    The rollups lie in ``rollup_dir``, by default a fresh folder, and are built if they are missing. Once they are
+    stored, neither orders nor attempts are read. Without parameters it is the first company's latest month.
     """
-    scope = default_scope(spark, base)
-    raw = tables.read_table(spark, base, tables.COMPANY_MAP)
-    folder = jobs.stored_rollups(_orders(spark, base), _stops(spark, base), raw, load_company_map(raw), scope.year,
-                                 rollup_dir or new_run_folder(spark, "tenant-rollup"))
-    stored = overview.read_company_rollups(spark, folder, scope.company_id, scope.year, scope.latest_month)
+    raw, folder = tables.read_table(spark, base, tables.COMPANY_MAP), rollup_dir or new_run_folder(spark, "tenant-rollup")
+    built = jobs.built_years(spark, folder)
+    if not built or (year is not None and year not in built):
+        wanted = year if year is not None else default_scope(spark, base).year
+        jobs.tenant_rollup_build(_orders(spark, base), _stops(spark, base), raw, load_company_map(raw), wanted, folder)
+        built = jobs.built_years(spark, folder)
+    year = year if year is not None else max(built)
+    month = month if month is not None else built[year]
+    if company_id is None:
+        company_id = load_company_map(raw).where(F.size("sql_keys") > 0).orderBy("map_ordinal").first()["companyId"]
+    stored = overview.read_company_rollups(spark, folder, company_id, year, month)
     return overview.figures(overview.overview_from_rollups(stored)).select(
-        F.lit(scope.company_id).alias("companyId"), F.lit(f"{scope.year:04d}-{scope.latest_month:02d}").alias("month"), "block", "item", "measure", "value")
+        F.lit(company_id).alias("companyId"), F.lit(f"{year:04d}-{month:02d}").alias("month"), "block", "item", "measure", "value")
 
 
 def _reconcile_scope(spark, base) -> DataFrame:
@@ -368,19 +379,27 @@ def column_listing(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dataset_discovery(spark: SparkSession, base: str) -> DataFrame:
+    """The distinct values of telling columns; the lists of tables and columns are written beside them, to a fresh folder."""
     names = (tables.ORDERS, tables.STOPS, tables.ORDERS_V1, tables.ATTEMPTS_V1)
-    return profile.discover(_extract(spark, base, names))["distinct_values"]
+    found, out = profile.discover(_extract(spark, base, names)), new_run_folder(spark, "discovery")
+    for name, table in found.items():
+        table.write.parquet(f"{out}/{name}")
+    return spark.read.schema(found["distinct_values"].schema).parquet(f"{out}/distinct_values")
 
 
 def schema_resolution_report(spark: SparkSession, base: str) -> DataFrame:
-    """Logical fields resolved against the extract kept under earlier names."""
-    return resolution_report(
-        spark, tables.read_table(spark, base, tables.ORDERS_V1), tables.read_table(spark, base, tables.ATTEMPTS_V1)
-    )
+    """Logical fields resolved against the extract kept under earlier names; its orders are written under the logical names."""
+    orders, attempts = (tables.read_table(spark, base, t) for t in (tables.ORDERS_V1, tables.ATTEMPTS_V1))
+    report = resolution_report(spark, orders, attempts)
+    project_orders(orders).write.parquet(f"{new_run_folder(spark, 'logical-orders')}/orders")
+    return report
 
 
 def legacy_orders_normalise(spark: SparkSession, base: str) -> DataFrame:
-    return legacy.normalise_orders(tables.read_table(spark, base, tables.ORDERS_V1))
+    """The earlier extract's orders; duration texts that can't be read are written to a report in a fresh folder."""
+    orders = tables.read_table(spark, base, tables.ORDERS_V1)
+    legacy.unreadable_durations(orders).write.parquet(f"{new_run_folder(spark, 'legacy-orders')}/unreadable_durations")
+    return legacy.normalise_orders(orders)
 
 
 def legacy_attempt_outcomes(spark: SparkSession, base: str) -> DataFrame:
@@ -515,3 +534,33 @@ def dashboard_filter_store(spark: SparkSession, base: str) -> DataFrame:
     folder = f"{new_run_folder(spark, 'filter-store')}/orders"
     filter_store.store_for_filters(_orders(spark, base), folder)
     return filter_store.rows_read_by_filter(spark, folder)
+
+
+def lead_times_any_period(spark: SparkSession, base: str) -> DataFrame:
+    """Median and slow lead times of every company by month and year, from sketches stored under the work root."""
+    path = f"{new_run_folder(spark, 'lead-times')}/sketches"
+    summaries.store_lead_times(_orders(spark, base), path)
+    return summaries.lead_times(spark, path, _company_map(spark, base))
+
+
+def orders_never_in_status(spark: SparkSession, base: str) -> DataFrame:
+    path = f"{new_run_folder(spark, 'order-sets')}/sketches"
+    summaries.store_order_sets(_orders(spark, base), path)
+    return summaries.orders_never_in_status(spark, path, _company_map(spark, base))
+
+
+def order_type_combinations(spark: SparkSession, base: str) -> DataFrame:
+    targets, raw = (tables.read_table(spark, base, t) for t in (tables.REPORT_MONTH_TARGETS, tables.COMPANY_MAP))
+    return combinations.order_type_combinations(targets, raw, _orders(spark, base))
+
+
+def company_history(spark: SparkSession, base: str) -> DataFrame:
+    return legacy.company_history(_orders(spark, base), tables.read_table(spark, base, tables.ORDERS_V1), _company_map(spark, base))
+
+
+def company_link_groups(spark: SparkSession, base: str) -> DataFrame:
+    return map_history.company_link_groups(tables.read_table(spark, base, tables.CLIENT_MAP_VERSIONS))
+
+
+def month_figures_over_time(spark: SparkSession, base: str) -> DataFrame:
+    return restated.month_figures_over_time(_orders(spark, base), _company_map(spark, base))

@@ -9,6 +9,8 @@ so that renamed or missing optional columns stay visible to the resolver.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -120,9 +122,15 @@ def schema_mismatches(actual: T.StructType, declared: T.StructType) -> list[str]
 
 
 def read_declared(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read a table under its declared schema; raise when the files do not fit."""
+    """Read a table under its declared schema; raise when one of its files has a column of another type,
+    or none has a column at all."""
     declared = DECLARED_SCHEMAS[name]
-    stored = spark.read.parquet(table_path(base, name))
+    try:  # reads the schemas of all files, side by side
+        stored = spark.read.option("mergeSchema", "true").parquet(table_path(base, name))
+    except (PySparkException, Py4JJavaError) as error:
+        if "MERGE_SCHEMA" not in str(error):
+            raise
+        raise ValueError(f"{name} does not fit its declared schema: its files differ in the type of a column") from error
     problems = schema_mismatches(stored.schema, declared)
     if problems:
         raise ValueError(f"{name} does not fit its declared schema: " + "; ".join(problems))

@@ -4,7 +4,7 @@ import datetime as dt
 import json
 from collections import Counter
 
-from dropledger.operators.map_history import partner_access_history
+from dropledger.operators.map_history import company_link_groups, partner_access_history
 from dropledger.plans import standard
 from dropledger.sources.company_map import load_json_map, unreadable_versions
 
@@ -61,3 +61,35 @@ def test_json_must_be_whole(spark):
     versions = spark.createDataFrame([*enumerate(broken), (90, f" [3, null, {entry}]\n"), (91, "[]")], "version_id long, map_json string")
     assert sorted(r["version_id"] for r in unreadable_versions(versions).collect()) == list(range(len(broken)))
     assert [(r["version_id"], r["position"], r["companyId"], r["sql_keys"]) for r in load_json_map(versions).collect()] == [(90, 2, "new", ["k"])]
+
+
+def test_link_groups(spark, sf_dir):
+    entries = load_json_map(spark.read.parquet(f"{sf_dir}/client_map_versions.parquet")).collect()
+    near, members = {r["companyId"]: set() for r in entries}, {}
+    for r in entries:
+        for kind in ("sql_keys", "emails", "domains"):
+            for m in set(r[kind]) - {""}:
+                members.setdefault((r["version_id"], kind, m), set()).add(r["companyId"])
+    for ids in members.values():
+        for i in ids:
+            near[i] |= ids - {i}
+    want, left = [], set(near)
+    while left:
+        first = min(left)
+        distance, edge = {first: 0}, [first]
+        for i in edge:
+            for j in near[i] - set(distance):
+                distance[j] = distance[i] + 1
+                edge.append(j)
+        want += [(i, first, len(distance), len(near[i]), d) for i, d in distance.items()]
+        left -= set(distance)
+    assert sorted(map(tuple, standard.company_link_groups(spark, sf_dir).collect())) == sorted(want)
+    assert max(w[4] for w in want) > 0
+
+
+def test_a_chain_of_companies(spark):
+    # made-up map in which each company shares a domain with the next
+    text = json.dumps([{"companyId": f"c{i:02}", "sqlKey": f"K{i}", "domains": [f"@D{i}.example", f"d{i + 1}.example", ""]} for i in range(12)])
+    versions = spark.createDataFrame([(1, text), (2, None)], "version_id long, map_json string")
+    found = sorted(map(tuple, company_link_groups(versions).collect()))
+    assert found == [(f"c{i:02}", "c00", 12, 1 if i in (0, 11) else 2, i) for i in range(12)]

@@ -102,6 +102,18 @@ def test_ingest_rerun_writes_the_same_output(spark, small_dir):
     assert first == second
     assert sorted(spark.read.parquet(f"{out}/quarantine/orders").collect()) == q1
     assert sorted(spark.read.parquet(f"{out}/accepted/orders").collect()) == a1
+    stop_rows = spark.read.parquet(f"{out}/quarantine/stops").collect()
+    accepted = spark.read.parquet(f"{out}/accepted/stops")
+    assert sum(r["rows"] for r in stop_rows) + accepted.count() == stops.count()
+    checks = {r["check"]: r["failing"] for r in first}
+    for reason, check in (("orphan_stop", "orphan_stops"), ("contradictory_stop", "contradictory_stops")):
+        found = {r["StopID"] for r in stop_rows if r["reason"] == reason}
+        assert 0 < len(found) <= checks[check]
+    assert accepted.join(orders, "OrderID", "left_anti").isEmpty()
+    assert accepted.where("StopStatusCompleteFlag = 1 and StopStatusFailedFlag = 1").isEmpty()
+    # a year that has left the extract leaves the accepted orders
+    quality.run_ingest(orders.where("year(OrderDate) != 2023"), stops, out)
+    assert spark.read.parquet(f"{out}/accepted/orders").where("order_year = 2023").isEmpty()
     # every input row is either accepted once or accounted for in the quarantine
     assert sum(r["rows"] for r in q1) + len(a1) == orders.count()
     dup = {r["reason"] for r in q1}
@@ -115,9 +127,18 @@ def test_declared_schema_rejects_a_misfit_file(spark, tmp_path):
         tables.read_declared(spark, str(tmp_path), tables.ORDERS)
 
 
+def test_every_file_must_fit_the_declared_schema(spark, small_dir, tmp_path):
+    orders = tables.read_table(spark, small_dir, tables.ORDERS)
+    path = str(tmp_path / "wms_orders.parquet")
+    orders.write.parquet(path)
+    orders.limit(5).withColumn("OrderID", F.col("OrderID").cast("string")).write.mode("append").parquet(path)
+    with pytest.raises(ValueError, match="declared schema"):
+        tables.read_declared(spark, str(tmp_path), tables.ORDERS)
+
+
 def test_unreadable_durations_are_reported(spark, sf_dir, duck):
-    got = {r["column_name"]: r["unreadable"]
-           for r in legacy.unreadable_durations(spark.read.parquet(f"{sf_dir}/orders_v1.parquet")).collect()}
+    found = legacy.unreadable_durations(spark.read.parquet(f"{sf_dir}/orders_v1.parquet"))
+    got = {r["column_name"]: r["rows"] for r in found.groupBy("column_name").agg(F.sum("rows").alias("rows")).collect()}
     pat = "'^(-?)([0-9]+):([0-5][0-9]):([0-5][0-9])$'"
     for col in ("TimeConfToBook", "TimeBookToCompleted", "TimeConfToCompleted"):
         expected = duck.execute(
