@@ -61,7 +61,7 @@ def rows_read_by_filter(spark: SparkSession, folder: str) -> DataFrame:
             read = openings.join(pieces.select("piece", "rows"), "piece").groupBy(*by).agg(F.sum("rows").alias("rows_read"))
             found.append(match.join(read, list(by)).select(
                 F.lit("_".join(by)).alias("filter"), *[(F.col(c) if c in by else F.lit(None).cast(held.schema[c].dataType)).alias(c) for c in ("partner", "service", "month")],
-                "matching_rows", "rows_read", F.lit(stored.count()).alias("all_rows")))
+                "matching_rows", "rows_read", F.lit(stored.count()).cast("long").alias("all_rows")))
         report = reduce(DataFrame.unionByName, found)
         report.write.parquet(f"{folder}-filters")
     finally:
