@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from dropledger.llm.exchange import groups
 from dropledger.llm.textarrays import Texts, Words, doubled, mix, slices
-from dropledger.session import work_root
+from dropledger.session import new_run_folder, work_root
 
 SHINGLE, SIMILARITY = 5, 0.8
 RUNS, STEPS = 8, 3
@@ -196,9 +196,24 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of similar texts, that with the smallest id."""
-    others = similar_texts(docs, id_col, text_col).where("group_id != doc_id").select(F.col("doc_id").alias("_other"))
-    return docs.join(others, F.col(id_col) == F.col("_other"), "left_anti")
+    """``docs`` with one row of each group of similar texts, that with the smallest id if no two rows share one.
+
+    Otherwise rows are told apart by id and text: different texts that share an id are judged on their own, of
+    rows that are alike in both one stays, and a hash of the two decides which row of a group does.
+    """
+    unique = docs.groupBy(F.col(id_col).alias("id")).count().where("count > 1 or id is null").isEmpty()
+    key = F.col(id_col).cast("long") if unique else F.xxhash64(id_col, text_col)
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"), F.col(text_col).alias("text"))
+    # written, so that Spark knows how small the list is and need not move the texts for a short one
+    folder = f"{new_run_folder(docs.sparkSession, 'near-duplicates')}/others"
+    similar_texts(rows, "key", "text").where("group_id != doc_id").select(F.col("doc_id").alias("key")).write.parquet(folder)
+    others = docs.sparkSession.read.schema("key long").parquet(folder)
+    kept = rows.select("row", "key").join(others, "key", "left_anti")
+    if not unique:
+        repeated = rows.groupBy("key").count().where("count > 1").select("key")
+        once, again = kept.join(repeated, "key", "left_anti"), kept.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+        kept = once.unionByName(again)
+    return kept.select("row.*")
 
 
 def similar_report(spark: SparkSession, folder: str) -> DataFrame:
