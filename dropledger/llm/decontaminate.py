@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 WINDOW = 8
 #: Share of an item's windows that a document must have.
 SHARE = 0.5
+#: Words that an item needs for documents to be dropped because of it.
+SHORTEST = 4
 #: Benchmark windows that are broadcast at most; each takes some 150 bytes.
 BROADCAST_ROWS = 500_000
 
@@ -117,10 +119,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE, id
     return found.select("doc_id", "item_id", (F.col("has") / F.col("n")).alias("share"), "same_values")
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item."""
-    leaks = contaminated(docs, benchmark, id_col=id_col, **options).select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(leaks, F.col(id_col) == F.col("_leak"), "left_anti")
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_text: str = "text", shortest: int = SHORTEST, **options) -> DataFrame:
+    """``docs`` without the documents that contain a benchmark item of at least ``shortest`` words.
+
+    Shorter items, such as a lone number, occur anywhere and tell nothing; :func:`contaminated` finds them, too."""
+    telling = benchmark.where(F.size(typed_words(F.col(item_text))) >= shortest)
+    leaks = contaminated(docs, telling, id_col=id_col, item_text=item_text, **options).select(F.col("doc_id").alias(id_col)).distinct()
+    return docs.join(leaks, id_col, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

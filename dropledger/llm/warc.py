@@ -153,7 +153,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes all ``pages`` to web archives and tells what is read back from them."""
+    """Writes all ``pages`` to web archives and tells what is read back from them, and whether each page is complete."""
     archives = f"{work_root(spark)}/warc-{uuid.uuid4().hex}"
     write_archives(spark.read.parquet(f"{folder}/pages.parquet"), archives)
-    return read_archives(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return read_archives(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "complete")

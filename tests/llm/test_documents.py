@@ -63,6 +63,15 @@ def test_decontamination(spark):
     assert sorted(r["doc_id"] for r in without_benchmark(docs, items).collect()) == [3, 4, 5]
 
 
+def test_items_of_a_few_words_drop_no_document(spark):
+    filler = " ".join(words(5, 40))
+    docs = spark.createDataFrame([(1, f"{filler} 42 {filler}", "x"), (2, f"{filler} why is the sky blue {filler}", "y"), (3, filler, None)], "doc_id long, text string, _leak string")
+    items = spark.createDataFrame([(1, "42"), (2, "why is the sky blue"), (3, None), (4, "")], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in contaminated(docs, items).collect()} == {(1, 1), (2, 2)}
+    kept = without_benchmark(docs, items)
+    assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
+
+
 def leaks(spark, items, texts):
     """(document, item, share, same_values) for made-up texts numbered from 0."""
     docs = frame(spark, [(i, t, None, None, 0, "own") for i, t in enumerate(texts)])
