@@ -15,8 +15,10 @@ pair counts are products of the two sides' row counts.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +26,7 @@ from dropledger.functions.expr import count_when, flag_sum, pct, round_half_up
 from dropledger.functions.filters import OrderFilter, in_period
 from dropledger.functions.joins import salted_equi_join
 from dropledger.plans.scope import DEFAULT_SCOPE_SQL
+from dropledger.session import new_run_folder
 from dropledger.sources.company_map import company_keys
 
 SCOPE_SCHEMA = T.StructType(
@@ -48,8 +51,8 @@ def scope_table(spark: SparkSession, flt: OrderFilter, scope_id: int = 0) -> Dat
     return spark.createDataFrame(rows, SCOPE_SCHEMA)
 
 
-def _tag(rows: DataFrame, scopes: DataFrame, date_col: str) -> DataFrame:
-    """Rows joined to every scope whose partner key and period they match.
+def _tag(rows: DataFrame, scopes: DataFrame, *date_cols: str) -> DataFrame:
+    """Rows joined to every scope whose partner key they match, and whose period holds one of their dates.
 
     The overall period and the first and last partner key of all scopes become a
     predicate that the parquet scan applies.
@@ -57,10 +60,11 @@ def _tag(rows: DataFrame, scopes: DataFrame, date_col: str) -> DataFrame:
     row = scopes.agg(F.min("p_from").alias("lo"), F.max("p_to").alias("hi"),
                      F.min("partner").alias("first"), F.max("partner").alias("last")).collect()[0]
     # wall-clock bounds written as text, so the session time zone cannot shift them
-    narrowed = rows.filter(in_period(F.col(date_col), row["lo"], row["hi"]) & F.col("PartnerName").between(row["first"], row["last"]))
+    dated = reduce(or_, [in_period(F.col(c), row["lo"], row["hi"]) for c in date_cols])
+    narrowed = rows.filter(dated & F.col("PartnerName").between(row["first"], row["last"]))
     return salted_equi_join(
         narrowed, scopes, "PartnerName", "partner", "OrderID",
-        extra_condition=lambda b, s: (b[date_col] >= s["p_from"]) & (b[date_col] < s["p_to"]),
+        extra_condition=lambda b, s: reduce(or_, [(b[c] >= s["p_from"]) & (b[c] < s["p_to"]) for c in date_cols]),
     ).drop("partner")
 
 
@@ -157,12 +161,12 @@ FIRST_TIME_NAMES = ["one_ok", "one_any", "first_ok", "one_ok_on_time", "one_ok_d
                     "done_on_time"]
 
 
-def first_time_definitions(orders: DataFrame, stops: DataFrame, scopes: DataFrame, types: tuple[str, ...]) -> DataFrame:
-    po = per_order_figures(orders, stops, scopes)
+def first_time_rules(types: tuple[str, ...]) -> dict[str, Column]:
+    """When an order counts as successful at first, by definition, from the columns of :func:`per_order_figures`."""
     one = F.col("attempts") == 1
     one_ok = one & (F.col("good") == 1)
     done = F.col("done") == 1
-    preds = {
+    return {
         "one_ok": one_ok,
         "one_any": one,
         "first_ok": F.col("first_ok") == 1,
@@ -172,6 +176,10 @@ def first_time_definitions(orders: DataFrame, stops: DataFrame, scopes: DataFram
         "one_ok_types": one_ok & F.col("order_type").isin(list(types)),
         "done_on_time": done & (F.col("deliv") == 1),
     }
+
+
+def first_time_definitions(orders: DataFrame, stops: DataFrame, scopes: DataFrame, types: tuple[str, ...]) -> DataFrame:
+    po, preds = per_order_figures(orders, stops, scopes), first_time_rules(types)
     agg = po.groupBy("scope_id").agg(
         *[F.struct(F.lit(n).alias("definition"), count_when(p).alias("orders")).alias(f"_{i}")
           for i, (n, p) in enumerate(preds.items())]
@@ -367,51 +375,61 @@ def target_scopes(targets: DataFrame, company_map: DataFrame) -> DataFrame:
     )
 
 
-def _order_count_definitions(orders: DataFrame, scopes: DataFrame) -> DataFrame:
-    scoped = orders_in_scopes(orders, scopes.drop("metric"))
-    old = F.col("OrderStatusName").isNotNull() & (F.col("OrderStatusName") != "Cancelled")
-    per_order = scoped.groupBy("scope_id", "OrderID").agg(
-        F.count(F.lit(1)).alias("n"),
+def scoped_orders(orders: DataFrame, scopes: DataFrame, types: tuple[str, ...]) -> DataFrame:
+    """One row per scope and order with all that the definitions ask of the order's rows.
+
+    ``closed`` goes by the completed date, everything else by the order date; an order that lies in the scope by its
+    completed date only has no ``n_rows``."""
+    within = lambda c: F.coalesce((F.col(c) >= F.col("p_from")) & (F.col(c) < F.col("p_to")), F.lit(False))
+    tagged = _tag(orders, scopes, "OrderDate", "OrderCompletedDate").withColumns(
+        {"ordered": within("OrderDate"), "closed_in": within("OrderCompletedDate"), "complete": F.coalesce("OrderStatusCompleteFlag", F.lit(0))})
+    ordered = F.col("ordered")
+    old = ordered & F.col("OrderStatusName").isNotNull() & (F.col("OrderStatusName") != "Cancelled")
+    return tagged.groupBy("scope_id", "OrderID").agg(
+        count_when(ordered).alias("n_rows"),
         count_when(old).alias("n_old"),
-        F.sum("OrderCharges").alias("charges"),
+        count_when(ordered & F.col("OrderTypeName").isin(list(types))).alias("n_typed"),
+        count_when(ordered & (F.col("complete") == 0)).alias("n_open"),
+        F.sum(F.when(ordered, F.col("OrderCharges"))).alias("charges"),
         F.sum(F.when(old, F.col("OrderCharges"))).alias("charges_old"),
-        F.max_by("OrderCharges", "LastUpdated").alias("charges_latest"),
-        flag_sum("OrderStatusCompleteFlag").alias("done"),
-    )
-    agg = per_order.groupBy("scope_id").agg(
-        F.sum("n").alias("every_row"),
-        F.count(F.lit(1)).alias("distinct_orders"),
-        F.sum("n_old").alias("old_rule"),
-        F.sum("charges").alias("s_every_row"),
-        F.sum("charges_latest").alias("s_distinct_orders"),
-        F.sum("charges_old").alias("s_old_rule"),
-        F.sum("done").alias("by_order_date"),
-    )
-    rows = []
-    for metric, pairs in (
-        ("orders", [("every_row", "every_row"), ("distinct_orders", "distinct_orders"), ("old_rule", "old_rule")]),
-        ("sales", [("every_row", "s_every_row"), ("distinct_orders", "s_distinct_orders"),
-                   ("old_rule", "s_old_rule")]),
-        ("completed_orders", [("by_order_date", "by_order_date")]),
-    ):
-        for name, col in pairs:
-            rows.append(F.struct(F.lit(metric).alias("metric"), F.lit(name).alias("definition"),
-                                 F.col(col).cast("double").alias("value")))
-    return agg.select("scope_id", F.inline(F.array(*rows)))
-
-
-def _completed_by_completed_date(orders: DataFrame, scopes: DataFrame) -> DataFrame:
-    scoped = orders_in_scopes(orders, scopes.drop("metric"), date_col="OrderCompletedDate")
-    return scoped.groupBy("scope_id").agg(
-        F.lit("completed_orders").alias("metric"),
-        F.lit("by_completed_date").alias("definition"),
-        flag_sum("OrderStatusCompleteFlag").cast("double").alias("value"),
+        F.max_by("OrderCharges", F.when(ordered, F.col("LastUpdated"))).alias("charges_latest"),
+        F.sum(F.when(ordered, F.col("complete")).otherwise(0)).alias("completed"),
+        F.sum(F.when(F.col("closed_in"), F.col("complete")).otherwise(0)).alias("closed"),
+        F.max(F.when(ordered, F.col("complete"))).alias("done"),
+        F.max(F.when(ordered, F.coalesce("DelOnTimeFlag", F.lit(0)))).alias("deliv"),
+        F.max(F.when(ordered, F.col("OrderTypeName"))).alias("order_type"),
     )
 
 
-def _long(df: DataFrame, metric: str, value_col: str) -> DataFrame:
-    return df.select("scope_id", F.lit(metric).alias("metric"), "definition",
-                     F.col(value_col).cast("double").alias("value"))
+def _values_by_order(found: DataFrame, stops: DataFrame, types: tuple[str, ...]) -> DataFrame:
+    """(scope_id, metric, definition, value) of all definitions that start from the orders, given :func:`scoped_orders`."""
+    n, stopped = F.col("n_rows"), F.coalesce("n_stops", F.lit(0))
+    pairs = {"attempts": n * stopped, "good": n * F.coalesce("s_good", F.lit(0)), "on_time": n * F.coalesce("s_on_time", F.lit(0)),
+             "first_ok": F.coalesce("first_ok", F.lit(0))}
+    rows = found.join(_stop_figures(_relevant_stops(stops, found.where("n_rows > 0"))), "OrderID", "left").withColumns(pairs)
+    alone = F.col("n_stops").isNull()
+    sums = {
+        "orders": {"every_row": F.sum(n), "distinct_orders": count_when(n > 0), "old_rule": F.sum("n_old")},
+        "sales": {"every_row": F.sum("charges"), "distinct_orders": F.sum("charges_latest"), "old_rule": F.sum("charges_old")},
+        "completed_orders": {"by_order_date": F.sum("completed"), "by_completed_date": F.sum("closed")},
+        "total_attempts": {"B_order_date": F.sum("attempts"), "C_order_date_types": F.sum(F.col("n_typed") * stopped)},
+        "first_time": {name: count_when((n > 0) & rule) for name, rule in first_time_rules(types).items()},
+        "no_attempt": {"no_stop": F.sum(F.when(alone, n)), "no_stop_types": F.sum(F.when(alone, F.col("n_typed"))),
+                       "no_stop_open": F.sum(F.when(alone, F.col("n_open"))), "outstanding_flag": F.sum(n * F.col("s_outstanding"))},
+    }
+    named = [(metric, name, value) for metric, values in sums.items() for name, value in values.items()]
+    folded = rows.groupBy("scope_id").agg(*[value.cast("double").alias(f"{metric}/{name}") for metric, name, value in named])
+    return folded.select("scope_id", F.inline(F.array(*[
+        F.struct(F.lit(metric).alias("metric"), F.lit(name).alias("definition"), F.col(f"{metric}/{name}").alias("value")) for metric, name, _ in named])))
+
+
+def _attempts_by_run_date(orders: DataFrame, stops: DataFrame, scopes: DataFrame, types: tuple[str, ...]) -> DataFrame:
+    """(scope_id, metric, definition, value) of the attempts' own partners and run dates."""
+    run = stops_in_scopes(stops, scopes).groupBy("scope_id", "OrderID").agg(F.count(F.lit(1)).alias("n"))
+    typed = run.join(orders.filter(F.col("OrderTypeName").isin(list(types))).select("OrderID"), "OrderID")
+    total = lambda rows, name: rows.groupBy("scope_id").agg(
+        F.lit("total_attempts").alias("metric"), F.lit(name).alias("definition"), F.sum("n").cast("double").alias("value"))
+    return total(run, "A_run_date").unionByName(total(typed, "D_run_date_types"))
 
 
 def definition_values(orders: DataFrame, stops: DataFrame, company_map: DataFrame, targets: DataFrame,
@@ -419,22 +437,17 @@ def definition_values(orders: DataFrame, stops: DataFrame, company_map: DataFram
     """Every target with every competing definition of its metric, that definition's
     value and whether it equals the expected figure exactly.
 
+    The orders of all targets' scopes are folded in one pass and stored in the work folder.
     Without rows in scope counts are 0 and sales null; null matches nothing."""
     scopes = target_scopes(targets, company_map)
 
-    def for_metric(*names):
-        return scopes.filter(F.col("metric").isin(list(names))).drop("metric")
-
-    values = (
-        _order_count_definitions(orders, scopes.filter(F.col("metric").isin("orders", "sales", "completed_orders")))
-        .unionByName(_completed_by_completed_date(orders, scopes.filter(F.col("metric") == "completed_orders")))
-        .unionByName(_long(attempt_definitions(orders, stops, for_metric("total_attempts"), types),
-                           "total_attempts", "attempts"))
-        .unionByName(_long(first_time_definitions(orders, stops, for_metric("first_time"), types),
-                           "first_time", "orders"))
-        .unionByName(_long(no_attempt_definitions(orders, stops, for_metric("no_attempt"), types),
-                           "no_attempt", "orders"))
-    )
+    spark = orders.sparkSession
+    # stored once, as all definitions start from it
+    found, folder = scoped_orders(orders, scopes.drop("metric"), types), f"{new_run_folder(spark, 'definitions')}/orders"
+    found.write.parquet(folder)
+    found = spark.read.schema(found.schema).parquet(folder)
+    values = _values_by_order(found, stops, types).unionByName(
+        _attempts_by_run_date(orders, stops, scopes.where("metric = 'total_attempts'").drop("metric"), types))
     # every definition of a target's metric has a row, also where its scope has none
     names = F.create_map(*[x for metric, names in DEFINITIONS.items()
                            for x in (F.lit(metric), F.array(*map(F.lit, names)))])

@@ -177,8 +177,8 @@ def dashboard_overview(spark: SparkSession, base: str) -> DataFrame:
     )
     orders = _orders(spark, base)
     missing = unavailable_fields(orders)
-    parts = overview.dashboard_parts(conform_orders(orders) if missing else orders, _stops(spark, base), flt.adapt_to(missing),
-                                     by_order_date=bool(missing & {"o_confirmedDate", "o_completedDate"}))
+    parts = dashboards.company_dashboard(conform_orders(orders) if missing else orders, _stops(spark, base), flt.adapt_to(missing),
+                                         by_order_date=bool(missing & {"o_confirmedDate", "o_completedDate"}))
     return overview.dashboard_document(parts, request)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dropledger.functions.filters import OrderFilter, year_period
 from dropledger.operators import overview, reports
-from dropledger.plans.dashboards import publish_dashboards
+from dropledger.plans.dashboards import company_dashboard, publish_dashboards
 from dropledger.sources.company_map import load_company_map
 
 
@@ -45,6 +45,18 @@ def test_same_as_single_dashboards(spark, odd_dir, tmp_path, by_order_date, firs
             assert values(mine) == values(single) or (not mine and not any(r[1] for r in single))
 
 
+@pytest.mark.parametrize("request_", [{}, {"month": 3, "excluded": ("Cancelled",)}, {"service": "Nobody has this"}], ids=str)
+def test_one_pass_gives_the_blocks_of_separate_reports(spark, odd_dir, request_):
+    orders, stops, raw = read(spark, odd_dir)
+    for entry in load_company_map(raw).where(F.size("sql_keys") > 0).orderBy("map_ordinal").limit(2).collect():
+        flt = OrderFilter.for_year(entry["sql_keys"], 2025, **request_)
+        found, single = company_dashboard(orders, stops, flt), overview.dashboard_parts(orders, stops, flt)
+        assert found.keys() == single.keys()
+        for name, part in single.items():
+            assert found[name].columns == part.columns, name
+            assert values(found[name].collect()) == values(part.collect()), name
+
+
 def test_a_failing_company_leaves_the_others_alone(spark, small_dir, tmp_path):
     orders, stops, raw = read(spark, small_dir)
     cmap = load_company_map(raw)
