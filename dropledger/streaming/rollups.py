@@ -21,6 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dropledger.functions.expr import flag_sum
 
+#: Batches after which a running query folds those before into one table.
+COMPACT_EVERY = 32
+
 ORDER_GRAIN = ("partner", "year", "month")
 
 STOP_FLAGS = (
@@ -74,9 +77,12 @@ def _union(frames):
     return out
 
 
-def _batch_writer(path: str, fold):
+def _batch_writer(path: str, fold, compact=None):
+    """Writes a batch's partial table and from time to time calls ``compact(spark)``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         fold(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        if compact and (batch_id + 1) % COMPACT_EVERY == 0:
+            compact(batch.sparkSession)
 
     return write
 
@@ -118,7 +124,8 @@ def start_orders_rollup(stream: DataFrame, out_dir: str, available_now: bool = T
     sums of every row, and counts of (partner, month, OrderID) keys seen for
     the first time."""
     grain = _order_grain(stream)
-    sums = _run(grain, _batch_writer(f"{out_dir}/sums", _fold_sums), f"{out_dir}/_checkpoints/sums", available_now)
+    sums = _run(grain, _batch_writer(f"{out_dir}/sums", _fold_sums, lambda spark: compact_orders_rollup(spark, out_dir, keep=1)),
+                f"{out_dir}/_checkpoints/sums", available_now)
     firsts = grain.select(*ORDER_GRAIN, "OrderID").dropDuplicates([*ORDER_GRAIN, "OrderID"])
     news = _run(firsts, _batch_writer(f"{out_dir}/new_orders", _fold_new_orders), f"{out_dir}/_checkpoints/orders",
                 available_now)
@@ -158,8 +165,10 @@ def read_orders_rollup(spark: SparkSession, out_dir: str) -> DataFrame:
     ).filter(F.col("rows") > 0)
 
 
-def compact_orders_rollup(spark: SparkSession, out_dir: str) -> int:
-    """Fold every batch written by both queries into ``compacted/upto=<id>``.
+def compact_orders_rollup(spark: SparkSession, out_dir: str, keep: int = 0) -> int:
+    """Fold every batch written by both queries into ``compacted/upto=<id>``, but for the last ``keep``.
+
+    While the queries run, the last batch is kept, as a restarted query writes it again.
 
     Readers then take the newest compacted table and only later batch folders,
     so reading stays proportional to the rollup, not to the number of batches.
@@ -169,7 +178,7 @@ def compact_orders_rollup(spark: SparkSession, out_dir: str) -> int:
     news = _listed_ids(spark, f"{out_dir}/new_orders", "batch_id")
     if not sums or not news:
         return _latest_compaction(spark, out_dir)
-    upto = min(sums[-1], news[-1])
+    upto = min(sums[-1], news[-1]) - keep
     if upto <= _latest_compaction(spark, out_dir):
         return upto
     _order_partials(spark, out_dir, upto).write.mode("overwrite").parquet(f"{out_dir}/compacted/upto={upto}")
@@ -187,8 +196,8 @@ def _fold_outcomes(batch: DataFrame) -> DataFrame:
 def start_stop_outcomes(stream: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
     """Count each StopID once (its copies are identical), per run day."""
     firsts = stream.select("StopID", "RunDate", *[src for _, src in STOP_FLAGS]).dropDuplicates(["StopID"])
-    return _run(firsts, _batch_writer(f"{out_dir}/counts", _fold_outcomes), f"{out_dir}/_checkpoints/stops",
-                available_now)
+    return _run(firsts, _batch_writer(f"{out_dir}/counts", _fold_outcomes, lambda spark: compact_stop_outcomes(spark, out_dir, keep=1)),
+                f"{out_dir}/_checkpoints/stops", available_now)
 
 
 def _stop_partials(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
@@ -210,13 +219,14 @@ def read_stop_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
     return _stop_partials(spark, out_dir)
 
 
-def compact_stop_outcomes(spark: SparkSession, out_dir: str) -> int:
+def compact_stop_outcomes(spark: SparkSession, out_dir: str, keep: int = 0) -> int:
     """Fold every written batch into ``compacted/upto=<id>`` (see compact_orders_rollup)."""
     ids = _listed_ids(spark, f"{out_dir}/counts", "batch_id")
-    if not ids or ids[-1] <= _latest_compaction(spark, out_dir):
+    upto = ids[-1] - keep if ids else -1
+    if upto <= _latest_compaction(spark, out_dir):
         return _latest_compaction(spark, out_dir)
-    _stop_partials(spark, out_dir, ids[-1]).write.mode("overwrite").parquet(f"{out_dir}/compacted/upto={ids[-1]}")
-    return ids[-1]
+    _stop_partials(spark, out_dir, upto).write.mode("overwrite").parquet(f"{out_dir}/compacted/upto={upto}")
+    return upto
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

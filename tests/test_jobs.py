@@ -68,6 +68,27 @@ def test_upsert_is_order_free_and_idempotent(spark, small_dir):
     assert len(got) == orders.select("OrderID").distinct().count()
 
 
+def test_a_small_batch_writes_only_its_own_orders(spark, small_dir, monkeypatch):
+    orders = tables.read_table(spark, small_dir, tables.ORDERS)
+    table = new_run_folder(spark, "upsert-small") + "/t"
+    jobs.upsert_current_orders(orders, table, buckets=2)
+    want = {r["OrderID"]: r for r in jobs.read_current_orders(spark, table, orders.columns).collect()}
+    some = [r for i, r in sorted(want.items())[:3]]
+    # made-up later versions of a few orders, and an earlier one that must not win
+    later = [r.asDict() | {"LastUpdated": r["LastUpdated"] + dt.timedelta(days=n), "OrderStatusName": f"made up {n}"} for r, n in zip(some, (1, 2, -900), strict=True)]
+    jobs.upsert_current_orders(spark.createDataFrame(later, orders.schema), table, buckets=2)
+    added = [f for folders in jobs.current_buckets(spark, table).values() for f in folders[1:]]
+    assert added and spark.read.parquet(*added).count() == 3
+    want |= {r["OrderID"]: spark.createDataFrame([r], orders.schema).first() for r in later[:2]}
+    monkeypatch.setattr(jobs, "MERGE_AFTER", 1)
+    for merged in (False, True):
+        assert {r["OrderID"]: r for r in jobs.read_current_orders(spark, table, orders.columns).collect()} == want
+        assert sorted(r["OrderID"] for r in jobs.read_current_orders(spark, table, ["OrderID"]).collect()) == sorted(want)
+        if not merged:
+            jobs.upsert_current_orders(orders, table, buckets=2)
+    assert sum(len(f) for f in jobs.current_buckets(spark, table).values()) <= 3
+
+
 def test_refresh_rebuilds_only_touched_months(spark, small_dir):
     orders = tables.read_table(spark, small_dir, tables.ORDERS)
     cube_path = new_run_folder(spark, "refresh-test")

@@ -82,3 +82,14 @@ def test_compaction_keeps_the_result(spark, sf_dir, duck):
     sr.compact_orders_rollup(spark, order_out)
     assert assert_same(sr.read_stop_outcomes(spark, out), duck, sr.STOPS_STREAM_OUTCOMES_SQL) > 0
     assert assert_same(sr.read_orders_rollup(spark, order_out), duck, sr.ORDERS_STREAM_ROLLUP_SQL) > 0
+
+
+def test_running_queries_compact_their_batches(spark, sf_dir, duck, monkeypatch):
+    monkeypatch.setattr(sr, "COMPACT_EVERY", 2)
+    source, out = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-out-")
+    _split_into_files(f"{sf_dir}/wms_stops.parquet", source, "wms_stops", 4)
+    # less than a file, so each file is a batch
+    stream = table_stream(spark, source, "wms_stops", tables.STOPS_SCHEMA, batch_bytes=1)
+    sr.await_all([sr.start_stop_outcomes(stream, out)])
+    assert {f for f in os.listdir(f"{out}/compacted") if f.startswith("upto=")} == {"upto=0", "upto=2"}
+    assert assert_same(sr.read_stop_outcomes(spark, out), duck, sr.STOPS_STREAM_OUTCOMES_SQL) > 0
