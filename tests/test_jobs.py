@@ -89,6 +89,15 @@ def test_a_small_batch_writes_only_its_own_orders(spark, small_dir, monkeypatch)
     assert sum(len(f) for f in jobs.current_buckets(spark, table).values()) <= 3
 
 
+def test_tables_without_additions_are_still_read(spark, small_dir):
+    orders = tables.read_table(spark, small_dir, tables.ORDERS).dropDuplicates(["OrderID"])
+    table = new_run_folder(spark, "upsert-earlier") + "/t"
+    bucket = F.pmod(F.xxhash64("OrderID"), F.lit(2)).cast("int")
+    orders.withColumn("bucket", bucket).write.partitionBy("bucket").parquet(f"{table}/version=2024")
+    jobs.upsert_current_orders(orders.limit(3), table, buckets=2)
+    assert jobs.read_current_orders(spark, table, ["OrderID"]).count() == orders.count()
+
+
 def test_refresh_rebuilds_only_touched_months(spark, small_dir):
     orders = tables.read_table(spark, small_dir, tables.ORDERS)
     cube_path = new_run_folder(spark, "refresh-test")
