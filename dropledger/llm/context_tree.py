@@ -3,13 +3,14 @@
 A byte is coded as eight binary decisions. For each decision and each context of
 up to five preceding bytes, the bits seen there in training give a
 Krichevsky-Trofimov estimate; context-tree weighting mixes the estimates of all
-context lengths, each weighted by how well it has coded the training data below
-it. Contexts of less than two bytes always split, as so many bits are seen there
-that no weight would be left to them.
+context lengths, none included, each weighted by how well it has coded the
+training data below it.
 
 The tree grows with the corpus and is never in one place: the subtrees of the
-last two context bytes are independent, so each task builds those of its bucket
-and answers, for every chunk of documents, what the bytes in it cost
+last two context bytes are independent, so each task builds those of its bucket.
+The nodes above them, for contexts of one byte or none, are at most 65,535 however
+large the corpus is: they are summed over all buckets, and each bucket gets them
+to answer, for every chunk of documents, what the bytes in it cost
 (:mod:`dropledger.llm.exchange`). Word counts for the base line go the same way.
 
 Letters A-Z are lower-cased. Null texts are empty. Each text has an end mark, which is scored.
@@ -17,15 +18,20 @@ Letters A-Z are lower-cased. Null texts are empty. Each text has an end mark, wh
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropledger.llm.exchange import by_bucket, deal, groups, in_order
-from dropledger.llm.shared import ddl, rows_table
+from dropledger.llm.shared import ddl, rows_table, spread
 from dropledger.llm.textarrays import Texts, Words, grams, mix
 
+#: The longest contexts, and the shortest that have a subtree of their own.
 DEPTH, SHALLOWEST = 5, 2
 END = 255  # no byte of UTF-8
 #: Stands for the end of a text among the names of words.
@@ -43,56 +49,84 @@ def lowered(texts: Texts) -> Texts:
     return texts
 
 
-def cut(gram: np.ndarray, depth: int, bits: int) -> np.ndarray:
-    """The tree node that decides a byte's next bit: its last ``depth`` context bytes and its first ``bits`` bits."""
-    context = gram >> np.uint64(8 * (DEPTH - depth) + 8)
-    return context << np.uint64(8) | np.uint64(1 << bits) | (gram & np.uint64(255)) >> np.uint64(8 - bits)
+@dataclass
+class Nodes:
+    """Tree nodes of one context length: how often a zero and a one came there in training, and the logarithm
+    of the weighted probability of all these bits. A node without training has the probability 1."""
 
+    zeros: np.ndarray
+    ones: np.ndarray
+    below: np.ndarray | None = None  # the sum of the children's weighted logarithms; the longest contexts have none
 
-def code(gram: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """log10 of the probability of each distinct gram's byte in its context, where n is how often training has the gram."""
-    total = np.zeros(len(gram))
-    trained = n > 0
-    seen, count = gram[trained], n[trained].astype(float)
+    def __post_init__(self):
+        own = log_gamma(self.zeros + 0.5) + log_gamma(self.ones + 0.5) - log_gamma(self.zeros + self.ones + 1) - np.log(np.pi)
+        own[self.zeros + self.ones == 0] = 0
+        # half for this node's own estimate, half for its children's
+        self.weighted = own if self.below is None else np.logaddexp(own, self.below) - np.log(2)
+        self.weight = np.ones(len(own)) if self.below is None else np.exp(own - np.log(2) - self.weighted)
+
+    def mixed(self, at: np.ndarray, bit: np.ndarray, longer: np.ndarray | float) -> np.ndarray:
+        """The probability of a bit at each of the given nodes, from that by longer contexts."""
+        own = ((np.array([self.zeros, self.ones]) + 0.5) / (self.zeros + self.ones + 1))[bit, at]
+        return longer + self.weight[at] * (own - longer)
+
+
+def subtrees(gram: np.ndarray, n: np.ndarray) -> Iterator[tuple[list[tuple[Nodes, np.ndarray, np.ndarray]], np.ndarray, np.ndarray]]:
+    """For each of a byte's bits, the trees over the distinct, sorted grams, from the longest contexts up to those of two bytes.
+
+    A context length has its nodes, the node of each gram cut to this length, and the index of every whole gram among the
+    cut ones. Then come, for the cut grams and for the nodes of two bytes, the node above: its name is made of the last
+    context byte and the bits before this one."""
+    levels = [(gram, n.astype(float), np.arange(len(gram)), np.arange(len(gram)))]
+    for _ in range(DEPTH - SHALLOWEST):
+        longer, count, _, index = levels[-1]
+        keys, up = distinct(longer >> np.uint64(16) << np.uint64(8) | longer & np.uint64(255))
+        levels.append((keys, np.bincount(up, weights=count, minlength=len(keys)), up, up[index]))
     for bits in range(8):
-        bit, asked = seen >> np.uint64(7 - bits) & np.uint64(1), (gram >> np.uint64(7 - bits) & np.uint64(1)).astype(bool)
-        nodes = []
-        for depth in range(DEPTH, SHALLOWEST - 1, -1):
-            keys, index = np.unique(cut(seen, depth, bits), return_inverse=True)
-            ones = np.bincount(index, weights=count * bit, minlength=len(keys))
-            zeros = np.bincount(index, weights=count, minlength=len(keys)) - ones
-            own = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
-            if not nodes:
-                weighted, weight = own, np.ones(len(keys))
-            else:  # half for this node's own estimate, half for its children's
-                first = groups(below_index[order := np.argsort(below_index, kind="stable")])
-                parent = index[order[first]]
-                below = np.bincount(parent, weights=weighted, minlength=len(keys))
-                weighted = np.logaddexp(own, below) - np.log(2)
-                weight = np.exp(own - np.log(2) - weighted)
-            below_index = index
-            nodes.append((keys, zeros, ones, weight))
-        chance, found_below = np.full(len(gram), 0.5), np.zeros(len(gram), bool)
-        for depth, (keys, zeros, ones, weight) in zip(range(DEPTH, SHALLOWEST - 1, -1), nodes, strict=True):
-            if not len(keys):
-                break
-            key = cut(gram, depth, bits)
-            at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-            found = keys[at] == key
-            own = (np.where(asked, ones[at], zeros[at]) + 0.5) / (zeros[at] + ones[at] + 1)
-            chance = np.where(found, np.where(found_below, weight[at] * own + (1 - weight[at]) * chance, own), chance)
-            found_below = found
+        nodes, below = [], None
+        for keys, count, up, index in levels:
+            start = groups(keys >> np.uint64(8 - bits))
+            node = spread(np.arange(len(start)), start, len(keys))
+            ones = np.bincount(node, weights=count * (keys >> np.uint64(7 - bits) & np.uint64(1)), minlength=len(start))
+            if nodes:
+                below = np.bincount(node[up[first]], weights=nodes[-1][0].weighted, minlength=len(start))
+            nodes.append((Nodes(np.bincount(node, weights=count, minlength=len(start)) - ones, ones, below), node, index))
+            first = start
+        above = (keys >> np.uint64(16) << np.uint64(8) | np.uint64(1 << bits) | (keys & np.uint64(255)) >> np.uint64(8 - bits)).astype(np.int64)
+        yield nodes, above, above[first]
+
+
+def sums_above(gram: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """What the grams' trees add to the nodes above them: zeros, ones and weighted logarithms of each of 65,536 nodes."""
+    total = np.zeros((3, 1 << 16))
+    for nodes, _, above in subtrees(gram, n):
+        top = nodes[-1][0]
+        total += [np.bincount(above, weights=x, minlength=1 << 16) for x in (top.zeros, top.ones, top.weighted)]
+    return total
+
+
+def code(gram: np.ndarray, n: np.ndarray, above: np.ndarray | None = None) -> np.ndarray:
+    """log10 of the probability of each byte in its context, for distinct, sorted grams, where n is how often training has
+    each. ``above`` has the sums of all trees (:func:`sums_above`) if these grams are only some of the corpus's."""
+    one_byte = Nodes(*(sums_above(gram, n) if above is None else above))
+    none = Nodes(*(x.reshape(256, 256).sum(axis=0) for x in (one_byte.zeros, one_byte.ones, one_byte.weighted)))
+    total = np.zeros(len(gram))
+    for bits, (nodes, last, _) in enumerate(subtrees(gram, n)):
+        bit, index = (gram >> np.uint64(7 - bits) & np.uint64(1)).astype(np.int64), nodes[-1][2]
+        chance = 0.5
+        for level, node, at in [*nodes, (one_byte, last, index), (none, last & 255, index)]:
+            chance = level.mixed(node[at], bit, chance)
         total += np.log10(chance)
     return total
 
 
-def counted(names: np.ndarray, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct names, and how many of each are in training."""
-    keys = np.unique(names)
-    known, n = np.unique(names[training], return_counts=True)
-    count = np.zeros(len(keys), np.uint32)
-    count[np.searchsorted(keys, known)] = n
-    return keys, count
+def distinct(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct names, sorted, and the index of every name among them."""
+    index, keys = pd.factorize(names)
+    order = np.argsort(keys)
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.arange(len(keys))
+    return keys[order], place[index]
 
 
 def planes(keys: np.ndarray, width: int) -> bytes:
@@ -128,27 +162,55 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     def learned(table: pa.Table) -> np.ndarray:
         return table["rest"].combine_chunks().field("training").to_numpy(zero_copy_only=False)
 
+    def names_and_counts(table: pa.Table, kind: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+        """A bucket's distinct names, how often training has each, the index of every asked name, and how many each chunk asks."""
+        each = [unplanes(x, 6 if kind == "bytes" else 8) for x in table["names"].to_pylist()]
+        keys, index = distinct(np.concatenate(each))
+        n = np.bincount(index, weights=np.concatenate([unplanes(x, 4) for x in table["counts"].to_pylist()]))
+        return keys, n, index, [len(x) for x in each]
+
+    def add_up(table: pa.Table) -> pa.Table:
+        keys, n, *_ = names_and_counts(table, "bytes")
+        sums = sums_above(keys[n > 0], n[n > 0])
+        node = np.flatnonzero(sums[0] + sums[1])
+        return pa.table({"node": node.astype(np.int32), "zeros": sums[0, node], "ones": sums[1, node], "weighted": sums[2, node]})
+
+    answered = "chunk long, bucket int, kind string, found binary, tokens long, kinds long"
+
+    def answer(table: pa.Table, kind: str, look_up: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> pa.Table:
+        keys, n, index, sizes = names_and_counts(table, kind)
+        parts = np.split(look_up(keys, n)[index].astype(np.float32 if kind == "bytes" else np.float64), np.cumsum(sizes)[:-1])
+        first = np.arange(len(sizes)) == 0  # one row for each bucket carries its sums
+        return pa.table({"chunk": table["chunk"], "bucket": table["bucket"], "kind": pa.array([kind] * len(sizes)), "found": pa.array([x.tobytes() for x in parts], pa.binary()),
+                         "tokens": pa.array(np.where(first, n.sum(), 0).astype(np.int64)), "kinds": pa.array(np.where(first, (n > 0).sum(), 0).astype(np.int64))})
+
+    def answer_bytes(table: pa.Table, above: pa.Table) -> pa.Table:
+        if not len(table):  # nobody asks this bucket
+            return pa.table({"chunk": pa.array([], pa.int64()), "bucket": pa.array([], pa.int32()), "kind": pa.array([], pa.string()),
+                             "found": pa.array([], pa.binary()), "tokens": pa.array([], pa.int64()), "kinds": pa.array([], pa.int64())})
+        sums = np.zeros((3, 1 << 16))
+        sums[:, above["node"].combine_chunks().flatten().to_numpy()] = [above[c].combine_chunks().flatten().to_numpy() for c in ("zeros", "ones", "weighted")]
+        return answer(table, "bytes", lambda keys, n: code(keys, n, sums))
+
     def answers(kind: str) -> DataFrame:
         def ask(table: pa.Table) -> pa.Table:
             chunk, table = table["chunk"][0].as_py(), in_order(table)
             names, doc, width = names_of(kind, lowered(Texts(table["text"])))
-            keys, n = counted(names, learned(table)[doc])
+            keys, index = distinct(names)
+            n = np.bincount(index, weights=learned(table)[doc], minlength=len(keys)).astype(np.uint32)
             order, bound = by_bucket(dealt_by(kind, keys), buckets)
             return rows_table([(chunk, b, planes(keys[i], width), planes(n[i], 4))
                                for b in range(buckets) if len(i := order[bound[b]:bound[b + 1]])], "chunk bucket names counts")
 
-        def answer(table: pa.Table) -> pa.Table:
-            each = [unplanes(x, 6 if kind == "bytes" else 8) for x in table["names"].to_pylist()]
-            keys, index = np.unique(np.concatenate(each), return_inverse=True)
-            n = np.bincount(index, weights=np.concatenate([unplanes(x, 4) for x in table["counts"].to_pylist()]))
-            out = (code(keys, n) if kind == "bytes" else n)[index]
-            parts = np.split(out.astype(np.float32 if kind == "bytes" else np.float64), np.cumsum([len(x) for x in each])[:-1])
-            first = np.arange(len(each)) == 0  # one row for each bucket carries its sums
-            return pa.table({"chunk": table["chunk"], "bucket": table["bucket"], "kind": pa.array([kind] * len(each)), "found": pa.array([x.tobytes() for x in parts], pa.binary()),
-                             "tokens": pa.array(np.where(first, n.sum(), 0).astype(np.int64)), "kinds": pa.array(np.where(first, (n > 0).sum(), 0).astype(np.int64))})
-
         asked = dealt.groupBy("chunk").applyInArrow(ask, ddl("chunk bucket names counts"))
-        return asked.groupBy("bucket").applyInArrow(answer, "chunk long, bucket int, kind string, found binary, tokens long, kinds long")
+        if kind == "words":
+            return asked.groupBy("bucket").applyInArrow(lambda t: answer(t, kind, lambda keys, n: n), answered)
+        # sums of fractions as decimals do not depend on their order, so reruns agree
+        above = asked.groupBy("bucket").applyInArrow(add_up, "node int, zeros double, ones double, weighted double").groupBy("node").agg(
+            *[F.sum(F.col(c).cast("decimal(28,9)")).cast("double").alias(c) for c in ("zeros", "ones", "weighted")])
+        above = dealt.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket")).join(
+            F.broadcast(above.agg(*[F.collect_list(c).alias(c) for c in above.columns])))
+        return asked.groupBy("bucket").cogroup(above.groupBy("bucket")).applyInArrow(answer_bytes, answered)
 
     def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
         table = in_order(table)
@@ -156,7 +218,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         sums = {}
         for kind, number in (("bytes", np.float32), ("words", np.float64)):
             names, doc, _ = names_of(kind, texts)
-            keys, index = np.unique(names, return_inverse=True)
+            keys, index = distinct(names)
             order, bound = by_bucket(dealt_by(kind, keys), buckets)
             found = np.zeros(len(keys))
             for b, k, x in zip(*(answers[c].to_pylist() for c in ("bucket", "kind", "found")), strict=True):

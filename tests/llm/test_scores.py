@@ -52,6 +52,31 @@ def test_scores(spark):
     assert all(r["score"] < 0 and r["train_tokens"] == counts.total() for r in got)
 
 
+def test_scores_mix_all_context_lengths(spark):
+    texts = ["abab cab", "Cabba", "", "xbq", None, "é a", "bbbbb"]  # made up; the last three bring contexts that training lacks
+    training, end = range(4), b"\xff"
+    data = [(t or "").lower().encode() + end for t in texts]
+    decisions = lambda x: [((end * 5 + x)[i:i + 5], f"{x[i]:08b}"[:b], int(f"{x[i]:08b}"[b])) for i in range(len(x)) for b in range(8)]
+    seen = [d for i in training for d in decisions(data[i])]
+
+    def probability(bits: list, length: int = 0) -> float:
+        """Of bits with their contexts, by the definition: half an own estimate, half the product of the longer contexts'."""
+        own, n = 1.0, [0, 0]
+        for _, bit in bits:
+            own *= (n[bit] + 0.5) / (sum(n) + 1)
+            n[bit] += 1
+        longer = {c[4 - length:] for c, _ in bits} if length < 5 else []
+        return (own + math.prod(probability([x for x in bits if x[0][4 - length:] == c], length + 1) for c in longer)) / 2 if longer else own
+
+    def cost(context: bytes, before: str, bit: int) -> float:
+        known = [(c, x) for c, b, x in seen if b == before]
+        return math.log10(probability([*known, (context, bit)]) / (probability(known) if known else 1))
+
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in score_texts(docs, F.col("doc_id").isin(*training)).collect()}
+    assert got == pytest.approx({i: sum(cost(*d) for d in decisions(x)) for i, x in enumerate(data)}, rel=1e-5)
+
+
 def test_probabilities_add_up():
     import numpy as np
 
