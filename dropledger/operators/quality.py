@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from dropledger.functions.filters import ts_literal
 from dropledger.operators.overview import combine_single_rows
@@ -82,96 +83,99 @@ def row_problems(orders: DataFrame) -> F.Column:
     )
 
 
+def folded(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with ``_copies`` = how many rows it stands for (a partial aggregate,
+    so even a row copied a huge number of times is folded map-side)."""
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+
 def ingest_checks(orders: DataFrame, stops: DataFrame) -> DataFrame:
-    """One row per check with the number of failing rows or ids."""
+    """One row per check with the number of failing rows or ids, from :func:`folded` orders and :func:`judged_stops`."""
+    def rows_where(condition: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("_copies"))), F.lit(0))
+
+    beyond_first = rows_where(F.lit(True)) - F.count(F.lit(1))
     order_rows = orders.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count(F.when(F.col("OrderDate").isNull(), 1)).alias("null_order_date"),
-        F.count(F.when(F.col("OrderDate") < ts_literal(EARLIEST_PLAUSIBLE_DATE), 1)).alias("pre_2000_order_date"),
-        F.count(F.when(F.col("PartnerName").isNull() | (F.trim("PartnerName") == ""), 1)).alias(
-            "null_or_blank_partner"),
+        rows_where(F.col("OrderDate").isNull()).alias("null_order_date"),
+        rows_where(F.col("OrderDate") < ts_literal(EARLIEST_PLAUSIBLE_DATE)).alias("pre_2000_order_date"),
+        rows_where(F.col("PartnerName").isNull() | (F.trim("PartnerName") == "")).alias("null_or_blank_partner"),
+        beyond_first.alias("exact_duplicate_order_rows"),
     )
-    distinct_orders = orders.distinct().agg(F.count(F.lit(1)).alias("_distinct_rows"))
-    versions = (
-        orders.groupBy("OrderID").agg(F.count_distinct("LastUpdated").alias("v"))
-        .agg(F.count(F.when(F.col("v") > 1, 1)).alias("orders_with_versions"))
+    stop_rows = stops.agg(
+        beyond_first.alias("exact_duplicate_stop_rows"),
+        F.count_distinct(F.when(F.col("reason") == "orphan_stop", F.col("StopID"))).alias("orphan_stops"),
+        F.count_distinct(F.when(contradictory(), F.col("StopID"))).alias("contradictory_stops"),
     )
-    stop_rows = stops.agg(F.count(F.lit(1)).alias("_stop_rows"))
-    distinct_stops = stops.distinct().agg(F.count(F.lit(1)).alias("_distinct_stops"))
-    order_ids = orders.select("OrderID").distinct()
-    stop_keys = stops.select("StopID", "OrderID").distinct()
-    orphans = stop_keys.join(order_ids, "OrderID", "left_anti").agg(
-        F.count_distinct("StopID").alias("orphan_stops"))
-    lonely = order_ids.join(stops.select("OrderID"), "OrderID", "left_anti").agg(
-        F.count(F.lit(1)).alias("orders_without_stops"))
-    contradictory = stops.filter(
-        (F.col("StopStatusCompleteFlag") == 1) & (F.col("StopStatusFailedFlag") == 1)
-    ).agg(F.count_distinct("StopID").alias("contradictory_stops"))
-
-    row = combine_single_rows(order_rows, distinct_orders, versions, stop_rows, distinct_stops, orphans, lonely,
-                              contradictory)
-    row = row.withColumns({
-        "exact_duplicate_order_rows": F.col("_rows") - F.col("_distinct_rows"),
-        "exact_duplicate_stop_rows": F.col("_stop_rows") - F.col("_distinct_stops"),
-    })
+    attempted = stops.select("OrderID").distinct().withColumn("_attempted", F.lit(True))
+    order_ids = (
+        orders.groupBy("OrderID").agg((F.min("LastUpdated") < F.max("LastUpdated")).alias("_versions"))
+        .join(attempted, "OrderID", "left")
+        .agg(F.count(F.when(F.col("_versions"), 1)).alias("orders_with_versions"),
+             F.count(F.when(F.col("_attempted").isNull(), 1)).alias("orders_without_stops"))
+    )
+    row = combine_single_rows(order_rows, stop_rows, order_ids)
     return row.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("failing")) for c in INGEST_CHECKS
     ])))
 
 
-def quarantine_and_accept(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(quarantined rows, accepted rows).
+def split_rows(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(quarantined rows, accepted rows) of folded rows with a ``reason``, which is null for good ones.
 
-    Identical rows are counted first (a partial aggregate, so even a row copied
-    a huge number of times is folded map-side).  The quarantine keeps each
-    distinct bad row once with ``rows`` = how many copies it stood for and its
-    reason; exact copies of a good row beyond the first are quarantined the
-    same way as 'exact_duplicate'.  Versions of an order are kept.
+    The quarantine keeps each distinct bad row once with ``rows`` = how many
+    copies it stood for and its reason; exact copies of a good row beyond the
+    first are quarantined the same way as 'exact_duplicate'.
     """
-    counted = orders.groupBy(*orders.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    reason = row_problems(counted)
-    bad = counted.filter(reason.isNotNull()).select(
-        *orders.columns, reason.alias("reason"), F.col("_copies").alias("rows"))
-    dupes = counted.filter(reason.isNull() & (F.col("_copies") > 1)).select(
-        *orders.columns, F.lit("exact_duplicate").alias("reason"), (F.col("_copies") - 1).alias("rows"))
-    accepted = counted.filter(reason.isNull()).drop("_copies")
-    return bad.unionByName(dupes), accepted
-
-
-def split_stops(stops: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(quarantined rows, accepted rows) of the attempts: those without an order and those both complete and
-    failed are quarantined, as are exact copies beyond the first. ``rows`` is how many rows one stands for."""
-    counted = stops.groupBy(*stops.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    judged = counted.join(orders.select("OrderID", F.lit(True).alias("_known")).distinct(), "OrderID", "left")
-    reason = F.when(F.col("_known").isNull(), F.lit("orphan_stop")).when(
-        (F.col("StopStatusCompleteFlag") == 1) & (F.col("StopStatusFailedFlag") == 1), F.lit("contradictory_stop"))
-    judged = judged.select(*stops.columns, "_copies", reason.alias("reason"))
-    bad = judged.where("reason is not null").withColumn("rows", F.col("_copies")).drop("_copies")
-    copies = judged.where("reason is null and _copies > 1").withColumns({"reason": F.lit("exact_duplicate"), "rows": F.col("_copies") - 1}).drop("_copies")
-    return bad.unionByName(copies), judged.where("reason is null").select(*stops.columns)
+    good, copies = F.col("reason").isNull(), F.col("_copies")
+    quarantined = judged.filter(~good | (copies > 1)).withColumns({
+        "reason": F.coalesce("reason", F.lit("exact_duplicate")), "rows": F.when(good, copies - 1).otherwise(copies)})
+    return quarantined.drop("_copies"), judged.filter(good).drop("_copies", "reason")
+
+
+def contradictory() -> F.Column:
+    return (F.col("StopStatusCompleteFlag") == 1) & (F.col("StopStatusFailedFlag") == 1)
+
+
+def judged_stops(stops: DataFrame, orders: DataFrame) -> DataFrame:
+    """Folded attempts with the reason why they are quarantined: no order has their id, or they are both complete and failed."""
+    known = orders.select("OrderID").distinct().withColumn("_known", F.lit(True))
+    reason = F.when(F.col("_known").isNull(), F.lit("orphan_stop")).when(contradictory(), F.lit("contradictory_stop"))
+    return stops.join(known, "OrderID", "left").select(*stops.columns, reason.alias("reason"))
 
 
 def run_ingest(orders: DataFrame, stops: DataFrame, out_dir: str) -> DataFrame:
-    """Write quarantined and accepted rows of both tables under ``out_dir``; return the check table."""
-    quarantined, accepted = quarantine_and_accept(orders)
-    quarantined.write.mode("overwrite").parquet(f"{out_dir}/quarantine/orders")
-    # Range-partitioned on (year, partner, date): a year is spread over many
-    # tasks (a partner holding a large share is split by date), and each file
-    # holds a narrow partner/date range, so row-group statistics prune scans
-    # for one company and period.
-    (
-        accepted.withColumn("order_year", F.year("OrderDate"))
-        .repartitionByRange("order_year", "PartnerName", "OrderDate")
-        .sortWithinPartitions("order_year", "PartnerName", "OrderDate")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")  # years that left the extract go, too
-        .partitionBy("order_year")
-        .parquet(f"{out_dir}/accepted/orders")
-    )
-    bad_stops, good_stops = split_stops(stops, orders)
-    bad_stops.write.mode("overwrite").parquet(f"{out_dir}/quarantine/stops")
-    good_stops.write.mode("overwrite").parquet(f"{out_dir}/accepted/stops")
-    return ingest_checks(orders, stops)
+    """Write quarantined and accepted rows of both tables under ``out_dir``; return the check table.
+
+    Either table is read and folded once; the folded rows are kept on the workers' disks until all is written.
+    Versions of an order are all accepted.
+    """
+    order_rows = folded(orders).persist(StorageLevel.DISK_ONLY)
+    stop_rows = judged_stops(folded(stops), order_rows).persist(StorageLevel.DISK_ONLY)
+    try:
+        quarantined, accepted = split_rows(order_rows.withColumn("reason", row_problems(order_rows)))
+        # rebalanced, so that folded rows from many tasks fill few files
+        quarantined.hint("rebalance").write.mode("overwrite").parquet(f"{out_dir}/quarantine/orders")
+        # Range-partitioned on (year, partner, date): a year is spread over many
+        # tasks (a partner holding a large share is split by date), and each file
+        # holds a narrow partner/date range, so row-group statistics prune scans
+        # for one company and period.
+        (
+            accepted.withColumn("order_year", F.year("OrderDate"))
+            .repartitionByRange("order_year", "PartnerName", "OrderDate")
+            .sortWithinPartitions("order_year", "PartnerName", "OrderDate")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")  # years that left the extract go, too
+            .partitionBy("order_year")
+            .parquet(f"{out_dir}/accepted/orders")
+        )
+        bad_stops, good_stops = split_rows(stop_rows)
+        bad_stops.hint("rebalance").write.mode("overwrite").parquet(f"{out_dir}/quarantine/stops")
+        good_stops.hint("rebalance").write.mode("overwrite").parquet(f"{out_dir}/accepted/stops")
+        checks = ingest_checks(order_rows, stop_rows)
+        return orders.sparkSession.createDataFrame(checks.collect(), checks.schema)  # a row for each check
+    finally:
+        stop_rows.unpersist()
+        order_rows.unpersist()
 
 
 # ---------------------------------------------------------------------------

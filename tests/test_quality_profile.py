@@ -120,6 +120,22 @@ def test_ingest_rerun_writes_the_same_output(spark, small_dir):
     assert {"exact_duplicate", "pre_2000_order_date"} <= dup
 
 
+def test_ingest_reads_each_table_once(spark, small_dir):
+    read = {name: spark.sparkContext.accumulator(0) for name in (tables.ORDERS, tables.STOPS)}
+
+    def counting(name):
+        def count(batches, seen=read[name]):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+        rows = tables.read_declared(spark, small_dir, name)
+        return rows, rows.mapInArrow(count, rows.schema)
+
+    (orders, counted_orders), (stops, counted_stops) = counting(tables.ORDERS), counting(tables.STOPS)
+    quality.run_ingest(counted_orders, counted_stops, new_run_folder(spark, "ingest-test")).collect()
+    assert [read[tables.ORDERS].value, read[tables.STOPS].value] == [orders.count(), stops.count()]
+
+
 def test_declared_schema_rejects_a_misfit_file(spark, tmp_path):
     bad = spark.createDataFrame([(1, "x")], "OrderID string, PartnerName string")
     bad.write.parquet(str(tmp_path / "wms_orders.parquet"))
