dashboards_publish: keep the rollups that several tables derive from

Symptom: Publishing all companies' dashboards read the attempts four times and folded the orders anew for every table.
Evidence: On 0.09 GB of orders and attempts a run read 9.5 million rows in 80 stages and shuffled 95 MB; the attempts were scanned for months, attempts (twice) and status.
Fix: The cells and the monthly figures, both small rollups, are persisted while the tables are written and released after.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 908 -> 786 s, shuffle 1.08 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 1.33 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 276 -> 276 MB; at 6 GB of input CPU 1789 -> 1383 s, shuffle 4.84 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 20.38 -> 7.95 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 304 -> 304 MB; with hot keys, at 1 GB of input CPU 947 -> 656 s, shuffle 1.09 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 1.38 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 276 -> 276 MB.

@@ -50,6 +50,7 @@ def entry_orders(orders: DataFrame, cmap: DataFrame, start: dt.date, end: dt.dat
 def dashboard_tables(base: DataFrame, stops: DataFrame, unit: int, by_order_date: bool, by: tuple[str, ...] = (ENTRY,),
                      attempted: DataFrame | None = None) -> dict[str, DataFrame]:
     """The blocks of all dashboards, each with its map entry, or of a single one if ``by`` is empty.
+    Beside them, the ``cells`` and ``monthly`` figures that they derive from.
 
     Attempts are those of the orders in ``attempted``, by default of the same orders as all else."""
     parts = rollups_from_base(base.where("ordered"), stops, owner=ENTRY)
@@ -66,6 +67,8 @@ def dashboard_tables(base: DataFrame, stops: DataFrame, unit: int, by_order_date
     months = overview.months_from_cells(cells, by).drop("orders").join(monthly, [*by, "year", "month"])
     basis = overview.ORDER_DATE_BASIS if by_order_date else overview.ORDER_COUNT_BASIS
     return {
+        "cells": cells,
+        "monthly": parts["monthly"],
         "totals": overview.totals_block(cells, per_order, counts, basis, by, unit),
         "attempts": overview.attempts_block(attempts, per_order, by),
         "status": overview.status_breakdown(attempts, by),
@@ -111,9 +114,11 @@ def publish_dashboards(orders: DataFrame, stops: DataFrame, cmap: DataFrame, out
     spark, read_at = orders.sparkSession, dt.datetime.now(dt.UTC)
     start, end = year_period(year, None, first, last)
     entries = cmap.where(F.size("sql_keys") > 0).select(ENTRY, "companyId")
-    base = entry_orders(orders, cmap, start, end).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = [entry_orders(orders, cmap, start, end).persist(StorageLevel.MEMORY_AND_DISK)]
     try:
-        tables = dashboard_tables(base, stops, DURATION_UNITS[duration_unit], by_order_date)
+        tables = dashboard_tables(kept[0], stops, DURATION_UNITS[duration_unit], by_order_date)
+        # Several tables derive from each of these small rollups: kept, so that orders are folded and attempts read once.
+        kept += [tables[name].persist(StorageLevel.MEMORY_AND_DISK) for name in ("cells", "monthly")]
         for name in ("months", "weeks", "partners", "attempts", "status"):
             tables[name].write.mode("overwrite").parquet(f"{out_dir}/{name}")
         log = entries.join(tables["lost"], ENTRY, "left").withColumn("problem", first_problem()).select(
@@ -134,5 +139,6 @@ def publish_dashboards(orders: DataFrame, stops: DataFrame, cmap: DataFrame, out
             *[F.coalesce(name, F.array().cast("array<string>")).alias(name) for name in FACETS.values()])
         result.write.mode("overwrite").parquet(f"{out_dir}/dashboards")
     finally:
-        base.unpersist()
+        for rows in reversed(kept):
+            rows.unpersist()
     return spark.read.schema(result.schema).parquet(f"{out_dir}/dashboards")

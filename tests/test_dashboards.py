@@ -79,3 +79,16 @@ def test_a_year_narrowed_by_dates():
     assert year_period(2025, None, day(2024, 5, 1), day(2025, 2, 3)) == (day(2025, 1, 1), day(2025, 2, 4))
     assert year_period(2025, 12, day(2025, 12, 24)) == (day(2025, 12, 24), day(2026, 1, 1))
     assert year_period(2025, None, day(2026, 5, 1)) == (day(2026, 5, 1), day(2026, 1, 1))
+
+
+def test_publishing_reads_the_attempts_once(spark, small_dir, tmp_path):
+    orders, stops, raw = read(spark, small_dir)
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    publish_dashboards(orders, stops.mapInArrow(count, stops.schema), load_company_map(raw), str(tmp_path), 2025)
+    assert seen.value == stops.count()
