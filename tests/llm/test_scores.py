@@ -32,6 +32,36 @@ def test_languages_learned_from_copies(spark):
     assert all((a == b).all() for x, y in zip(once.trees, often.trees, strict=True) for c, d in zip(x, y, strict=True) for a, b in zip(c, d, strict=True))
 
 
+def test_language_by_definition(spark):
+    known = [("abba abca", "en"), ("cab", "en"), ("bacca bac", "fr"), ("é cc", "fr")]  # made up, like the texts below
+    texts = ["abba", "abba", None, "", "7", "bac bac bac", "xyz É", "a" * 40]
+    grams = lambda t: [(p[i:i + 3], p[i + 3]) for p in [b"   " + t.lower().encode() + b" "] for i in range(len(p) - 3)]
+
+    def log_probability(text: str, lang: str) -> float:
+        total, seen = 0.0, [g for t, x in known if x == lang for g in grams(t)]
+        for context, byte in grams(text):
+            for n in range(4):  # from the longest context to none
+                after = Counter(b for c, b in seen if c[n:] == context[n:])
+                if after:
+                    total += math.log((after[byte] or len(after)) / (after.total() + len(after)))
+                if after[byte]:
+                    break
+            else:
+                total -= math.log(256)
+        return total
+
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").coalesce(1)
+    found = {r["doc_id"]: r for r in identify(docs, learn(spark.createDataFrame(known, "text string, lang string"))).collect()}
+    for i, text in enumerate(texts):
+        if not text or text == "7":
+            assert (found[i]["lang_pred"], found[i]["score"]) == ("und", 0)
+        else:
+            cost = {x: log_probability(text, x) for x in ("en", "fr")}
+            best = max(cost, key=cost.get)
+            assert found[i]["lang_pred"] == best
+            assert found[i]["score"] == pytest.approx(1 / sum(math.exp(c - cost[best]) for c in cost.values()))
+
+
 def test_texts_without_letters(spark):
     docs = frame(spark)
     found = identify(docs.select("doc_id", "text"), learn(docs)).collect()
