@@ -10,6 +10,8 @@ the same input writes the same files' contents.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -18,6 +20,8 @@ from dropledger.functions.filters import ts_literal
 from dropledger.operators.overview import combine_single_rows
 
 EARLIEST_PLAUSIBLE_DATE = "2000-01-01"
+#: Accepted attempts in a file, about this many: some 15 MB.
+STOPS_PER_FILE = 1_000_000
 
 # The checks of the ingest gate, in report order.
 INGEST_CHECKS = (
@@ -89,31 +93,35 @@ def folded(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def ingest_checks(orders: DataFrame, stops: DataFrame) -> DataFrame:
-    """One row per check with the number of failing rows or ids, from :func:`folded` orders and :func:`judged_stops`."""
+def order_versions(orders: DataFrame) -> DataFrame:
+    """Each OrderID once, with whether its rows were updated at different times."""
+    return orders.groupBy("OrderID").agg((F.min("LastUpdated") < F.max("LastUpdated")).alias("versions"))
+
+
+def ingest_checks(order_ids: DataFrame, stops: DataFrame, bad_orders: DataFrame, bad_stops: DataFrame) -> DataFrame:
+    """One row per check with the number of failing rows or ids.
+
+    Rows that fail are counted in the quarantine (:func:`split_rows`), which holds them all. What concerns whole orders
+    is counted from :func:`order_versions` and :func:`judged_stops`."""
     def rows_where(condition: F.Column) -> F.Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("_copies"))), F.lit(0))
+        return F.coalesce(F.sum(F.when(condition, F.col("rows"))), F.lit(0))
 
-    beyond_first = rows_where(F.lit(True)) - F.count(F.lit(1))
-    order_rows = orders.agg(
+    # one of a bad row's copies is not a duplicate; of a good row, that one was accepted
+    beyond_first = rows_where(F.lit(True)) - F.count(F.when(F.col("reason") != "exact_duplicate", 1))
+    order_rows = bad_orders.agg(
         rows_where(F.col("OrderDate").isNull()).alias("null_order_date"),
         rows_where(F.col("OrderDate") < ts_literal(EARLIEST_PLAUSIBLE_DATE)).alias("pre_2000_order_date"),
         rows_where(F.col("PartnerName").isNull() | (F.trim("PartnerName") == "")).alias("null_or_blank_partner"),
         beyond_first.alias("exact_duplicate_order_rows"),
     )
-    stop_rows = stops.agg(
+    stop_rows = bad_stops.agg(
         beyond_first.alias("exact_duplicate_stop_rows"),
         F.count_distinct(F.when(F.col("reason") == "orphan_stop", F.col("StopID"))).alias("orphan_stops"),
         F.count_distinct(F.when(contradictory(), F.col("StopID"))).alias("contradictory_stops"),
     )
-    attempted = stops.select("OrderID").distinct().withColumn("_attempted", F.lit(True))
-    order_ids = (
-        orders.groupBy("OrderID").agg((F.min("LastUpdated") < F.max("LastUpdated")).alias("_versions"))
-        .join(attempted, "OrderID", "left")
-        .agg(F.count(F.when(F.col("_versions"), 1)).alias("orders_with_versions"),
-             F.count(F.when(F.col("_attempted").isNull(), 1)).alias("orders_without_stops"))
-    )
-    row = combine_single_rows(order_rows, stop_rows, order_ids)
+    ids = order_ids.agg(F.count(F.when(F.col("versions"), 1)).alias("orders_with_versions"), F.count(F.lit(1)).alias("orders"))
+    attempted = stops.where(~F.col("reason").eqNullSafe("orphan_stop")).agg(F.count_distinct("OrderID").alias("attempted"))
+    row = combine_single_rows(order_rows, stop_rows, ids, attempted).withColumn("orders_without_stops", F.col("orders") - F.col("attempted"))
     return row.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("failing")) for c in INGEST_CHECKS
     ])))
@@ -136,9 +144,9 @@ def contradictory() -> F.Column:
     return (F.col("StopStatusCompleteFlag") == 1) & (F.col("StopStatusFailedFlag") == 1)
 
 
-def judged_stops(stops: DataFrame, orders: DataFrame) -> DataFrame:
+def judged_stops(stops: DataFrame, order_ids: DataFrame) -> DataFrame:
     """Folded attempts with the reason why they are quarantined: no order has their id, or they are both complete and failed."""
-    known = orders.select("OrderID").distinct().withColumn("_known", F.lit(True))
+    known = order_ids.select("OrderID", F.lit(True).alias("_known"))
     reason = F.when(F.col("_known").isNull(), F.lit("orphan_stop")).when(contradictory(), F.lit("contradictory_stop"))
     return stops.join(known, "OrderID", "left").select(*stops.columns, reason.alias("reason"))
 
@@ -150,11 +158,17 @@ def run_ingest(orders: DataFrame, stops: DataFrame, out_dir: str) -> DataFrame:
     Versions of an order are all accepted.
     """
     order_rows = folded(orders).persist(StorageLevel.DISK_ONLY)
-    stop_rows = judged_stops(folded(stops), order_rows).persist(StorageLevel.DISK_ONLY)
+    order_ids = order_versions(order_rows).persist(StorageLevel.DISK_ONLY)
+    stop_rows = judged_stops(folded(stops), order_ids).persist(StorageLevel.DISK_ONLY)
+
+    def quarantine(rows: DataFrame, name: str) -> DataFrame:
+        # rebalanced, so that bad rows from many tasks fill few files
+        rows.hint("rebalance").write.mode("overwrite").parquet(f"{out_dir}/quarantine/{name}")
+        return orders.sparkSession.read.schema(rows.schema).parquet(f"{out_dir}/quarantine/{name}")
+
     try:
         quarantined, accepted = split_rows(order_rows.withColumn("reason", row_problems(order_rows)))
-        # rebalanced, so that folded rows from many tasks fill few files
-        quarantined.hint("rebalance").write.mode("overwrite").parquet(f"{out_dir}/quarantine/orders")
+        bad_orders = quarantine(quarantined, "orders")
         # Range-partitioned on (year, partner, date): a year is spread over many
         # tasks (a partner holding a large share is split by date), and each file
         # holds a narrow partner/date range, so row-group statistics prune scans
@@ -168,14 +182,15 @@ def run_ingest(orders: DataFrame, stops: DataFrame, out_dir: str) -> DataFrame:
             .partitionBy("order_year")
             .parquet(f"{out_dir}/accepted/orders")
         )
-        bad_stops, good_stops = split_rows(stop_rows)
-        bad_stops.hint("rebalance").write.mode("overwrite").parquet(f"{out_dir}/quarantine/stops")
-        good_stops.hint("rebalance").write.mode("overwrite").parquet(f"{out_dir}/accepted/stops")
-        checks = ingest_checks(order_rows, stop_rows)
+        quarantined, accepted = split_rows(stop_rows)
+        bad_stops = quarantine(quarantined, "stops")
+        # nearly all rows: kept partitions are put together as they are, without another shuffle
+        accepted.coalesce(math.ceil(stop_rows.count() / STOPS_PER_FILE) or 1).write.mode("overwrite").parquet(f"{out_dir}/accepted/stops")
+        checks = ingest_checks(order_ids, stop_rows, bad_orders, bad_stops)
         return orders.sparkSession.createDataFrame(checks.collect(), checks.schema)  # a row for each check
     finally:
-        stop_rows.unpersist()
-        order_rows.unpersist()
+        for rows in (stop_rows, order_ids, order_rows):
+            rows.unpersist()
 
 
 # ---------------------------------------------------------------------------

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -136,6 +138,36 @@ def test_ingest_reads_each_table_once(spark, small_dir):
     assert [read[tables.ORDERS].value, read[tables.STOPS].value] == [orders.count(), stops.count()]
 
 
+def test_ingest_counts_odd_rows(spark):
+    # made-up rows: copies of good and bad ones, null ids, two updates of an order
+    order = lambda i, partner="A", day=dt.datetime(2024, 5, 1), updated=dt.datetime(2024, 6, 1): (i, partner, day, updated)
+    stop = lambda i, order_id, done=1, failed=0: (i, order_id, done, failed)
+    orders = spark.createDataFrame(
+        [order(1)] * 3 + [order(2, " ")] * 2 + [order(3, None, None)] + [order(4, day=dt.datetime(1999, 1, 1)), order(None)]
+        + [order(5), order(5, updated=dt.datetime(2024, 6, 2)), order(6, updated=None)],
+        "OrderID long, PartnerName string, OrderDate timestamp_ntz, LastUpdated timestamp_ntz")
+    stops = spark.createDataFrame(
+        [stop(1, 1)] * 2 + [stop(2, 1, 1, 1)] * 3 + [stop(3, 99), stop(3, 98), stop(4, None, 1, 1), stop(5, 5, None), stop(None, 97)] + [stop(6, 6, 1, 1)],
+        "StopID long, OrderID long, StopStatusCompleteFlag int, StopStatusFailedFlag int")
+    names = ("null_order_date", "pre_2000_order_date", "null_or_blank_partner", "exact_duplicate_order_rows", "orders_with_versions",
+             "exact_duplicate_stop_rows", "orphan_stops", "orders_without_stops", "contradictory_stops")
+    found = quality.run_ingest(orders, stops, new_run_folder(spark, "ingest-test"))
+    assert {r["check"]: r["failing"] for r in found.collect()} == dict(zip(names, (1, 1, 3, 3, 1, 3, 2, 4, 3), strict=True))
+    nothing = quality.run_ingest(orders.limit(0), stops.limit(0), new_run_folder(spark, "ingest-test"))
+    assert [r["failing"] for r in nothing.collect()] == [0] * 9
+
+
+def test_ingest_checks_need_no_join(spark):
+    ids = spark.createDataFrame([(1, True), (2, False), (3, False)], "OrderID long, versions boolean")
+    stops = spark.createDataFrame([(1, None), (1, "contradictory_stop"), (9, "orphan_stop")], "OrderID long, reason string")
+    bad_orders = spark.createDataFrame([(None, "A", "null_order_date", 2)], "OrderDate timestamp_ntz, PartnerName string, reason string, rows long")
+    bad_stops = spark.createDataFrame([(5, 1, 1, "contradictory_stop", 1), (6, 1, 0, "orphan_stop", 1)],
+                                      "StopID long, StopStatusCompleteFlag int, StopStatusFailedFlag int, reason string, rows long")
+    checks = quality.ingest_checks(ids, stops, bad_orders, bad_stops)
+    assert [r["failing"] for r in checks.collect()] == [2, 0, 0, 1, 1, 0, 1, 2, 1]
+    assert "Join" not in checks._jdf.queryExecution().executedPlan().toString()
+
+
 def test_declared_schema_rejects_a_misfit_file(spark, tmp_path):
     bad = spark.createDataFrame([(1, "x")], "OrderID string, PartnerName string")
     bad.write.parquet(str(tmp_path / "wms_orders.parquet"))
