op9_languages: fewer passes over the bytes of a text

Symptom: Identifying languages spent more than half of its CPU time in Python, on arrays with an entry for every byte of text.
Evidence: At 0.51 GB it took 192 CPU seconds a GB, 105 of them in Python; most went to building each byte's context as 64-bit integers with masks, and to converting the same indices again for each language.
Fix: Contexts of up to three bytes are 32-bit integers, only the first bytes of a text are corrected afterwards, and indices are converted once for all languages.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 598 -> 373 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 35 -> 15 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 3980 -> 1742 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 91 -> 36 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 334 -> 252 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -123,8 +123,9 @@ def predicted(model: Model, texts: Texts) -> pa.StructArray:
     """The language of each text, and its probability."""
     key, doc = grams(texts, ORDER, 32)
     coded = pa.array(key).dictionary_encode()  # each different gram once, found by hashing: far cheaper than sorting them
-    lengths, index = model.code_lengths(coded.dictionary.to_numpy()), coded.indices.to_numpy()
-    total = np.array([np.bincount(doc, weights=x.take(index), minlength=len(texts)) for x in lengths])
+    lengths = model.code_lengths(coded.dictionary.to_numpy().astype(np.uint64))
+    index, doc = coded.indices.to_numpy().astype(np.intp), doc.astype(np.intp)  # once, not for each language
+    total = np.array([np.bincount(doc, weights=x[index], minlength=len(texts)) for x in lengths])
     best, empty = total.argmax(axis=0), texts.lengths() == 0
     score = np.where(empty, 0, 1 / np.exp(total - total.max(axis=0)).sum(axis=0))
     names = [UNKNOWN if e else model.languages[b] for b, e in zip(best, empty, strict=True)]

@@ -153,20 +153,18 @@ def slices(batches, text: str = "text", size: int = 4 << 20):
 
 def grams(texts: Texts, order: int, edge: int) -> tuple[np.ndarray, np.ndarray]:
     """For every byte and one end mark after each text: the byte below its ``order`` preceding bytes, the last
-    one highest, as one integer, and its document. ``edge`` is the end mark, and stands before a text too."""
-    n, docs = len(texts.data), len(texts)
-    doc = np.repeat(np.arange(docs, dtype=np.int32), texts.lengths() + 1)
-    x = np.full(n + docs, edge, np.uint64)
-    ends = texts.starts[1:] + np.arange(docs)
-    inner = np.ones(n + docs, bool)
-    inner[ends] = False
-    x[inner] = texts.data
-    start = np.repeat(texts.starts[:-1] + np.arange(docs), texts.lengths() + 1)
-    place = np.arange(n + docs) - start
+    one highest, as one integer, and its document. ``edge`` is the end mark, and stands before a text too.
+    The integers have 32 bits if that is enough."""
+    kind = np.uint32 if order < 4 else np.uint64
+    doc = np.repeat(np.arange(len(texts), dtype=np.int32), texts.lengths() + 1)
+    x = np.insert(texts.data, texts.starts[1:], edge).astype(kind)
+    starts, ends = (at + np.arange(len(texts)) for at in (texts.starts[:-1], texts.starts[1:]))
     key = x.copy()
     for back in range(1, order + 1):
-        before = np.full(n + docs, edge, np.uint64)
-        before[back:] = x[:len(x) - back]
-        before[place < back] = edge
-        key |= before << np.uint64(8 * (order - back + 1))
+        before = np.full(len(x), edge, kind)
+        before[back:] = x[:-back]
+        for place in range(back - 1):  # reaches beyond the end mark of the text before
+            before[np.minimum(starts + place, ends)] = edge
+        before <<= kind(8 * (order - back + 1))
+        key |= before
     return key, doc

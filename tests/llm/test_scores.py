@@ -4,11 +4,14 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from dropledger.llm.context_tree import score_texts
 from dropledger.llm.language import identify, known_language, learn
+from dropledger.llm.textarrays import Texts, grams
 from tests.llm.corpus import frame, rows
 
 
@@ -62,6 +65,19 @@ def test_language_by_definition(spark):
             assert found[i]["score"] == pytest.approx(1 / sum(math.exp(c - cost[best]) for c in cost.values()))
 
 
+@pytest.mark.parametrize("order, kind", [(3, np.uint32), (5, np.uint64)])
+def test_contexts_stay_in_their_text_and_are_small(order, kind):
+    texts = ["", "a", None, "ab", "abc", "", "", "abcdefgh", "é", ""]
+    for some in (texts, texts[1:], [""], [None], ["abcdefgh"], []):
+        key, doc = grams(Texts(pa.array(some, pa.string())), order, 32)
+        found = []
+        for i, text in enumerate(some):
+            padded = b" " * order + (text or "").encode() + b" "
+            found += [(i, int.from_bytes(bytes([*padded[at - order:at][::-1], padded[at]]))) for at in range(order, len(padded))]
+        assert [*zip(doc.tolist(), key.tolist(), strict=True)] == found
+        assert key.dtype == kind
+
+
 def test_texts_without_letters(spark):
     docs = frame(spark)
     found = identify(docs.select("doc_id", "text"), learn(docs)).collect()
