@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dropledger.functions.filters import OrderFilter, year_period
 from dropledger.operators import overview, reports
 from dropledger.plans.dashboards import company_dashboard, publish_dashboards
+from dropledger.plans.jobs import tenant_facets
 from dropledger.sources.company_map import load_company_map
 
 
@@ -92,3 +93,16 @@ def test_publishing_reads_the_attempts_once(spark, small_dir, tmp_path):
 
     publish_dashboards(orders, stops.mapInArrow(count, stops.schema), load_company_map(raw), str(tmp_path), 2025)
     assert seen.value == stops.count()
+
+
+def test_menus_of_odd_orders(spark):
+    rows = [("A", dt.date(2024, 5, 1), "Fast", "Delivery"), ("A", dt.date(2024, 6, 1), "Fast", None), ("A", None, "", "Return"),
+            ("B", dt.date(2025, 1, 1), None, "Delivery"), (None, dt.date(2023, 1, 1), "Slow", "Return")]
+    orders = spark.createDataFrame(rows, "PartnerName string, OrderDate date, ServiceLevelName string, OrderTypeName string")
+    cmap = spark.createDataFrame([(0, "a", ["A", "B"]), (1, "b", ["B"])], "map_ordinal int, companyId string, sql_keys array<string>")
+    menus = tenant_facets(orders, cmap)
+    assert sorted((r["companyId"], r["kind"], r["sort_order"], r["value"]) for r in menus.collect()) == [
+        ("a", "order_type", 1, "Delivery"), ("a", "order_type", 2, "Return"), ("a", "service", 1, "Fast"), ("a", "year", 1, "2025"), ("a", "year", 2, "2024"),
+        ("b", "order_type", 1, "Delivery"), ("b", "year", 1, "2025")]
+    # years become text only once they are distinct, not for every order
+    assert "cast(year(" not in menus._jdf.queryExecution().optimizedPlan().toString()
